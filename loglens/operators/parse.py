@@ -44,7 +44,8 @@ def tokenize_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*ids, F.posexplode(token_array("value")).alias("pos", "word"))
 
 
-def _parsed_fields(tokens: Column, report_tz: str, session_tz: str) -> dict[str, Column]:
+def access_fields(tokens: Column, report_tz: str, session_tz: str) -> dict[str, Column]:
+    """Typed access-record fields as expressions over a token array."""
     request_time = F.replace(token_at(tokens, 3), F.lit("["), F.lit(""))
     zone = F.replace(token_at(tokens, 4), F.lit("]"), F.lit(""))
     ts = request_instant(request_time, zone)
@@ -94,7 +95,7 @@ def parse_access_log(lines: DataFrame, report_tz: str = "UTC") -> DataFrame:
     ids = _id_columns(lines)
     kept = lines.where(token_count("value") >= F.lit(MIN_ACCESS_TOKENS))
     tokenized = kept.select(*ids, token_array("value").alias("_tokens"))
-    fields = _parsed_fields(F.col("_tokens"), report_tz, session_tz)
+    fields = access_fields(F.col("_tokens"), report_tz, session_tz)
     typed = tokenized.select(*ids, *[expr.alias(name) for name, expr in fields.items()])
     return typed.withColumn(
         "parse_error", parse_error_note(F.col("ts"), F.col("bytes"), F.col("process_ms"))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from loglens.functions.tokens import token_array, token_at, token_count
 from loglens.functions.urls import normalize_url
-from loglens.operators import parse, reports
-from loglens.operators.ordering import report_order
+from loglens.operators import formatting, layout, logfiles, parse, quantiles, reports, sampling, text_counts
+from loglens.operators.ordering import report_order, with_sequence
 from loglens.sources.tables import access_log
 
 
@@ -121,3 +121,85 @@ def approx_daily_unique_ips(spark: SparkSession, tables_dir: str, report_tz: str
 
 def top_failed_urls_daily(spark: SparkSession, tables_dir: str, k: int = 10, report_tz: str = "UTC") -> DataFrame:
     return reports.top_failed_urls_daily(_parsed(spark, tables_dir, report_tz), k)
+
+
+# ---- percentiles ---------------------------------------------------------------
+
+def url_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quantiles.url_latency_quantiles(_parsed(spark, tables_dir))
+
+
+def approx_url_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quantiles.approx_url_latency_quantiles(_parsed(spark, tables_dir))
+
+
+# ---- raw-line counts -----------------------------------------------------------
+
+def total_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return text_counts.total_tokens(access_log(spark, tables_dir))
+
+
+def ip_hits_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits per first token of long lines (23 tokens or more), in IP text order."""
+    return text_counts.ip_hits_raw(access_log(spark, tables_dir)).orderBy(*report_order("ip_key"))
+
+
+def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return text_counts.word_count(access_log(spark, tables_dir)).orderBy(*report_order("word_key"))
+
+
+# ---- log files -----------------------------------------------------------------
+
+def dedup_shipped_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logfiles.dedup_shipped_lines(access_log(spark, tables_dir))
+
+
+def log_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logfiles.log_file_inventory(access_log(spark, tables_dir))
+
+
+def parse_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logfiles.parse_error_summary(access_log(spark, tables_dir))
+
+
+def grep_logs(
+    spark: SparkSession, tables_dir: str, file_match: str = "error.log", pattern: str = r".*\[error\].*"
+) -> DataFrame:
+    return logfiles.grep_logs(access_log(spark, tables_dir), file_match, pattern)
+
+
+# ---- sampling and layout ---------------------------------------------------------
+
+def sample_exact(spark: SparkSession, tables_dir: str, k: int = 100, seed: int = 7) -> DataFrame:
+    return sampling.sample_exact(access_log(spark, tables_dir), k, seed, ["log_file", "line_no", "value"])
+
+
+def partition_by_host(spark: SparkSession, tables_dir: str, n: int = 8) -> DataFrame:
+    """Per URL host: rows and distinct partitions after the host layout (always 1)."""
+    return layout.host_placement(layout.partition_by_host(_parsed(spark, tables_dir), n))
+
+
+# ---- rendered reports ------------------------------------------------------------
+
+def report_rows(parsed: DataFrame, report: str) -> tuple[DataFrame, list, object]:
+    """Rows, written order and line layout of a named report."""
+    if report in formatting.URL_COUNT_PREFIXES:
+        builders = {
+            "failed": reports.failed_requests,
+            "ajax": reports.ajax_requests,
+            "post": reports.post_requests,
+            "get": reports.get_requests,
+        }
+        return builders[report](parsed), report_order("url_count"), formatting.url_count_line(report)
+    if report == "pv_average_time":
+        return reports.daily_latency(parsed), report_order("day_views"), formatting.pv_average_time_line()
+    if report == "data_usage":
+        return reports.daily_data_usage(parsed), report_order("day_kb"), formatting.data_usage_line()
+    raise ValueError(f"unknown report {report!r}")
+
+
+def report_text_lines(spark: SparkSession, tables_dir: str, report: str = "failed") -> DataFrame:
+    """The report's text lines with their 1-based position in written order: ``seq, line``."""
+    rows, order, line = report_rows(_parsed(spark, tables_dir), report)
+    numbered = with_sequence(rows, order)
+    return numbered.select("seq", line.alias("line"))

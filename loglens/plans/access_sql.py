@@ -156,3 +156,89 @@ NORMALIZE_URLS_SQL = PARSED_ACCESS_LOG_CTE + """
 SELECT url_raw, any_value(url) AS url, count(*)::BIGINT AS lines
 FROM typed GROUP BY url_raw
 """
+
+
+
+TOKENIZED_LINES_CTE = r"""
+WITH tokenized AS (
+  SELECT log_file, line_no, value,
+         CASE WHEN value <> '' AND rtrim(value, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(value, ' '), ' ') END AS tok
+  FROM access_log
+)
+"""
+
+TOTAL_TOKENS_SQL = TOKENIZED_LINES_CTE + """
+SELECT coalesce(sum(len(tok)), 0)::BIGINT AS tokens FROM tokenized
+"""
+
+IP_HITS_RAW_SQL = TOKENIZED_LINES_CTE + """
+SELECT tok[1] AS ip, count(*)::BIGINT AS hits FROM tokenized WHERE len(tok) >= 23 GROUP BY tok[1]
+"""
+
+WORD_COUNT_SQL = TOKENIZED_LINES_CTE + """
+SELECT word, count(*)::BIGINT AS n FROM (SELECT unnest(tok) AS word FROM tokenized WHERE len(tok) >= 23)
+GROUP BY word
+"""
+
+TOKENIZE_LINES_SQL = TOKENIZED_LINES_CTE + """
+SELECT log_file, line_no, (pos - 1)::INTEGER AS pos, tok[pos] AS word
+FROM (SELECT log_file, line_no, tok, unnest(range(1, len(tok) + 1)) AS pos FROM tokenized)
+"""
+
+LINES_WITH_MIN_TOKENS_SQL = TOKENIZED_LINES_CTE + """
+SELECT log_file, line_no, value, len(tok)::INTEGER AS tokens FROM tokenized WHERE len(tok) >= 10
+"""
+
+PARSE_SERVER_LOG_SQL = TOKENIZED_LINES_CTE + """
+SELECT log_file, line_no, tok[1] AS ip, substr(tok[4], 2) AS log_time,
+       (tok[9] = '' OR (regexp_full_match(tok[9], '[+-]?[0-9]+') AND TRY_CAST(tok[9] AS INTEGER) IS NOT NULL)) AS is_valid
+FROM tokenized WHERE len(tok) >= 9
+"""
+
+REQUEST_DAY_SQL = PARSED_ACCESS_LOG_CTE + """
+SELECT log_file, line_no, request_time, zone, ts, day FROM parsed
+"""
+
+DEDUP_SHIPPED_LINES_SQL = """
+SELECT log_file, line_no, min(value) AS value, count(*)::BIGINT AS copies FROM access_log GROUP BY log_file, line_no
+"""
+
+LOG_FILE_INVENTORY_SQL = PARSED_ACCESS_LOG_CTE + """
+SELECT a.log_file,
+       CASE WHEN starts_with(a.log_file, '/data/accesslog/')
+            THEN regexp_extract(substr(a.log_file, 17), '^([^/]*)', 1) END AS host,
+       CASE WHEN starts_with(regexp_extract(a.log_file, '([^/]*)$', 1), 'access') THEN 'access'
+            WHEN starts_with(regexp_extract(a.log_file, '([^/]*)$', 1), 'error') THEN 'error' END AS kind,
+       a.lines, a.max_line_no, a.text_bytes, t.min_ts, t.max_ts
+FROM (SELECT log_file, count(*)::BIGINT AS lines, max(line_no) AS max_line_no,
+             sum(octet_length(encode(value)))::BIGINT AS text_bytes
+      FROM access_log GROUP BY log_file) a
+LEFT JOIN (SELECT log_file, min(ts) AS min_ts, max(ts) AS max_ts FROM parsed GROUP BY log_file) t
+  ON a.log_file = t.log_file
+"""
+
+PARSE_ERROR_SUMMARY_SQL = PARSED_ACCESS_LOG_CTE + """
+SELECT a.log_file, a.lines, a.short_lines,
+       coalesce(p.bad_time, 0)::BIGINT AS bad_time, coalesce(p.bad_bytes, 0)::BIGINT AS bad_bytes,
+       coalesce(p.no_latency, 0)::BIGINT AS no_latency, coalesce(p.clean, 0)::BIGINT AS clean
+FROM (SELECT log_file, count(*)::BIGINT AS lines, count(*) FILTER (WHERE len(tok) < 10)::BIGINT AS short_lines
+      FROM tokenized GROUP BY log_file) a
+LEFT JOIN (SELECT log_file, count(*) FILTER (WHERE ts IS NULL) AS bad_time,
+                  count(*) FILTER (WHERE bytes IS NULL) AS bad_bytes,
+                  count(*) FILTER (WHERE process_ms IS NULL) AS no_latency,
+                  count(*) FILTER (WHERE parse_error IS NULL) AS clean
+           FROM parsed GROUP BY log_file) p ON a.log_file = p.log_file
+"""
+
+GREP_LOGS_SQL = r"""
+SELECT log_file, line_no, value FROM access_log
+WHERE contains(regexp_extract(log_file, '([^/]*)$', 1), 'error.log')
+  AND regexp_full_match(regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '.*\[error\].*')
+"""
+
+FAILED_REPORT_LINES_SQL = PARSED_ACCESS_LOG_CTE + """
+SELECT row_number() OVER (ORDER BY hits DESC, url ASC)::BIGINT AS seq,
+       'Failed request list: (' || url || ',' || hits || ')' AS line
+FROM (SELECT url, count(*) AS hits FROM parsed WHERE status <> '200' GROUP BY url)
+"""
