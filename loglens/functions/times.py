@@ -41,3 +41,29 @@ def local_date(ts: Column | str, report_tz: str, session_tz: str) -> Column:
 def local_hour_start(ts: Column | str) -> Column:
     """Start of the UTC hour holding ``ts``."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / F.lit(3600)) * F.lit(3600))
+
+
+def wall_clock(ts: Column | str, zone: str, session_tz: str) -> Column:
+    """TIMESTAMP_NTZ wall clock of instant ``ts`` in ``zone``."""
+    wall = _col(ts).cast("timestamp_ntz")
+    if zone != session_tz:
+        wall = F.convert_timezone(F.lit(session_tz), F.lit(zone), wall)
+    return wall
+
+
+def instant_of_wall(wall: Column, zone: str, session_tz: str) -> Column:
+    """Instant (TIMESTAMP) at which the wall clock of ``zone`` reads ``wall`` (a TIMESTAMP_NTZ)."""
+    if zone != session_tz:
+        wall = F.convert_timezone(F.lit(zone), F.lit(session_tz), wall)
+    return wall.cast("timestamp")
+
+
+def parse_wall_clock(text: Column | str, pattern: str, session_tz: str) -> Column:
+    """TIMESTAMP_NTZ read from ``text`` with ``pattern``; NULL for text or dates that do not exist.
+
+    The text is parsed at a fixed UTC offset, so the session zone cannot
+    shift or reject the wall clock (no DST gap applies), and strict parsing
+    rejects month 13 or day 32.
+    """
+    at_utc = F.try_to_timestamp(F.concat(_col(text), F.lit(" +0000")), F.lit(pattern + " Z"))
+    return wall_clock(at_utc, "UTC", session_tz)
