@@ -242,3 +242,60 @@ SELECT row_number() OVER (ORDER BY hits DESC, url ASC)::BIGINT AS seq,
        'Failed request list: (' || url || ',' || hits || ')' AS line
 FROM (SELECT url, count(*) AS hits FROM parsed WHERE status <> '200' GROUP BY url)
 """
+
+FAILED_REQUEST_REPORT_JOB_SQL = PARSED_ACCESS_LOG_CTE + """
+SELECT row_number() OVER (ORDER BY hits DESC, url ASC)::BIGINT AS seq, url, hits
+FROM (SELECT url, count(*)::BIGINT AS hits FROM parsed WHERE status <> '200' GROUP BY url)
+"""
+
+ACCESS_LOG_INGEST_SQL = PARSED_ACCESS_LOG_CTE.replace(
+    "  FROM access_log\n), fields AS (",
+    "  FROM (SELECT log_file, line_no, min(value) AS value FROM access_log GROUP BY log_file, line_no)\n), fields AS (",
+) + """
+SELECT log_file, line_no, ip, request_time, zone, ts, day, method, url, protocol, status, bytes, process_ms, parse_error
+FROM parsed
+"""
+
+CONFIGURED_REPORTS_RUN_SQL = PARSED_ACCESS_LOG_CTE.replace(
+    "\nWITH tokenized AS (",
+    r"""
+WITH jobs AS (
+  SELECT job_id, topic, analysis, source_path,
+         CASE WHEN row_number() OVER (PARTITION BY topic ORDER BY job_id) > 1 THEN 'duplicate_topic'
+              WHEN analysis NOT IN ('ip_hits', 'access_reports') THEN 'unknown_analysis'
+              ELSE 'ran' END AS status,
+         CASE WHEN contains(source_path, '*')
+              THEN '^' || replace(regexp_replace(source_path, '([.+?^$()\[\]{}|\\])', '\\\1', 'g'), '*', '[^/]*') || '$'
+         END AS rx
+  FROM report_jobs
+), src AS (
+  SELECT j.job_id, a.log_file, a.line_no, a.value
+  FROM jobs j JOIN access_log a
+    ON CASE WHEN j.rx IS NULL THEN starts_with(a.log_file, j.source_path) ELSE regexp_matches(a.log_file, j.rx) END
+  WHERE j.status = 'ran'
+), tokenized AS (""",
+).replace(
+    "  FROM access_log\n), fields AS (",
+    "  FROM (SELECT job_id || '|' || log_file AS log_file, line_no, value FROM src)\n), fields AS (",
+) + """
+, per_job AS (
+  SELECT CAST(split_part(log_file, '|', 1) AS BIGINT) AS job_id, ip, url, day, status, method FROM parsed
+), counts AS (
+  SELECT j.job_id,
+         (SELECT count(*) FROM src s WHERE s.job_id = j.job_id) AS source_lines,
+         CASE WHEN j.analysis = 'ip_hits'
+              THEN (SELECT count(DISTINCT ip) FROM per_job p WHERE p.job_id = j.job_id)
+              ELSE (SELECT count(DISTINCT url) FILTER (WHERE status <> '200')
+                           + count(DISTINCT url) FILTER (WHERE status = '200'
+                                                         AND (contains(url, '.action') OR contains(url, '.spr')))
+                           + count(DISTINCT url) FILTER (WHERE status = '200' AND method = 'POST')
+                           + count(DISTINCT url) FILTER (WHERE status = '200' AND method = 'GET')
+                           + 2 * count(DISTINCT (day, url)) FILTER (WHERE status = '200')
+                    FROM per_job p WHERE p.job_id = j.job_id)
+         END AS report_rows
+  FROM jobs j WHERE j.status = 'ran'
+)
+SELECT j.job_id, j.topic, j.analysis, j.status, c.source_lines::BIGINT AS source_lines,
+       c.report_rows::BIGINT AS report_rows
+FROM jobs j LEFT JOIN counts c USING (job_id)
+"""

@@ -41,6 +41,8 @@ def read_xml_as_text(spark: SparkSession, folder: str, row_tag: str, columns: li
 def write_day_partitioned(df: DataFrame, folder: str, mode: str = "overwrite") -> None:
     """Parquet table partitioned by ``day``; NULL days go to the default-partition folder.
 
-    Rows are clustered by day first, so each task writes few files per day.
+    A ``rebalance`` on day clusters each day into few tasks (few files per
+    day), and adaptive execution splits a day too large for one task and
+    merges small ones, so a busy day does not become one huge task.
     """
-    df.repartition("day").write.mode(mode).partitionBy("day").parquet(folder)
+    df.hint("rebalance", "day").write.mode(mode).partitionBy("day").parquet(folder)
