@@ -32,6 +32,20 @@ def _id_columns(lines: DataFrame) -> list[str]:
     return [c for c in ("log_file", "line_no") if c in lines.columns]
 
 
+def with_tokens(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``_tokens``, the line split once.
+
+    The split is produced by a one-row generator rather than a projection.
+    Catalyst pushes a filter on a derived field (status, URL) below the
+    projections that define it by inlining their expressions; without this
+    step every field a filter touches would split the line again.  A filter
+    cannot move below a generator that produces the column it reads, so
+    each line is split exactly once, while fields no report uses are still
+    pruned.
+    """
+    return lines.select(*keep, F.explode(F.array(token_array("value"))).alias("_tokens"))
+
+
 def lines_with_min_tokens(lines: DataFrame, min_tokens: int = MIN_ACCESS_TOKENS) -> DataFrame:
     """Lines with at least ``min_tokens`` space-separated tokens, with their token count."""
     counted = lines.withColumn("tokens", token_count("value"))
@@ -94,7 +108,7 @@ def parse_access_log(lines: DataFrame, report_tz: str = "UTC") -> DataFrame:
     session_tz = session_time_zone(lines.sparkSession)
     ids = _id_columns(lines)
     kept = lines.where(token_count("value") >= F.lit(MIN_ACCESS_TOKENS))
-    tokenized = kept.select(*ids, token_array("value").alias("_tokens"))
+    tokenized = with_tokens(kept, ids)
     fields = access_fields(F.col("_tokens"), report_tz, session_tz)
     typed = tokenized.select(*ids, *[expr.alias(name) for name, expr in fields.items()])
     return typed.withColumn(
@@ -118,7 +132,7 @@ def parse_server_log(lines: DataFrame) -> DataFrame:
     """
     ids = _id_columns(lines)
     kept = lines.where(token_count("value") >= F.lit(9))
-    tokenized = kept.select(*ids, token_array("value").alias("_tokens"))
+    tokenized = with_tokens(kept, ids)
     status = token_at(F.col("_tokens"), 8)
     is_int = status.rlike(INTEGER_TEXT) & status.try_cast("int").isNotNull()
     return tokenized.select(

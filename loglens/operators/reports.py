@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SUCCESS_STATUS = "200"
-# URL markers of AJAX endpoints.
+# URL markers of AJAX endpoints, as one regex alternation.
 AJAX_MARKERS = (".action", ".spr")
+AJAX_PATTERN = "|".join(m.replace(".", r"\.") for m in AJAX_MARKERS)
 
 
 # ---- row filters -------------------------------------------------------------
@@ -33,10 +34,11 @@ def successful(parsed: DataFrame) -> DataFrame:
 
 
 def ajax(parsed: DataFrame) -> DataFrame:
-    """Successful requests whose normalised URL contains ``.action`` or ``.spr`` anywhere."""
-    url = F.col("url")
-    marker = F.contains(url, F.lit(AJAX_MARKERS[0])) | F.contains(url, F.lit(AJAX_MARKERS[1]))
-    return successful(parsed).where(marker)
+    """Successful requests whose normalised URL contains ``.action`` or ``.spr`` anywhere.
+
+    One regex test, so the filter references the URL expression once.
+    """
+    return successful(parsed).where(F.col("url").rlike(AJAX_PATTERN))
 
 
 def with_method(parsed: DataFrame, method: str) -> DataFrame:
@@ -167,3 +169,56 @@ def top_failed_urls_daily(parsed: DataFrame, k: int = 10) -> DataFrame:
     order = Window.partitionBy("day").orderBy(F.col("hits").desc(), F.col("url").asc())
     ranked = counts.withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= F.lit(k)).select("day", "rank", "url", "hits")
+
+
+# ---- all access reports from one pass -------------------------------------------
+
+def access_cube(parsed: DataFrame) -> DataFrame:
+    """One aggregation from which every access report can be derived.
+
+    Rows are grouped by (day, url, success flag, method class) with request
+    counts and latency and byte sums.  The result is bounded by days x URLs
+    x a few classes, not by the log size, so several reports can share it
+    (cached) instead of caching or rescanning the parsed log.
+    """
+    method = F.col("method")
+    method_class = F.when(method.isin("GET", "POST"), method).otherwise(F.lit("other"))
+    return parsed.groupBy(
+        "day", "url", (F.col("status") == F.lit(SUCCESS_STATUS)).alias("ok"), method_class.alias("method_class")
+    ).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum("process_ms").alias("ms_sum"),
+        F.count("process_ms").alias("ms_n"),
+        F.sum("bytes").alias("bytes_sum"),
+        F.count("bytes").alias("bytes_n"),
+    )
+
+
+def _url_hits_from(cube: DataFrame, condition) -> DataFrame:
+    return cube.where(condition).groupBy("url").agg(F.sum("requests").alias("hits"))
+
+
+def report_from_cube(cube: DataFrame, kind: str) -> DataFrame:
+    """One access report (failed, ajax, post, get, pv_average_time, data_usage) from :func:`access_cube`."""
+    ok = F.col("ok")
+    if kind == "failed":
+        return _url_hits_from(cube, ~ok)
+    if kind == "ajax":
+        return _url_hits_from(cube, ok & F.col("url").rlike(AJAX_PATTERN))
+    if kind == "post":
+        return _url_hits_from(cube, ok & (F.col("method_class") == F.lit("POST")))
+    if kind == "get":
+        return _url_hits_from(cube, ok & (F.col("method_class") == F.lit("GET")))
+    daily = cube.where(ok).groupBy("day", "url").agg(
+        F.sum("requests").alias("views"),
+        F.sum("ms_sum").alias("_ms_sum"),
+        F.sum("ms_n").alias("_ms_n"),
+        F.sum("bytes_sum").alias("_bytes"),
+        F.sum("bytes_n").alias("_bytes_n"),
+    )
+    if kind == "pv_average_time":
+        return daily.select("day", "url", "views", floor_mean("_ms_sum", "_ms_n").alias("avg_ms"))
+    if kind == "data_usage":
+        kb = F.when(F.col("_bytes_n") > F.lit(0), kilobytes(F.col("_bytes")))
+        return daily.select("day", "url", kb.alias("kb"))
+    raise ValueError(f"unknown report {kind!r}")

@@ -101,9 +101,14 @@ def entry_status(entries: list[ReportEntry]) -> dict[int, str]:
 
 
 def _write_report(rows: DataFrame, order, line, folder: str) -> int:
-    written = rows.orderBy(*order).select(line.alias("line")).checkpoint(eager=True)
-    write_text_report(written, folder)
-    return written.count()
+    """Write a report's lines in order; return its row count.  The (small) aggregated rows are cached once."""
+    rows = rows.persist()
+    try:
+        n = rows.count()
+        write_text_report(rows.orderBy(*order).select(line.alias("line")), folder)
+    finally:
+        rows.unpersist()
+    return n
 
 
 def run_configured_reports(
@@ -111,7 +116,9 @@ def run_configured_reports(
 ) -> DataFrame:
     """Run each entry's analysis over its source lines and write its reports under ``<output_dir>/<topic>/``.
 
-    Each source is parsed once and persisted for all of its reports.
+    Each source is parsed once: ``ip_hits`` is one aggregation, and the six
+    access reports all derive from one cached aggregate of the parsed
+    source (:func:`reports.access_cube`), which is small next to the log.
     Rejected entries are recorded and not run.
     """
     status = entry_status(entries)
@@ -121,22 +128,24 @@ def run_configured_reports(
             results.append((e.job_id, e.topic, e.analysis, status[e.job_id], None, None))
             continue
         source = lines.where(source_filter(e.source_path))
-        parsed = parse.parse_access_log(source).persist()
-        try:
-            source_lines = source.count()
-            report_total = 0
-            topic_dir = f"{output_dir}/{e.topic}"
-            if e.analysis == "ip_hits":
-                rows = run_analysis(parsed, "ip_hits")
-                report_total += _write_report(rows, report_order("ip_count"), formatting.ip_count_line(), f"{topic_dir}/ipHits")
-                if echo:
-                    print_lines(spark.read.text(f"{topic_dir}/ipHits").withColumnRenamed("value", "line"))
-            else:
+        parsed = parse.parse_access_log(source)
+        source_lines = source.count()
+        topic_dir = f"{output_dir}/{e.topic}"
+        if e.analysis == "ip_hits":
+            rows = run_analysis(parsed, "ip_hits")
+            report_total = _write_report(rows, report_order("ip_count"), formatting.ip_count_line(), f"{topic_dir}/ipHits")
+            if echo:
+                print_lines(spark.read.text(f"{topic_dir}/ipHits").withColumnRenamed("value", "line"))
+        else:
+            cube = reports.access_cube(parsed).persist()
+            try:
+                report_total = 0
                 for kind, folder in ACCESS_REPORT_FOLDERS.items():
-                    rows, order, line = report_rows(parsed, kind)
+                    _, order, line = report_rows(parsed, kind)
+                    rows = reports.report_from_cube(cube, kind)
                     report_total += _write_report(rows, order, line, f"{topic_dir}/{folder}")
-        finally:
-            parsed.unpersist()
+            finally:
+                cube.unpersist()
         results.append((e.job_id, e.topic, e.analysis, "ran", source_lines, report_total))
     schema = "job_id BIGINT, topic STRING, analysis STRING, status STRING, source_lines BIGINT, report_rows BIGINT"
     return spark.createDataFrame(results, schema)

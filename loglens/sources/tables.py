@@ -10,6 +10,7 @@ lazy, so Catalyst prunes columns and pushes filters into the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -20,13 +21,32 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_coarse_input(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-spread a scan that yields fewer splits than the cluster has cores.
+
+    A file with one large row group is read by one task, and every narrow
+    step after the scan (parsing, filtering, partial aggregation) would run
+    on that one core.  Only such coarse inputs are spread; a large input
+    already has many splits and is left alone, so no extra shuffle appears
+    at scale.  The spread hashes on ``keys`` (deterministic on retry);
+    filters and column pruning still reach the scan below it.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *[F.col(k) for k in keys])
+
+
 def access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw log lines: ``log_file STRING, line_no BIGINT, value STRING``."""
-    return read_table(spark, tables_dir, "access_log").select("log_file", "line_no", "value")
+    lines = read_table(spark, tables_dir, "access_log").select("log_file", "line_no", "value")
+    return spread_coarse_input(lines, "value")
 
 
 def log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic records: ``key, value, topic, partition, offset, timestamp``."""
-    return read_table(spark, tables_dir, "log_messages").select(
+    records = read_table(spark, tables_dir, "log_messages").select(
         "key", "value", "topic", "partition", "offset", "timestamp"
     )
+    return spread_coarse_input(records, "partition", "offset")

@@ -141,3 +141,19 @@ def test_server_log(spark):
     assert got[3][2] is False
     assert 4 not in got and 5 not in got
     assert got[6] == ("1.2.3.4", "x", True)
+
+
+def test_reports_from_cube_match_direct(spark):
+    parsed = parse.parse_access_log(lines_df(spark, GOLDEN * 3 + ['h - - [x y "GET /q.action?r=1 HTTP/1.1" 500 12k']))
+    cube = reports.access_cube(parsed)
+    direct = {
+        "failed": reports.failed_requests(parsed), "ajax": reports.ajax_requests(parsed),
+        "post": reports.post_requests(parsed), "get": reports.get_requests(parsed),
+        "pv_average_time": reports.daily_latency(parsed),
+        "data_usage": reports.daily_data_usage(parsed),
+    }
+    for kind, expected in direct.items():
+        got = reports.report_from_cube(cube, kind)
+        cols = sorted(got.columns)
+        assert sorted(map(tuple, got.select(cols).collect()), key=str) == sorted(
+            map(tuple, expected.select(cols).collect()), key=str), kind
