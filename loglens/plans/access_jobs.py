@@ -195,11 +195,19 @@ def report_rows(parsed: DataFrame, report: str) -> tuple[DataFrame, list, object
         return reports.daily_latency(parsed), report_order("day_views"), formatting.pv_average_time_line()
     if report == "data_usage":
         return reports.daily_data_usage(parsed), report_order("day_kb"), formatting.data_usage_line()
+    if report == "page_views":
+        return reports.daily_page_views(parsed), report_order("day_views"), formatting.page_views_line()
+    if report == "ip_hits":
+        return reports.ip_hits(parsed), report_order("ip_count"), formatting.ip_count_line()
     raise ValueError(f"unknown report {report!r}")
 
 
 def report_text_lines(spark: SparkSession, tables_dir: str, report: str = "failed") -> DataFrame:
-    """The report's text lines with their 1-based position in written order: ``seq, line``."""
+    """The report's text lines with their 1-based position in written order: ``seq, line``.
+
+    ``report`` is one of failed, ajax, post, get, pv_average_time,
+    data_usage, page_views or ip_hits.
+    """
     rows, order, line = report_rows(_parsed(spark, tables_dir), report)
     numbered = with_sequence(rows, order)
     return numbered.select("seq", line.alias("line"))

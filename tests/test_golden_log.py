@@ -157,3 +157,18 @@ def test_reports_from_cube_match_direct(spark):
         cols = sorted(got.columns)
         assert sorted(map(tuple, got.select(cols).collect()), key=str) == sorted(
             map(tuple, expected.select(cols).collect()), key=str), kind
+
+
+def test_rendered_lines(spark, parsed):
+    from loglens.operators import formatting
+    from loglens.operators.ordering import report_order, with_sequence
+
+    usage = with_sequence(reports.daily_data_usage(parsed), report_order("day_kb"))
+    lines = [r.line for r in usage.select(formatting.data_usage_line().alias("line")).collect()]
+    assert lines == ["null\t/ping\t0.0KB", "2017-05-02\t/api/list.action\t1.01KB", "2017-05-11\t/q.spr?\t0.0KB",
+                     "2017-05-12\t/home?id=1\t1.0KB"]
+    latency = with_sequence(reports.daily_latency(parsed), report_order("day_views"))
+    first = latency.select(formatting.pv_average_time_line().alias("line")).first().line
+    assert first == "null\t/ping\t1次\t1ms"
+    rec = parsed.where("line_no = 1").select(formatting.access_record_line().alias("l")).first().l
+    assert rec == "192.0.2.1,POST,/api/list.action,200"
