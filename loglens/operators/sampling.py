@@ -5,21 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Chosen content ids up to this many rows are broadcast to fetch the sampled rows (about 32 bytes each).
+BROADCAST_CHOICES_MAX = 1_000_000
+
 
 class PopulationTooSmall(ValueError):
     """Raised when fewer rows exist than the sample size asks for."""
 
 
+def _content_id(cols: list[str]) -> list:
+    """Two independent 64-bit hashes of a row's content: a 128-bit id for identical rows."""
+    values = [F.col(c) for c in cols]
+    return [F.xxhash64(F.lit(1), *values).alias("_h1"), F.xxhash64(F.lit(2), *values).alias("_h2")]
+
+
 def sample_exact(rows: DataFrame, k: int, seed: int, columns: list[str] | None = None) -> DataFrame:
     """Exactly ``k`` rows drawn uniformly without replacement; the same for a seed whatever the partitioning.
 
-    Every population member gets a 64-bit pseudo-random key from a hash of
-    the seed and the member's content; the ``k`` smallest keys win, which
-    draws every k-subset with equal probability.  Identical rows are
-    distinct members: they are grouped once, counted, and expanded with a
-    copy index that enters the hash, so copies get independent keys.
-    Spark plans ``orderBy(...).limit(k)`` as a per-task top-k followed by a
-    merge, so only ``k`` rows per task move.
+    Identical rows are separate members of the population.  Each member is
+    (content id, copy number), and its sort key is a 64-bit hash of the seed
+    and the member, so the ``k`` smallest keys are a uniform k-subset.
+
+    Only narrow values move through the shuffle: rows are reduced to their
+    128-bit content id and counted per id (a partial aggregate, so copies
+    meet map-side), members are ranked by key with a per-task top-k, and
+    the chosen ids (at most ``k``) are joined back to the rows to fetch
+    their content, broadcast while ``k`` is small.
     """
     if k < 0:
         raise ValueError("k must be at least 0")
@@ -27,8 +38,16 @@ def sample_exact(rows: DataFrame, k: int, seed: int, columns: list[str] | None =
     population = rows.count()
     if population < k:
         raise PopulationTooSmall(f"cannot draw {k} rows from {population}")
-    copies = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    members = copies.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
-    keyed = members.withColumn("_key", F.xxhash64(F.lit(seed), F.col("_copy"), *[F.col(c) for c in cols]))
-    ordered = keyed.orderBy("_key", *cols, "_copy")
-    return ordered.limit(k).select(*cols)
+    ids = rows.select(*_content_id(cols))
+    copies = ids.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_copies"))
+    members = copies.select("_h1", "_h2", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    keyed = members.withColumn("_key", F.xxhash64(F.lit(seed), "_h1", "_h2", "_copy"))
+    chosen = keyed.orderBy("_key", "_h1", "_h2", "_copy").limit(k)
+    takes = chosen.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_take"))
+    if k <= BROADCAST_CHOICES_MAX:
+        takes = F.broadcast(takes)
+    with_ids = rows.select(*cols, *_content_id(cols))
+    matched = with_ids.join(takes, ["_h1", "_h2"], "inner")
+    one_each = matched.groupBy("_h1", "_h2").agg(F.first(F.struct(*cols)).alias("_row"), F.first("_take").alias("_take"))
+    repeated = one_each.select("_row", F.explode(F.sequence(F.lit(1), F.col("_take"))).alias("_n"))
+    return repeated.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
