@@ -307,3 +307,17 @@ ACCESS_LOG_INCREMENTAL_INGEST_SQL = PARSED_ACCESS_LOG_CTE.replace(
 SELECT log_file, line_no, ip, ts, day, method, url, status, bytes, process_ms, parse_error
 FROM parsed
 """
+
+PARTITION_BY_HOST_SQL = PARSED_ACCESS_LOG_CTE + r"""
+SELECT regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?:]*)', 1) AS host, count(*)::BIGINT AS rows,
+       1::INTEGER AS partitions
+FROM parsed WHERE regexp_matches(url, '^[A-Za-z][A-Za-z0-9+.\-]*://')
+GROUP BY 1
+"""
+
+STATUS_CLASSES_SQL = PARSED_ACCESS_LOG_CTE + """
+SELECT day, CASE WHEN regexp_full_match(status, '[1-5][0-9]{2}') THEN substr(status, 1, 1) || 'xx' ELSE 'other' END
+         AS status_class,
+       count(*)::BIGINT AS requests
+FROM parsed GROUP BY 1, 2
+"""
