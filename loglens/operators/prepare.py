@@ -142,6 +142,15 @@ def standardize_amounts(df: DataFrame, column: str = "fee", key: str = "term_id"
 
 # ---- timestamps ----------------------------------------------------------------
 
+# Largest epoch millisecond Spark timestamps print (9999-12-31 23:59:59.999 UTC).
+MAX_EPOCH_MS = 253_402_300_799_999
+
+
+def instant_of_millis(millis: Column | str) -> Column:
+    """Epoch milliseconds as an instant; NULL outside the years 0001 to 9999 instead of an overflow error."""
+    m = F.col(millis) if isinstance(millis, str) else millis
+    return F.when(F.abs(m) <= F.lit(MAX_EPOCH_MS), F.timestamp_millis(m))
+
 def mixed_time_instant(text: Column | str, zone: str, session_tz: str) -> Column:
     """Instant from ``yyyyMMddHHmmss`` or ``yyyy-MM-dd HH:mm:ss`` (wall clock in ``zone``) or 13-digit epoch ms."""
     t = F.col(text) if isinstance(text, str) else text
@@ -169,7 +178,7 @@ def normalize_timestamps(df: DataFrame, zone: str = "UTC", key: str = "term_id")
     """Conform ``paid_time`` text and ``start_ms`` epoch milliseconds to instants, epoch seconds and stamps."""
     session_tz = session_time_zone(df.sparkSession)
     paid_ts = mixed_time_instant("paid_time", zone, session_tz)
-    start_ts = F.timestamp_millis(F.col("start_ms"))
+    start_ts = instant_of_millis("start_ms")
     staged = df.select(key, paid_ts.alias("paid_ts"), start_ts.alias("start_ts"), "start_ms")
     return staged.select(
         key,
@@ -200,7 +209,7 @@ def expires_at(start_ts: Column, term_type: Column | str, zone: str, session_tz:
 
 def expiry_schedule(df: DataFrame, zone: str = "UTC", key: str = "term_id") -> DataFrame:
     session_tz = session_time_zone(df.sparkSession)
-    start_ts = F.timestamp_millis(F.col("start_ms"))
+    start_ts = instant_of_millis("start_ms")
     staged = df.select(key, "term_type", start_ts.alias("start_ts"))
     return staged.select(key, "start_ts", expires_at(F.col("start_ts"), "term_type", zone, session_tz).alias("expires_at"))
 
@@ -212,7 +221,7 @@ def conform_device_terms(df: DataFrame, zone: str = "UTC", rules: dict[str, str]
     rules = rules or DEFAULT_FORMAT_RULES
     session_tz = session_time_zone(df.sparkSession)
     cleaned = clean_missing_values(df, ["device_sn", "fee", "paid_time", "contact", "phone", "remark"])
-    start_ts = F.timestamp_millis(F.col("start_ms"))
+    start_ts = instant_of_millis("start_ms")
     conformed = cleaned.select(
         "term_id",
         canonical_hex("device_sn").alias("device_id"),

@@ -96,8 +96,13 @@ def daily_page_views(parsed: DataFrame) -> DataFrame:
 
 # ---- measures ----------------------------------------------------------------
 
+def exact_sum(column: str) -> Column:
+    """Sum in DECIMAL(38,0): exact, and no overflow error however large the logged values are."""
+    return F.sum(F.col(column).cast("decimal(38,0)"))
+
+
 def floor_mean(total: str, n: str) -> Column:
-    """``floor(total / n)`` in exact integer arithmetic over two named BIGINT columns; NULL when ``n`` is 0."""
+    """``floor(total / n)`` in exact arithmetic over two named integral columns; NULL when ``n`` is 0."""
     return F.expr(f"CASE WHEN {n} > 0 THEN ({total} - pmod({total}, {n})) div {n} END")
 
 
@@ -106,7 +111,7 @@ def kilobytes(total_bytes: Column) -> Column:
 
     The division is exact in DECIMAL; only the final value becomes a double.
     """
-    exact = total_bytes.cast("decimal(20,0)") / F.lit(Decimal(1000)).cast("decimal(4,0)")
+    exact = total_bytes.cast("decimal(38,0)") / F.lit(Decimal(1000)).cast("decimal(4,0)")
     return F.round(exact, 2).cast("double")
 
 
@@ -114,9 +119,9 @@ def daily_url_summary(parsed: DataFrame) -> DataFrame:
     """Views, mean latency and kilobytes of successful requests per (day, url), in one aggregation."""
     sums = successful(parsed).groupBy("day", "url").agg(
         F.count(F.lit(1)).alias("views"),
-        F.sum("process_ms").alias("_ms_sum"),
+        exact_sum("process_ms").alias("_ms_sum"),
         F.count("process_ms").alias("_ms_n"),
-        F.sum("bytes").alias("_bytes"),
+        exact_sum("bytes").alias("_bytes"),
     )
     return sums.select(
         "day", "url", "views",
@@ -187,9 +192,9 @@ def access_cube(parsed: DataFrame) -> DataFrame:
         "day", "url", (F.col("status") == F.lit(SUCCESS_STATUS)).alias("ok"), method_class.alias("method_class")
     ).agg(
         F.count(F.lit(1)).alias("requests"),
-        F.sum("process_ms").alias("ms_sum"),
+        exact_sum("process_ms").alias("ms_sum"),
         F.count("process_ms").alias("ms_n"),
-        F.sum("bytes").alias("bytes_sum"),
+        exact_sum("bytes").alias("bytes_sum"),
         F.count("bytes").alias("bytes_n"),
     )
 

@@ -172,3 +172,11 @@ def test_rendered_lines(spark, parsed):
     assert first == "null\t/ping\t1次\t1ms"
     rec = parsed.where("line_no = 1").select(formatting.access_record_line().alias("l")).first().l
     assert rec == "192.0.2.1,POST,/api/list.action,200"
+
+
+def test_huge_values_do_not_overflow(spark):
+    big = 9_000_000_000_000_000_000
+    lines = [f'h - - [02/May/2017:02:49:39 +0000] "GET /a HTTP/1.1" 200 {big} 1.0'] * 3
+    row = reports.daily_url_summary(parse.parse_access_log(lines_df(spark, lines))).first()
+    assert row.views == 3 and row.avg_ms == 1000
+    assert row.kb == float(3 * big) / 1000
