@@ -116,6 +116,22 @@ def parse_access_log(lines: DataFrame, report_tz: str = "UTC") -> DataFrame:
     )
 
 
+def parse_all_lines(lines: DataFrame, report_tz: str = "UTC") -> DataFrame:
+    """Every line, parsed when it has at least 10 tokens; ``short`` marks the others, whose fields are NULL.
+
+    Lets one scan feed both the parsed reports and a count of all lines.
+    """
+    session_tz = session_time_zone(lines.sparkSession)
+    ids = _id_columns(lines)
+    flagged = lines.withColumn("short", token_count("value") < F.lit(MIN_ACCESS_TOKENS))
+    tokenized = with_tokens(flagged, [*ids, "short"])
+    fields = access_fields(F.col("_tokens"), report_tz, session_tz)
+    kept = ~F.col("short")
+    typed = tokenized.select(*ids, "short", *[F.when(kept, expr).alias(name) for name, expr in fields.items()])
+    note = parse_error_note(F.col("ts"), F.col("bytes"), F.col("process_ms"))
+    return typed.withColumn("parse_error", F.when(kept, note))
+
+
 def request_day(lines: DataFrame, report_tz: str = "UTC") -> DataFrame:
     """Instant and report day of each line with at least 10 tokens."""
     parsed = parse_access_log(lines, report_tz)

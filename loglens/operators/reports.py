@@ -178,18 +178,21 @@ def top_failed_urls_daily(parsed: DataFrame, k: int = 10) -> DataFrame:
 
 # ---- all access reports from one pass -------------------------------------------
 
-def access_cube(parsed: DataFrame) -> DataFrame:
+def access_cube(parsed: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """One aggregation from which every access report can be derived.
 
     Rows are grouped by (day, url, success flag, method class) with request
     counts and latency and byte sums.  The result is bounded by days x URLs
     x a few classes, not by the log size, so several reports can share it
     (cached) instead of caching or rescanning the parsed log.
+    ``extra_keys`` adds grouping columns, such as the short-line flag of
+    :func:`loglens.operators.parse.parse_all_lines`.
     """
     method = F.col("method")
     method_class = F.when(method.isin("GET", "POST"), method).otherwise(F.lit("other"))
     return parsed.groupBy(
-        "day", "url", (F.col("status") == F.lit(SUCCESS_STATUS)).alias("ok"), method_class.alias("method_class")
+        *extra_keys,
+        "day", "url", (F.col("status") == F.lit(SUCCESS_STATUS)).alias("ok"), method_class.alias("method_class"),
     ).agg(
         F.count(F.lit(1)).alias("requests"),
         exact_sum("process_ms").alias("ms_sum"),

@@ -12,7 +12,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from loglens.functions.tokens import token_count
 from loglens.operators import formatting, parse, reports
 from loglens.operators.ordering import report_order, with_sequence
-from loglens.plans.access_jobs import report_rows
 from loglens.plans.registry import run_analysis
 from loglens.session import new_work_dir
 from loglens.sinks.console import print_lines
@@ -31,6 +30,15 @@ ACCESS_REPORT_FOLDERS = {
     "data_usage": "dataUsage",
 }
 KNOWN_ANALYSES = ("ip_hits", "access_reports")
+# Written order and line layout of each access report.
+REPORT_LAYOUTS = {
+    "failed": lambda: (report_order("url_count"), formatting.url_count_line("failed")),
+    "ajax": lambda: (report_order("url_count"), formatting.url_count_line("ajax")),
+    "post": lambda: (report_order("url_count"), formatting.url_count_line("post")),
+    "get": lambda: (report_order("url_count"), formatting.url_count_line("get")),
+    "pv_average_time": lambda: (report_order("day_views"), formatting.pv_average_time_line()),
+    "data_usage": lambda: (report_order("day_kb"), formatting.data_usage_line()),
+}
 
 
 # ---- the failed-request report job ------------------------------------------------
@@ -100,12 +108,25 @@ def entry_status(entries: list[ReportEntry]) -> dict[int, str]:
     return status
 
 
+# Reports up to this many rows are sorted in one task; larger ones get a distributed range sort.
+SINGLE_TASK_SORT_MAX_ROWS = 1_000_000
+
+
 def _write_report(rows: DataFrame, order, line, folder: str) -> int:
-    """Write a report's lines in order; return its row count.  The (small) aggregated rows are cached once."""
+    """Write a report's lines in order; return its row count.
+
+    The aggregated rows are cached once and counted.  The count bounds the
+    sort: a small report is sorted inside one task (no sampling pass, no
+    range shuffle); a large one gets a distributed range sort.
+    """
     rows = rows.persist()
     try:
         n = rows.count()
-        write_text_report(rows.orderBy(*order).select(line.alias("line")), folder)
+        if n <= SINGLE_TASK_SORT_MAX_ROWS:
+            ordered = rows.coalesce(1).sortWithinPartitions(*order)
+        else:
+            ordered = rows.orderBy(*order)
+        write_text_report(ordered.select(line.alias("line")), folder)
     finally:
         rows.unpersist()
     return n
@@ -116,10 +137,16 @@ def run_configured_reports(
 ) -> DataFrame:
     """Run each entry's analysis over its source lines and write its reports under ``<output_dir>/<topic>/``.
 
-    Each source is parsed once: ``ip_hits`` is one aggregation, and the six
-    access reports all derive from one cached aggregate of the parsed
-    source (:func:`reports.access_cube`), which is small next to the log.
-    Rejected entries are recorded and not run.
+    Each source is scanned and parsed once.  That one pass builds a small
+    cached aggregate, and the source line count and every report of the
+    entry are read from it:
+
+    * ``ip_hits`` is the count per (short-line flag, ip).
+    * ``access_reports`` is :func:`reports.access_cube` keyed also by the
+      short-line flag, and the six access reports derive from it.
+
+    Both aggregates are bounded by IPs or days x URLs, not by the log, so
+    the raw log is never cached.  Rejected entries are recorded and not run.
     """
     status = entry_status(entries)
     results = []
@@ -127,26 +154,34 @@ def run_configured_reports(
         if status[e.job_id] != "ran":
             results.append((e.job_id, e.topic, e.analysis, status[e.job_id], None, None))
             continue
-        source = lines.where(source_filter(e.source_path))
-        parsed = parse.parse_access_log(source)
-        source_lines = source.count()
+        flagged = parse.parse_all_lines(lines.where(source_filter(e.source_path)))
         topic_dir = f"{output_dir}/{e.topic}"
         if e.analysis == "ip_hits":
-            rows = run_analysis(parsed, "ip_hits")
-            report_total = _write_report(rows, report_order("ip_count"), formatting.ip_count_line(), f"{topic_dir}/ipHits")
-            if echo:
-                print_lines(spark.read.text(f"{topic_dir}/ipHits").withColumnRenamed("value", "line"))
+            summary = flagged.groupBy("short", "ip").agg(F.count(F.lit(1)).alias("hits")).persist()
+            count_col = "hits"
         else:
-            cube = reports.access_cube(parsed).persist()
-            try:
-                report_total = 0
-                for kind, folder in ACCESS_REPORT_FOLDERS.items():
-                    _, order, line = report_rows(parsed, kind)
-                    rows = reports.report_from_cube(cube, kind)
-                    report_total += _write_report(rows, order, line, f"{topic_dir}/{folder}")
-            finally:
-                cube.unpersist()
-        results.append((e.job_id, e.topic, e.analysis, "ran", source_lines, report_total))
+            summary = reports.access_cube(flagged, extra_keys=("short",)).persist()
+            count_col = "requests"
+        try:
+            source_lines = summary.agg(F.sum(count_col)).first()[0] or 0
+            parsed_summary = summary.where(~F.col("short"))
+            if e.analysis == "ip_hits":
+                frames = {"ip_hits": parsed_summary.select("ip", "hits")}
+                layouts = {"ip_hits": (report_order("ip_count"), formatting.ip_count_line())}
+                folders = {"ip_hits": "ipHits"}
+            else:
+                frames = {kind: reports.report_from_cube(parsed_summary, kind) for kind in ACCESS_REPORT_FOLDERS}
+                layouts = {kind: REPORT_LAYOUTS[kind]() for kind in ACCESS_REPORT_FOLDERS}
+                folders = ACCESS_REPORT_FOLDERS
+            report_total = 0
+            for kind, rows in frames.items():
+                order, line = layouts[kind]
+                report_total += _write_report(rows, order, line, f"{topic_dir}/{folders[kind]}")
+            if echo and e.analysis == "ip_hits":
+                print_lines(spark.read.text(f"{topic_dir}/ipHits").withColumnRenamed("value", "line"))
+        finally:
+            summary.unpersist()
+        results.append((e.job_id, e.topic, e.analysis, "ran", int(source_lines), report_total))
     schema = "job_id BIGINT, topic STRING, analysis STRING, status STRING, source_lines BIGINT, report_rows BIGINT"
     return spark.createDataFrame(results, schema)
 
