@@ -19,9 +19,9 @@ from loglens.operators.messages import distinct_records, merge_word_counts, word
 from loglens.session import new_work_dir
 from loglens.sinks.snapshots import publish_batch
 from loglens.sources.snapshots import load_snapshot
-from loglens.sources.streams import LINE_SCHEMA, MESSAGE_SCHEMA, landed_files
+from loglens.sources.streams import LINE_SCHEMA, MESSAGE_SCHEMA, kafka_messages, landed_files, socket_lines
 from loglens.streaming import transforms as T
-from loglens.streaming.runner import latest_per_key, publisher, read_versions, run_to_end
+from loglens.streaming.runner import latest_per_key, publisher, read_versions, run_to_end, start
 
 INCREMENTAL_COLUMNS = ["log_file", "line_no", "ip", "ts", "day", "method", "url", "status", "bytes", "process_ms",
                        "parse_error"]
@@ -44,10 +44,22 @@ def _compacted_run(stream: DataFrame, label: str, keys: list[str], values: list[
 
 # ---- word counts ------------------------------------------------------------------
 
-def publish_running_counts(messages: DataFrame, checkpoint: str, snapshots: str, topic: str = T.NOTES_TOPIC):
-    """Running count per word, the full table published after every batch (complete mode)."""
+def publish_running_counts(messages: DataFrame, checkpoint: str, snapshots: str, topic: str = T.NOTES_TOPIC,
+                           output_mode: str = "complete"):
+    """Running count per word published after every batch.
+
+    ``complete`` publishes the full table each batch (simple readers, cost
+    grows with the vocabulary); ``update`` publishes only the words that
+    changed, which suits large vocabularies: read the result with
+    :func:`changed_counts` compaction.
+    """
     counts = T.running_word_counts(messages, topic)
-    return run_to_end(counts, checkpoint, "complete", foreach_batch=publisher(snapshots))
+    return run_to_end(counts, checkpoint, output_mode, foreach_batch=publisher(snapshots))
+
+
+def changed_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Current counts from an update-mode publication: each word's value in its newest batch."""
+    return latest_per_key(read_versions(spark, folder, "word STRING, n BIGINT"), ["word"], ["n"])
 
 
 def stream_running_word_count(spark: SparkSession, tables_dir: str, topic: str = T.NOTES_TOPIC) -> DataFrame:
@@ -117,8 +129,45 @@ def stream_token_total(spark: SparkSession, tables_dir: str, topic: str = T.NOTE
     return latest_per_key(versions.withColumn("_k", F.lit(0)), ["_k"], ["tokens"]).select("tokens")
 
 
+def start_socket_word_count(spark: SparkSession, host: str, port: int, folder: str, checkpoint: str,
+                            interval: str = "1 second"):
+    """Count the words of each micro-batch of socket lines (nothing carries over); publish per batch.
+
+    A socket cannot be replayed, so this is for monitoring; exact counts
+    need a replayable source such as a topic or landed files.
+    """
+    lines = socket_lines(spark, host, port)
+    return start(lines, checkpoint, "append", foreach_batch=batch_word_counts_step(folder), available_now=False,
+                 processing_time=interval)
+
+
+def start_topic_word_count_job(spark: SparkSession, bootstrap_servers: str, topic: str, snapshots: str, offsets: str,
+                               checkpoint: str, interval: str = "5 seconds", starting_offsets: str = "latest"):
+    """The topic word-count job on a Kafka subscription, one micro-batch per ``interval``; returns the running query.
+
+    A new checkpoint starts from ``starting_offsets``; a restart resumes
+    from the checkpoint's offsets with the counts it had published.
+    """
+    messages = kafka_messages(spark, bootstrap_servers, topic, starting_offsets)
+    records = distinct_records(messages)
+    return start(records, checkpoint, "append", foreach_batch=topic_word_count_batch(snapshots, offsets),
+                 available_now=False, processing_time=interval)
+
+
 # ---- windows, offsets, dedup ------------------------------------------------------
 
+def final_window_counts(messages: DataFrame, folder: str, checkpoint: str, topic: str = T.ACCESS_TOPIC,
+                        lateness: str = "3 hours", length: str = "30 seconds"):
+    """Emit each window's count once, after the watermark passes it (append mode).
+
+    Records later than ``lateness`` behind the newest timestamp are dropped,
+    and windows still open when the input ends are not emitted; use
+    :func:`stream_window_count` when every record must count.
+    """
+    stream = T.window_counts(messages, topic, length, lateness)
+    return run_to_end(stream, checkpoint, "append", foreach_batch=publisher(folder))
+
+
 def stream_window_count(spark: SparkSession, tables_dir: str, topic: str = T.ACCESS_TOPIC) -> DataFrame:
     stream = T.window_counts(_messages(spark, tables_dir), topic)
     return _compacted_run(stream, "window-count", ["window_start"], ["window_end", "records"],

@@ -97,3 +97,37 @@ def test_incremental_ingest_restart(spark, scratch):
     run()
     assert sorted(r.line_no for r in spark.read.parquet(table).collect()) == [1, 3, 4]
     assert [r.line_no for r in spark.read.parquet(quarantine).collect()] == [2]
+
+
+def test_update_mode_counts_compact_to_running_counts(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    for i, value in enumerate(BATCHES):
+        _land(spark, landing, f"b{i}", [_record(i, value)], MESSAGE_SCHEMA)
+    folder = f"{scratch}/changes"
+    jobs.publish_running_counts(_messages(spark, landing), f"{scratch}/ckpt", folder, output_mode="update")
+    assert {r.word: r.n for r in jobs.changed_counts(spark, folder).collect()} == {"a": 4, "b": 2, "c": 1}
+    assert {r.word for r in spark.read.parquet(f"{folder}/batch_id=2").collect()} == {"a"}
+
+
+def test_final_windows_wait_for_watermark(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    _land(spark, landing, "b0", [_record(o, "x", topic="access-lines") for o in (0, 31, 3600)], MESSAGE_SCHEMA)
+    _land(spark, landing, "b1", [_record(7300, "x", topic="access-lines")], MESSAGE_SCHEMA)
+    folder = f"{scratch}/windows"
+    jobs.final_window_counts(_messages(spark, landing), folder, f"{scratch}/ckpt", lateness="1 hour")
+    got = sorted((r.window_start.hour * 3600 + r.window_start.minute * 60 + r.window_start.second, r.records)
+                 for r in spark.read.parquet(folder).collect())
+    assert got == [(0, 1), (30, 1), (3600, 1)]
+
+
+def test_kafka_decoding_on_static_rows(spark):
+    from loglens.sources.streams import decode_kafka_records, kafka_options
+
+    raw = spark.createDataFrame(
+        [(None, bytearray(b"a b"), "device-notes", 3, 17, dt.datetime(2017, 5, 1))],
+        "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP")
+    row = decode_kafka_records(raw).first()
+    assert (row.key, row.value, row.partition, row.offset) == (None, "a b", 3, 17)
+    opts = kafka_options("b1:9092", "device-notes", group_id="g")
+    assert opts["subscribe"] == "device-notes" and opts["startingOffsets"] == "latest"
+    assert opts["kafka.group.id"] == "g"
