@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,7 +12,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def normalize_url(url: Column | str) -> Column:
+def _parameter_pattern(exact_names: list[str] | None) -> str:
+    """Regex for one ``&``-prefixed query piece to drop."""
+    if not exact_names:
+        return r"&[^&]*r=[^&]*"
+    names = "|".join(re.escape(n) for n in exact_names)
+    return rf"&(?:{names})(?:=[^&]*)?(?=&|$)"
+
+
+def normalize_url(url: Column | str, exact_names: list[str] | None = None) -> Column:
     """Drop every query parameter that contains ``r=`` so cache-busted requests share one key.
 
     The URL is unchanged when it is empty, has no ``?``, or its first ``?``
@@ -25,12 +35,15 @@ def normalize_url(url: Column | str) -> Column:
     every piece is prefixed with ``&`` and the pieces matching
     ``&[^&]*r=[^&]*`` are deleted; what is left, less its first ``&``, is
     the kept query.
+
+    ``exact_names`` switches to a stricter rule: only parameters whose name
+    is exactly one of these (``r``, ``_``) are dropped, so ``user=7`` stays.
     """
     u = _col(url)
     qpos = F.instr(u, "?")
     base = F.substring_index(u, "?", 1)
     query = F.regexp_replace(F.substr(u, qpos + F.lit(1)), r"&+$", "")
-    kept = F.regexp_replace(F.concat(F.lit("&"), query), r"&[^&]*r=[^&]*", "")
+    kept = F.regexp_replace(F.concat(F.lit("&"), query), _parameter_pattern(exact_names), "")
     unchanged = (qpos == F.lit(0)) | (qpos == F.length(u))
     return (
         F.when(u.isNull(), F.lit(None).cast("string"))

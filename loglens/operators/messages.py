@@ -26,16 +26,19 @@ def word_counts(messages: DataFrame, topic: str | None = None) -> DataFrame:
     return message_words(messages, topic).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def merge_word_counts(saved: DataFrame, batch_counts: DataFrame) -> DataFrame:
-    """Saved counts plus one batch's counts, keeping words found on either side.
+def merge_word_counts(saved: DataFrame, batch_counts: DataFrame, how: str = "full") -> DataFrame:
+    """Saved counts plus one batch's counts.
 
-    A full outer join on the word: both sides are already one row per
+    ``how="full"`` keeps words found on either side; ``"inner"`` updates only
+    words already saved and seen again.  Both sides are already one row per
     word, so the join shuffles each vocabulary once.
     """
+    if how not in ("full", "inner", "left"):
+        raise ValueError("how must be 'full', 'inner' or 'left'")
     s = saved.select("word", F.col("n").alias("_saved"))
     b = batch_counts.select("word", F.col("n").alias("_batch"))
     zero = F.lit(0).cast("bigint")
-    return s.join(b, "word", "full").select(
+    return s.join(b, "word", how).select(
         "word", (F.coalesce("_saved", zero) + F.coalesce("_batch", zero)).alias("n")
     )
 

@@ -216,8 +216,19 @@ def ingest_access_log(lines: DataFrame, table_dir: str, quarantine_dir: str, rep
     write_day_partitioned(typed, table_dir, mode="overwrite")
 
 
-def read_request_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select(*parse.PARSED_COLUMNS)
+def read_request_table(spark: SparkSession, table_dir: str, first_day: str | None = None,
+                       last_day: str | None = None) -> DataFrame:
+    """The typed request table; a day range prunes whole day folders before any file is opened.
+
+    The reports in :mod:`loglens.operators.reports` take this table as it is,
+    so daily reports need not reparse raw logs.
+    """
+    table = spark.read.parquet(table_dir)
+    if first_day:
+        table = table.where(F.col("day") >= F.to_date(F.lit(first_day)))
+    if last_day:
+        table = table.where(F.col("day") <= F.to_date(F.lit(last_day)))
+    return table.select(*parse.PARSED_COLUMNS)
 
 
 def access_log_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

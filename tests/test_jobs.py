@@ -56,3 +56,20 @@ def test_registry(spark):
     assert sorted(r.method for r in run_analysis(parsed, "methods_seen").collect()) == ["GET", "HEAD", "POST"]
     with pytest.raises(KeyError):
         run_analysis(parsed, "unknown")
+
+
+def test_ingest_partitions_by_day_and_prunes(spark, scratch):
+    from loglens.plans.report_jobs import ingest_access_log, read_request_table
+
+    base = lines_df(spark, GOLDEN)
+    lines = base.unionAll(base.where("line_no <= 2"))  # lines 1 and 2 shipped twice
+    table, quarantine = os.path.join(scratch, "t"), os.path.join(scratch, "q")
+    ingest_access_log(lines, table, quarantine)
+    ingest_access_log(lines, table, quarantine)
+    days = sorted(d for d in os.listdir(table) if d.startswith("day="))
+    assert days == ["day=2017-05-02", "day=2017-05-11", "day=2017-05-12", "day=__HIVE_DEFAULT_PARTITION__"]
+    assert read_request_table(spark, table).count() == 8
+    may2 = read_request_table(spark, table, "2017-05-02", "2017-05-02")
+    assert may2.count() == 3
+    assert "PartitionFilters: [isnotnull(day" in may2._jdf.queryExecution().executedPlan().toString()
+    assert [r.line_no for r in spark.read.parquet(quarantine).collect()] == [9]

@@ -44,3 +44,9 @@ def test_newest_snapshot(spark):
     assert {r.word: r.n for r in newest_snapshot_rows(df).collect()} == {"a": 3, "b": 1}
     empty = spark.createDataFrame([], "batch_id BIGINT, word STRING, n BIGINT")
     assert newest_snapshot_rows(empty).count() == 0
+
+
+def test_merge_inner_keeps_known_words_only(spark):
+    saved = spark.createDataFrame([("a", 5), ("z", 1)], "word STRING, n BIGINT")
+    batch = spark.createDataFrame([("a", 2), ("b", 1)], "word STRING, n BIGINT")
+    assert {r.word: r.n for r in merge_word_counts(saved, batch, how="inner").collect()} == {"a": 7}

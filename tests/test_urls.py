@@ -44,3 +44,16 @@ def test_host(spark):
     df = spark.createDataFrame([(k,) for k in cases], "url STRING")
     got = {r.url: r.h for r in df.select("url", url_host("url").alias("h")).collect()}
     assert got == cases
+
+
+def test_exact_parameter_names(spark):
+    cases = {
+        "/a?r=1&user=7": "/a?user=7",
+        "/a?_=123&id=1&r": "/a?id=1",
+        "/a?rr=1&r=2": "/a?rr=1",
+        "/a?r=1": "/a",
+        "/a?": "/a?",
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "u STRING")
+    got = {r.u: r.n for r in df.select("u", normalize_url("u", exact_names=["r", "_"]).alias("n")).collect()}
+    assert got == cases
