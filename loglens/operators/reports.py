@@ -164,16 +164,36 @@ def approx_daily_unique_ips(parsed: DataFrame, relative_sd: float = 0.01) -> Dat
 
 # ---- ranking -----------------------------------------------------------------
 
+def top_k_per_group(counts: DataFrame, group: str, key: str, measure: str, k: int, buckets: int = 64) -> DataFrame:
+    """The ``k`` rows with the largest ``measure`` per ``group`` (ties by ``key`` ascending), ranked 1..k.
+
+    Two window passes so no task ever ranks a whole group: rows are first
+    ranked within (group, hash bucket of the key) and only each bucket's
+    top ``k`` survive; the final ranking per group then sees at most
+    ``k x buckets`` rows, however many keys or rows the group has.  A
+    group's true top ``k`` are always among its buckets' top ``k``.
+    """
+    order = [F.col(measure).desc(), F.col(key).asc()]
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+    local = Window.partitionBy(group, "_bucket").orderBy(*order)
+    survivors = (
+        counts.withColumn("_bucket", bucket)
+        .withColumn("_local", F.row_number().over(local))
+        .where(F.col("_local") <= F.lit(k))
+    )
+    ranked = survivors.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    return ranked.where(F.col("rank") <= F.lit(k)).drop("_bucket", "_local")
+
+
 def top_failed_urls_daily(parsed: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` URLs with most failed requests per day: ``day, rank, url, hits``.
 
-    The window runs over the already aggregated (day, url) counts, so a
-    partition holds one day's distinct URLs, never its raw requests.
+    Ranks the already aggregated (day, url) counts with a bucketed two-pass
+    top-k, so neither a busy day nor a day with millions of distinct URLs
+    lands in one task.
     """
-    counts = daily_failed_requests(parsed)
-    order = Window.partitionBy("day").orderBy(F.col("hits").desc(), F.col("url").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= F.lit(k)).select("day", "rank", "url", "hits")
+    top = top_k_per_group(daily_failed_requests(parsed), "day", "url", "hits", k)
+    return top.select("day", "rank", "url", "hits")
 
 
 # ---- all access reports from one pass -------------------------------------------

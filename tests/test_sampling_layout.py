@@ -60,3 +60,18 @@ def test_sequence_matches_sorted_order(spark):
     expected = sorted(((r.url, r.hits) for r in df.collect()), key=lambda t: (-t[1], t[0]))
     assert [r.seq for r in numbered] == list(range(1, len(expected) + 1))
     assert [(r.url, r.hits) for r in numbered] == expected
+
+
+def test_top_k_per_group_matches_brute_force(spark):
+    from loglens.operators.reports import top_k_per_group
+
+    rows = [(d, f"u{i:03d}", (i * 37 + d * 11) % 17) for d in range(3) for i in range(200)]
+    rows.append((None, "x", 99))
+    df = spark.createDataFrame(rows, "day INT, url STRING, hits BIGINT")
+    got = sorted((r.day if r.day is not None else -1, r.rank, r.url, r.hits)
+                 for r in top_k_per_group(df, "day", "url", "hits", 5, buckets=7).collect())
+    expected = []
+    for d in [None, 0, 1, 2]:
+        group = sorted((r for r in rows if r[0] == d), key=lambda r: (-r[2], r[1]))[:5]
+        expected += [(d if d is not None else -1, i + 1, u, h) for i, (_, u, h) in enumerate(group)]
+    assert got == sorted(expected)
