@@ -29,7 +29,9 @@ def spread_coarse_input(df: DataFrame, *keys: str) -> DataFrame:
     on that one core.  Only such coarse inputs are spread; a large input
     already has many splits and is left alone, so no extra shuffle appears
     at scale.  The spread hashes on ``keys`` (deterministic on retry);
-    filters and column pruning still reach the scan below it.
+    filters and column pruning still reach the scan below it.  A coarse
+    input is at most a few splits of data, so even a key repeated on many
+    rows cannot make a large partition here.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
