@@ -250,3 +250,30 @@ def report_from_cube(cube: DataFrame, kind: str) -> DataFrame:
         kb = F.when(F.col("_bytes_n") > F.lit(0), kilobytes(F.col("_bytes")))
         return daily.select("day", "url", kb.alias("kb"))
     raise ValueError(f"unknown report {kind!r}")
+
+
+# ---- client and status health ---------------------------------------------------
+
+def status_class(status: Column) -> Column:
+    """``2xx``..``5xx`` for three-digit statuses 100-599, ``other`` for anything else."""
+    return F.when(status.rlike(r"^[1-5][0-9]{2}$"), F.concat(F.substr(status, F.lit(1), F.lit(1)), F.lit("xx"))).otherwise(
+        F.lit("other")
+    )
+
+
+def daily_status_classes(parsed: DataFrame) -> DataFrame:
+    """Requests per day and status class: ``day, status_class, requests``."""
+    return parsed.groupBy("day", status_class(F.col("status")).alias("status_class")).agg(
+        F.count(F.lit(1)).alias("requests")
+    )
+
+
+def ip_error_rates(parsed: DataFrame) -> DataFrame:
+    """Per client IP: requests, failed requests (status not ``200``), server errors (``5xx``) and the failed share."""
+    status = F.col("status")
+    agg = parsed.groupBy("ip").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(status != F.lit(SUCCESS_STATUS)).alias("failed"),
+        F.count_if(status.rlike(r"^5[0-9]{2}$")).alias("server_errors"),
+    )
+    return agg.withColumn("failed_share", F.round(F.col("failed") / F.col("requests"), 6))

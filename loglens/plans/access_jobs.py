@@ -211,3 +211,15 @@ def report_text_lines(spark: SparkSession, tables_dir: str, report: str = "faile
     rows, order, line = report_rows(_parsed(spark, tables_dir), report)
     numbered = with_sequence(rows, order)
     return numbered.select("seq", line.alias("line"))
+
+
+# ---- client and status health ---------------------------------------------------
+
+def daily_status_classes(spark: SparkSession, tables_dir: str, report_tz: str = "UTC") -> DataFrame:
+    """Requests per report day and status class, a quick health view of the service."""
+    return reports.daily_status_classes(_parsed(spark, tables_dir, report_tz))
+
+
+def ip_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client: requests, failed requests, server errors and the failed share, to spot failing or abusive clients."""
+    return reports.ip_error_rates(_parsed(spark, tables_dir))

@@ -321,3 +321,13 @@ SELECT day, CASE WHEN regexp_full_match(status, '[1-5][0-9]{2}') THEN substr(sta
        count(*)::BIGINT AS requests
 FROM parsed GROUP BY 1, 2
 """
+
+DAILY_STATUS_CLASSES_SQL = STATUS_CLASSES_SQL
+
+IP_ERROR_RATES_SQL = PARSED_ACCESS_LOG_CTE + """
+SELECT ip, count(*)::BIGINT AS requests,
+       count(*) FILTER (WHERE status <> '200')::BIGINT AS failed,
+       count(*) FILTER (WHERE regexp_full_match(status, '5[0-9]{2}'))::BIGINT AS server_errors,
+       round(count(*) FILTER (WHERE status <> '200') / count(*), 6) AS failed_share
+FROM parsed GROUP BY ip
+"""

@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loglens.operators import reports
 
@@ -59,11 +58,5 @@ for _name, _fn in {
     register_analysis(_name)(_fn)
 
 
-@register_analysis("status_classes")
-def status_classes(parsed: DataFrame) -> DataFrame:
-    """Requests per day and status class (``2xx``, ``3xx``, ``4xx``, ``5xx``, or ``other`` for malformed statuses)."""
-    status = F.col("status")
-    klass = F.when(status.rlike(r"^[1-5][0-9]{2}$"), F.concat(F.substr(status, F.lit(1), F.lit(1)), F.lit("xx"))).otherwise(
-        F.lit("other")
-    )
-    return parsed.groupBy("day", klass.alias("status_class")).agg(F.count(F.lit(1)).alias("requests"))
+register_analysis("status_classes")(reports.daily_status_classes)
+register_analysis("ip_error_rates")(reports.ip_error_rates)
