@@ -34,8 +34,13 @@ def spread_coarse_input(df: DataFrame, *keys: str) -> DataFrame:
     rows cannot make a large partition here.
     """
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) cannot inspect splits; leave the scan as it is.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, *[F.col(k) for k in keys])
 
