@@ -23,8 +23,9 @@ def _session(master: str | None) -> SparkSession:
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    from loglens.session import ensure_checkpoint_dir
+    from loglens.session import apply_cluster_defaults, ensure_checkpoint_dir
 
+    apply_cluster_defaults(spark)
     ensure_checkpoint_dir(spark)
     return spark
 

@@ -18,6 +18,31 @@ LOCAL_DEFAULTS = {
 }
 
 
+# Settings for large runs, applied only where the cluster configuration leaves them unset:
+# adaptive execution re-plans joins and coalesces or splits shuffle partitions at run time;
+# 256 MB scan splits and shuffle targets keep tasks few but within executor memory.
+CLUSTER_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def apply_cluster_defaults(spark: SparkSession) -> dict[str, str]:
+    """Set each of :data:`CLUSTER_DEFAULTS` that the session does not set; return what was applied."""
+    applied = {}
+    for key, value in CLUSTER_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "loglens") -> SparkSession:
     """A local session for tests and single-machine runs."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
