@@ -66,10 +66,22 @@ def ip_counts(messages: DataFrame) -> DataFrame:
     return ips.groupBy("ip").agg(F.count(F.lit(1)).alias("hits"))
 
 
-def hourly_page_views(messages: DataFrame) -> DataFrame:
-    """Successful views per UTC hour of the request time in the line, and URL; late lines included."""
+def hourly_page_views(messages: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Successful views per UTC hour of the request time in the line, and URL.
+
+    Without ``lateness`` every line counts however late it arrives, and the
+    state keeps one row per (hour, url) ever seen.  With ``lateness`` a
+    watermark on the request time closes hours that much after the newest
+    request seen, emits them once (append mode) and frees their state;
+    lines later than that are dropped (after the de-duplication step,
+    lateness is judged against the previous micro-batch's watermark).
+    """
     parsed = parse.parse_access_log(access_lines(messages))
     ok = reports.successful(parsed).where(F.col("ts").isNotNull())
+    if lateness:
+        hours = ok.withWatermark("ts", lateness).groupBy(F.window("ts", "1 hour").alias("w"), "url")
+        counted = hours.agg(F.count(F.lit(1)).alias("views"))
+        return counted.select(F.col("w.start").alias("hour_start"), "url", "views")
     return ok.groupBy(local_hour_start("ts").alias("hour_start"), "url").agg(F.count(F.lit(1)).alias("views"))
 
 

@@ -131,3 +131,19 @@ def test_kafka_decoding_on_static_rows(spark):
     opts = kafka_options("b1:9092", "device-notes", group_id="g")
     assert opts["subscribe"] == "device-notes" and opts["startingOffsets"] == "latest"
     assert opts["kafka.group.id"] == "g"
+
+
+def test_hourly_views_with_lateness_bound(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    line = 'h - - [02/May/2017:{}:00:00 +0000] "GET /a HTTP/1.1" 200 1 0.1'
+    _land(spark, landing, "b0", [_record(0, line.format("01"), topic="access-lines"),
+                                 _record(1, line.format("01"), topic="access-lines")], MESSAGE_SCHEMA)
+    _land(spark, landing, "b1", [_record(2, line.format("05"), topic="access-lines")], MESSAGE_SCHEMA)
+    # Chained stateful steps test lateness against the previous batch's watermark: this line still counts...
+    _land(spark, landing, "b2", [_record(3, line.format("00"), topic="access-lines")], MESSAGE_SCHEMA)
+    # ...and one more batch later the same lateness is dropped.
+    _land(spark, landing, "b3", [_record(4, line.format("00"), topic="access-lines")], MESSAGE_SCHEMA)
+    stream = T.hourly_page_views(_messages(spark, landing), lateness="2 hours")
+    run_to_end(stream, f"{scratch}/ckpt", "append", foreach_batch=jobs.publisher(f"{scratch}/hours"))
+    got = sorted((r.hour_start.hour, r.views) for r in spark.read.parquet(f"{scratch}/hours").collect())
+    assert got == [(0, 1), (1, 2)]
