@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import prepare
-from loglens.session import new_work_dir
+from loglens.session import ensure_checkpoint_dir, new_work_dir
 from loglens.sinks.files import read_xml_as_text, write_xml
 from loglens.sources.tables import read_table
 
@@ -68,6 +68,7 @@ def conform_device_terms(spark: SparkSession, tables_dir: str, out_dir: str | No
     both writes and the returned rows agree even if executors are lost.
     """
     out = out_dir or new_work_dir(spark, "conform-terms")
+    ensure_checkpoint_dir(spark)
     conformed = prepare.conform_device_terms(_terms(spark, tables_dir), zone).checkpoint(eager=True)
     conformed.where("valid").drop("failed_rules").write.mode("overwrite").parquet(f"{out}/conformed")
     conformed.where("NOT valid").write.mode("overwrite").parquet(f"{out}/quarantine")
