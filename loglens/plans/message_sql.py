@@ -24,7 +24,7 @@ FROM saved s FULL OUTER JOIN batch b ON s.word = b.word
 """
 
 LATE_MESSAGE_AUDIT_SQL = """
-SELECT topic, partition, "offset", "timestamp",
+SELECT topic, partition, "offset", timezone('UTC', "timestamp") AS "timestamp",
        ((epoch_us(ahead) - epoch_us("timestamp")) // 1000000)::BIGINT AS lag_seconds
 FROM (
   SELECT topic, partition, "offset", "timestamp",

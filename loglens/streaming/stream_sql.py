@@ -32,15 +32,16 @@ SELECT coalesce(sum(len(tok)), 0)::BIGINT AS tokens FROM tokenized WHERE topic =
 """
 
 STREAM_WINDOW_COUNT_SQL = """
-SELECT to_timestamp(floor(epoch("timestamp") / 30) * 30) AS window_start,
-       to_timestamp(floor(epoch("timestamp") / 30) * 30 + 30) AS window_end,
+SELECT timezone('UTC', to_timestamp(floor(epoch("timestamp") / 30) * 30)) AS window_start,
+       timezone('UTC', to_timestamp(floor(epoch("timestamp") / 30) * 30 + 30)) AS window_end,
        count(*)::BIGINT AS records
 FROM log_messages WHERE topic = 'access-lines'
 GROUP BY 1, 2
 """
 
 STREAM_DEDUP_MESSAGES_SQL = """
-SELECT DISTINCT ON (topic, partition, "offset") key, value, topic, partition, "offset", "timestamp"
+SELECT DISTINCT ON (topic, partition, "offset") key, value, topic, partition, "offset",
+       timezone('UTC', "timestamp") AS "timestamp"
 FROM log_messages
 """
 
@@ -70,7 +71,7 @@ SELECT ip, count(*)::BIGINT AS hits FROM parsed GROUP BY ip
 """
 
 STREAM_HOURLY_PAGE_VIEWS_SQL = _parsed_messages_cte() + """
-SELECT to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour_start, url, count(*)::BIGINT AS views
+SELECT timezone('UTC', to_timestamp(floor(epoch(ts) / 3600) * 3600)) AS hour_start, url, count(*)::BIGINT AS views
 FROM parsed WHERE status = '200' AND ts IS NOT NULL GROUP BY 1, 2
 """
 
