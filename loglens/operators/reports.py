@@ -276,4 +276,4 @@ def ip_error_rates(parsed: DataFrame) -> DataFrame:
         F.count_if(status != F.lit(SUCCESS_STATUS)).alias("failed"),
         F.count_if(status.rlike(r"^5[0-9]{2}$")).alias("server_errors"),
     )
-    return agg.withColumn("failed_share", F.round(F.col("failed") / F.col("requests"), 6))
+    return agg.withColumn("failed_share", F.col("failed") / F.col("requests"))

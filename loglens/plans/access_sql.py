@@ -328,6 +328,6 @@ IP_ERROR_RATES_SQL = PARSED_ACCESS_LOG_CTE + """
 SELECT ip, count(*)::BIGINT AS requests,
        count(*) FILTER (WHERE status <> '200')::BIGINT AS failed,
        count(*) FILTER (WHERE regexp_full_match(status, '5[0-9]{2}'))::BIGINT AS server_errors,
-       round(count(*) FILTER (WHERE status <> '200') / count(*), 6) AS failed_share
+       count(*) FILTER (WHERE status <> '200') / count(*) AS failed_share
 FROM parsed GROUP BY ip
 """
