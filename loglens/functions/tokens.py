@@ -28,10 +28,16 @@ def _all_space(value: Column) -> Column:
     return (value != F.lit("")) & (F.rtrim(value) == F.lit(""))
 
 
-def token_array(value: Column | str) -> Column:
-    """ARRAY<STRING> of the tokens of ``value``; NULL for a NULL value."""
+def token_array(value: Column | str, leading: int | None = None) -> Column:
+    """ARRAY<STRING> of the tokens of ``value``; NULL for a NULL value.
+
+    With ``leading`` only the first ``leading`` tokens are split out exactly
+    (one more element holds the rest of the line), which spares parsers
+    that read the first fields from splitting long user-agent tails.
+    """
     v = _col(value)
-    return F.when(_all_space(v), F.array().cast("array<string>")).otherwise(F.split(F.rtrim(v), " "))
+    split = F.split(F.rtrim(v), " ", leading + 1) if leading else F.split(F.rtrim(v), " ")
+    return F.when(_all_space(v), F.array().cast("array<string>")).otherwise(split)
 
 
 def token_count(value: Column | str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.times import request_instant
 from loglens.functions.tokens import token_array, token_at, token_count
-from loglens.operators.parse import MIN_ACCESS_TOKENS, access_fields
+from loglens.operators.parse import ACCESS_FIELDS_READ, MIN_ACCESS_TOKENS, access_fields
 from loglens.session import session_time_zone
 
 # Root folder of the edge servers' logs: <root><host>/<kind>.log.<yyyy-MM-dd-HH>.
@@ -37,7 +37,7 @@ def log_file_inventory(lines: DataFrame, log_root: str = DEFAULT_LOG_ROOT) -> Da
     Times are parsed only on lines long enough to be access records; the
     file's ``min_ts`` earlier than its hour shows late lines.
     """
-    tokens = token_array("value")
+    tokens = token_array("value", ACCESS_FIELDS_READ)
     stamp = request_instant(
         F.replace(token_at(tokens, 3), F.lit("["), F.lit("")),
         F.replace(token_at(tokens, 4), F.lit("]"), F.lit("")),
@@ -71,7 +71,7 @@ def parse_error_summary(lines: DataFrame) -> DataFrame:
     """
     session_tz = session_time_zone(lines.sparkSession)
     long_enough = token_count("value") >= F.lit(MIN_ACCESS_TOKENS)
-    fields = access_fields(token_array("value"), "UTC", session_tz)
+    fields = access_fields(token_array("value", ACCESS_FIELDS_READ), "UTC", session_tz)
     flagged = lines.select(
         "log_file",
         long_enough.alias("_kept"),

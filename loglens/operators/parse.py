@@ -32,8 +32,13 @@ def _id_columns(lines: DataFrame) -> list[str]:
     return [c for c in ("log_file", "line_no") if c in lines.columns]
 
 
-def with_tokens(lines: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep`` columns plus ``_tokens``, the line split once.
+# Access records read tokens 0 to 10; server records tokens 0 to 8.
+ACCESS_FIELDS_READ = 11
+SERVER_FIELDS_READ = 9
+
+
+def with_tokens(lines: DataFrame, keep: list[str], leading: int | None = None) -> DataFrame:
+    """``keep`` columns plus ``_tokens``, the line split once (only its ``leading`` tokens when given).
 
     The split is produced by a one-row generator rather than a projection.
     Catalyst pushes a filter on a derived field (status, URL) below the
@@ -43,7 +48,7 @@ def with_tokens(lines: DataFrame, keep: list[str]) -> DataFrame:
     each line is split exactly once, while fields no report uses are still
     pruned.
     """
-    return lines.select(*keep, F.explode(F.array(token_array("value"))).alias("_tokens"))
+    return lines.select(*keep, F.explode(F.array(token_array("value", leading))).alias("_tokens"))
 
 
 def lines_with_min_tokens(lines: DataFrame, min_tokens: int = MIN_ACCESS_TOKENS) -> DataFrame:
@@ -108,7 +113,7 @@ def parse_access_log(lines: DataFrame, report_tz: str = "UTC") -> DataFrame:
     session_tz = session_time_zone(lines.sparkSession)
     ids = _id_columns(lines)
     kept = lines.where(token_count("value") >= F.lit(MIN_ACCESS_TOKENS))
-    tokenized = with_tokens(kept, ids)
+    tokenized = with_tokens(kept, ids, ACCESS_FIELDS_READ)
     fields = access_fields(F.col("_tokens"), report_tz, session_tz)
     typed = tokenized.select(*ids, *[expr.alias(name) for name, expr in fields.items()])
     return typed.withColumn(
@@ -124,7 +129,7 @@ def parse_all_lines(lines: DataFrame, report_tz: str = "UTC") -> DataFrame:
     session_tz = session_time_zone(lines.sparkSession)
     ids = _id_columns(lines)
     flagged = lines.withColumn("short", token_count("value") < F.lit(MIN_ACCESS_TOKENS))
-    tokenized = with_tokens(flagged, [*ids, "short"])
+    tokenized = with_tokens(flagged, [*ids, "short"], ACCESS_FIELDS_READ)
     fields = access_fields(F.col("_tokens"), report_tz, session_tz)
     kept = ~F.col("short")
     typed = tokenized.select(*ids, "short", *[F.when(kept, expr).alias(name) for name, expr in fields.items()])
@@ -147,8 +152,8 @@ def parse_server_log(lines: DataFrame) -> DataFrame:
     every status it could read.
     """
     ids = _id_columns(lines)
-    kept = lines.where(token_count("value") >= F.lit(9))
-    tokenized = with_tokens(kept, ids)
+    kept = lines.where(token_count("value") >= F.lit(SERVER_FIELDS_READ))
+    tokenized = with_tokens(kept, ids, SERVER_FIELDS_READ)
     status = token_at(F.col("_tokens"), 8)
     is_int = status.rlike(INTEGER_TEXT) & status.try_cast("int").isNotNull()
     return tokenized.select(
