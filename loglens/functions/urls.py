@@ -30,9 +30,10 @@ def normalize_url(url: Column | str, exact_names: list[str] | None = None) -> Co
     (case-sensitive: ``user=7`` goes, ``R=1`` stays) are removed.  If any
     piece remains the result is ``base?piece&piece``, else ``base`` alone.
 
-    Implemented with two regex replacements instead of an array lambda so
-    the expression is code-generated: after trailing ``&`` are stripped,
-    every piece is prefixed with ``&`` and the pieces matching
+    Implemented with string functions instead of an array lambda so the
+    expression is code-generated.  Trailing ``&`` are trimmed; a query
+    without ``r=`` then needs nothing more (no regex runs, the common case).
+    Otherwise every piece is prefixed with ``&`` and the pieces matching
     ``&[^&]*r=[^&]*`` are deleted; what is left, less its first ``&``, is
     the kept query.
 
@@ -42,15 +43,25 @@ def normalize_url(url: Column | str, exact_names: list[str] | None = None) -> Co
     u = _col(url)
     qpos = F.instr(u, "?")
     base = F.substring_index(u, "?", 1)
-    query = F.regexp_replace(F.substr(u, qpos + F.lit(1)), r"&+$", "")
-    kept = F.regexp_replace(F.concat(F.lit("&"), query), _parameter_pattern(exact_names), "")
+    query = _trim_trailing_ampersands(F.substr(u, qpos + F.lit(1)))
     unchanged = (qpos == F.lit(0)) | (qpos == F.length(u))
-    return (
+    kept = F.regexp_replace(F.concat(F.lit("&"), query), _parameter_pattern(exact_names), "")
+    # "&a&b" -> "?a&b", "&" -> "?", "" -> "": the kept query with its separator, or nothing.
+    rebuilt = F.concat(base, F.regexp_replace(kept, "^&", "?"))
+    result = (
         F.when(u.isNull(), F.lit(None).cast("string"))
         .when(unchanged, u)
-        .when((query == F.lit("")) | (kept == F.lit("")), base)
-        .otherwise(F.concat(base, F.lit("?"), F.substr(kept, F.lit(2))))
+        .when(query == F.lit(""), base)
     )
+    if not exact_names:
+        # Fast path: a query without "r=" loses nothing but its trailing "&", so no regex runs.
+        result = result.when(~F.contains(query, F.lit("r=")), F.concat(base, F.lit("?"), query))
+    return result.otherwise(rebuilt)
+
+
+def _trim_trailing_ampersands(text: Column) -> Column:
+    """``text`` without the ``&`` characters at its end (no regex)."""
+    return F.rtrim(text, F.lit("&"))
 
 
 def url_host(url: Column | str) -> Column:
