@@ -47,13 +47,15 @@ def url_latency_quantiles(parsed: DataFrame, quantiles: tuple[float, ...] = DEFA
 
 
 def approx_url_latency_quantiles(
-    parsed: DataFrame, quantiles: tuple[float, ...] = DEFAULT_QUANTILES, accuracy: int = 10_000
+    parsed: DataFrame, quantiles: tuple[float, ...] = DEFAULT_QUANTILES, accuracy: int = 1_000
 ) -> DataFrame:
-    """Greenwald-Khanna percentiles per URL with rank error about ``requests / accuracy``.
+    """Greenwald-Khanna percentiles per URL with rank error at most ``requests / accuracy``.
 
     ``percentile_approx`` keeps a bounded summary per group and merges
     summaries map-side, so it needs neither a sort nor all of a URL's
-    values in one place.
+    values in one place.  The default accuracy (0.1% of the ranks) is ten
+    times tighter than a 1% allowance while keeping each URL's summary
+    small, which matters when there are millions of URLs.
     """
     rows = _latency_rows(parsed)
     qs = F.array(*[F.lit(q) for q in quantiles])
