@@ -192,10 +192,12 @@ def report_entries(jobs: DataFrame) -> list[ReportEntry]:
     return [ReportEntry(int(r.job_id), r.topic, r.analysis, r.source_path) for r in rows]
 
 
-def configured_reports_run(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def configured_reports_run(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                           echo: bool = True) -> DataFrame:
+    """Run the ``report_jobs`` entries of a table folder over its ``access_log``; print the IP reports."""
     out = output_dir or new_work_dir(spark, "configured-reports")
     entries = report_entries(read_table(spark, tables_dir, "report_jobs"))
-    return run_configured_reports(spark, entries, access_log(spark, tables_dir), out, echo=False)
+    return run_configured_reports(spark, entries, access_log(spark, tables_dir), out, echo=echo)
 
 
 # ---- typed table ingest ------------------------------------------------------------
