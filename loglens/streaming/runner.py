@@ -28,11 +28,13 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
 def start(stream: DataFrame, checkpoint: str, output_mode: str,
           foreach_batch: Callable[[DataFrame, int], None] | None = None,
           sink_format: str | None = None, path: str | None = None, partition_by: list[str] | None = None,
-          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+          available_now: bool = True, processing_time: str | None = None,
+          console_rows: int = 10) -> StreamingQuery:
     """Start a query with its state and progress in ``checkpoint``.
 
     ``available_now`` processes what has arrived and stops (a scheduled
     run); otherwise ``processing_time`` sets the micro-batch interval.
+    ``sink_format="console"`` prints ``console_rows`` rows of every batch.
     """
     prefer_rocksdb_state(stream.sparkSession)
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
@@ -40,6 +42,8 @@ def start(stream: DataFrame, checkpoint: str, output_mode: str,
         writer = writer.foreachBatch(foreach_batch)
     elif sink_format:
         writer = writer.format(sink_format)
+        if sink_format == "console":
+            writer = writer.option("numRows", str(console_rows)).option("truncate", "false")
         if path:
             writer = writer.option("path", path)
         if partition_by:

@@ -147,3 +147,12 @@ def test_hourly_views_with_lateness_bound(spark, scratch):
     run_to_end(stream, f"{scratch}/ckpt", "append", foreach_batch=jobs.publisher(f"{scratch}/hours"))
     got = sorted((r.hour_start.hour, r.views) for r in spark.read.parquet(f"{scratch}/hours").collect())
     assert got == [(0, 1), (1, 2)]
+
+
+def test_console_sink_runs_each_batch(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    _land(spark, landing, "b0", [_record(0, "a b a")], MESSAGE_SCHEMA)
+    counts = T.running_word_counts(_messages(spark, landing))
+    query = run_to_end(counts, f"{scratch}/ckpt", "complete", sink_format="console", console_rows=10)
+    progress = [p for p in query.recentProgress if p["numInputRows"]]
+    assert progress and "Console" in progress[0]["sink"]["description"]
