@@ -148,8 +148,8 @@ def parse_server_log(lines: DataFrame) -> DataFrame:
 
     ``log_time`` is token 3 without its first character.  ``is_valid`` is
     true when token 8 is empty or a signed decimal integer that fits 32
-    bits: the effective rule of the original record type, which accepted
-    every status it could read.
+    bits, so every status that can be read is accepted; no stricter status
+    rule is assumed.
     """
     ids = _id_columns(lines)
     kept = lines.where(token_count("value") >= F.lit(SERVER_FIELDS_READ))
