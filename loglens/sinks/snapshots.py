@@ -13,6 +13,8 @@ def publish_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write ``df`` as the version of ``batch_id``; a replayed batch overwrites its own version only.
 
     Readers take the newest version with a ``_SUCCESS`` marker, so a
-    half-written version is never read.
+    half-written version is never read.  The batch id lives in the folder
+    name (``batch_id=N``), so reading the whole folder yields a
+    ``batch_id`` column; a ``batch_id`` column of ``df`` is not stored twice.
     """
-    df.write.mode("overwrite").parquet(batch_folder(folder, batch_id))
+    df.drop("batch_id").write.mode("overwrite").parquet(batch_folder(folder, batch_id))

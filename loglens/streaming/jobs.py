@@ -2,7 +2,7 @@
 
 Every job keeps its state and source progress in a checkpoint folder, so
 a stopped job resumes where it left off: counts and offsets together.
-The ``*_from_tables`` style entry points run a job over the records of a
+Functions taking ``(spark, tables_dir)`` run a job over the records of a
 table folder (``log_messages.parquet`` or ``access_log.parquet`` treated
 as files that have landed) until everything is processed, and return the
 published result as a batch DataFrame.
