@@ -118,7 +118,8 @@ def socket_batch_word_count(spark: SparkSession, tables_dir: str, topic: str = T
     work = new_work_dir(spark, "batch-words")
     lines = T.of_topic(_messages(spark, tables_dir), topic).select("value")
     run_to_end(lines, f"{work}/checkpoint", "append", foreach_batch=batch_word_counts_step(f"{work}/counts"))
-    return spark.read.schema("batch_id BIGINT, word STRING, n BIGINT").parquet(f"{work}/counts")
+    counts = spark.read.schema("word STRING, n BIGINT, batch_id BIGINT").parquet(f"{work}/counts")
+    return counts.select("batch_id", "word", "n")
 
 
 def stream_token_total(spark: SparkSession, tables_dir: str, topic: str = T.NOTES_TOPIC) -> DataFrame:
