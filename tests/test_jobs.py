@@ -73,3 +73,26 @@ def test_ingest_partitions_by_day_and_prunes(spark, scratch):
     assert may2.count() == 3
     assert "PartitionFilters: [isnotnull(day" in may2._jdf.queryExecution().executedPlan().toString()
     assert [r.line_no for r in spark.read.parquet(quarantine).collect()] == [9]
+
+
+def test_configured_run_writes_ordered_report_folders(spark, scratch):
+    from loglens.plans.report_jobs import run_configured_reports
+
+    lines = lines_df(spark, GOLDEN)
+    entries = [ReportEntry(1, "Clients", "ip_hits", "/data/accesslog/"),
+               ReportEntry(2, "Console", "access_reports", "/data/accesslog/h1/")]
+    out = os.path.join(scratch, "reports")
+    result = {r.job_id: r for r in run_configured_reports(spark, entries, lines, out, echo=False).collect()}
+    assert (result[1].source_lines, result[1].report_rows) == (9, 4)
+    assert result[2].source_lines == 9
+
+    def folder(*parts):
+        return [r.value for r in spark.read.text(os.path.join(out, *parts)).collect()]
+
+    assert folder("Clients", "ipHits") == [
+        "Count the same ip request result:(192.0.2.3,1)", "Count the same ip request result:(192.0.2.10,2)",
+        "Count the same ip request result:(192.0.2.2,2)", "Count the same ip request result:(192.0.2.1,3)"]
+    assert folder("Console", "successAjax") == [
+        "Success ajax request list: (/api/list.action,3)", "Success ajax request list: (/q.spr?,1)"]
+    assert folder("Console", "dataUsage")[0] == "null\t/ping\t0.0KB"
+    assert folder("Console", "pvAverageTime")[1] == "2017-05-02\t/api/list.action\t3次\t505ms"
