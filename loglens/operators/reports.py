@@ -16,6 +16,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.functions.urls import url_host
+
 SUCCESS_STATUS = "200"
 # URL markers of AJAX endpoints, as one regex alternation.
 AJAX_MARKERS = (".action", ".spr")
@@ -277,3 +279,12 @@ def ip_error_rates(parsed: DataFrame) -> DataFrame:
         F.count_if(status.rlike(r"^5[0-9]{2}$")).alias("server_errors"),
     )
     return agg.withColumn("failed_share", F.col("failed") / F.col("requests"))
+
+
+def url_host_hits(parsed: DataFrame) -> DataFrame:
+    """Per host of absolute request URLs: requests and failed requests (status not ``200``)."""
+    hosts = parsed.select(url_host("url").alias("host"), "status").where(F.col("host").isNotNull())
+    return hosts.groupBy("host").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("status") != F.lit(SUCCESS_STATUS)).alias("failed"),
+    )

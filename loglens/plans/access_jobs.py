@@ -223,3 +223,8 @@ def daily_status_classes(spark: SparkSession, tables_dir: str, report_tz: str =
 def ip_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per client: requests, failed requests, server errors and the failed share, to spot failing or abusive clients."""
     return reports.ip_error_rates(_parsed(spark, tables_dir))
+
+
+def url_host_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and failed requests per URL host of absolute URLs, to see load and errors per edge host."""
+    return reports.url_host_hits(_parsed(spark, tables_dir))

@@ -331,3 +331,10 @@ SELECT ip, count(*)::BIGINT AS requests,
        count(*) FILTER (WHERE status <> '200') / count(*) AS failed_share
 FROM parsed GROUP BY ip
 """
+
+URL_HOST_HITS_SQL = PARSED_ACCESS_LOG_CTE + r"""
+SELECT regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?:]*)', 1) AS host, count(*)::BIGINT AS requests,
+       count(*) FILTER (WHERE status <> '200')::BIGINT AS failed
+FROM parsed WHERE regexp_matches(url, '^[A-Za-z][A-Za-z0-9+.\-]*://')
+GROUP BY 1
+"""
