@@ -17,8 +17,8 @@ from loglens.functions.tokens import token_count
 from loglens.operators import parse
 from loglens.operators.messages import distinct_records, merge_word_counts, word_counts
 from loglens.session import new_work_dir
-from loglens.sinks.snapshots import publish_batch
-from loglens.sources.snapshots import load_snapshot
+from loglens.sinks.snapshots import batch_folder, publish_batch
+from loglens.sources.snapshots import complete_batches, load_snapshot
 from loglens.sources.streams import LINE_SCHEMA, MESSAGE_SCHEMA, kafka_messages, landed_files, socket_lines
 from loglens.streaming import transforms as T
 from loglens.streaming.runner import latest_per_key, publisher, read_versions, run_to_end, start
@@ -68,11 +68,39 @@ def stream_running_word_count(spark: SparkSession, tables_dir: str, topic: str =
     return load_snapshot(spark, f"{work}/snapshots")
 
 
-def topic_word_count_batch(snapshots: str, offsets: str):
-    """foreachBatch step of the topic job: report offsets, add the batch's words to the last snapshot, publish.
+HIGH_WATER_SCHEMA = "topic STRING, partition INT, max_offset BIGINT"
 
-    The previous version is the newest complete one before this batch, so
-    a replayed batch recomputes the same version from the same base.
+
+def _high_water_marks(spark: SparkSession, folder: str, before_batch: int) -> DataFrame:
+    """Largest offset already counted per (topic, partition), as published after the newest earlier batch."""
+    ids = [i for i in complete_batches(spark, folder) if i < before_batch]
+    if not ids:
+        return spark.createDataFrame([], HIGH_WATER_SCHEMA)
+    return spark.read.schema(HIGH_WATER_SCHEMA).parquet(batch_folder(folder, ids[-1]))
+
+
+def unseen_records(batch: DataFrame, marks: DataFrame) -> DataFrame:
+    """Records of a batch above their partition's high-water mark, each (topic, partition, offset) once.
+
+    A topic partition delivers offsets in increasing order, so a record at
+    or below the largest offset already counted is a repeated delivery.
+    ``marks`` holds one row per topic partition, a proven small table, and
+    is broadcast.
+    """
+    joined = batch.join(F.broadcast(marks), ["topic", "partition"], "left")
+    fresh = joined.where(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset"))).drop("max_offset")
+    return distinct_records(fresh)
+
+
+def topic_word_count_batch(snapshots: str, offsets: str, marks: str | None = None):
+    """foreachBatch step of the topic job: report offsets, add the batch's new words to the last snapshot, publish.
+
+    With ``marks`` (a folder), repeated deliveries are recognised by
+    per-partition high-water marks published next to each snapshot, so the
+    job holds no streaming state at all: its memory is one offset per
+    topic partition.  Every output is a version named by the batch id and
+    built only from versions of earlier batches, so a replayed batch
+    rewrites exactly what it wrote before.
     """
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -80,9 +108,17 @@ def topic_word_count_batch(snapshots: str, offsets: str):
         batch = batch.persist()
         try:
             publish_batch(T.batch_offsets(batch, batch_id), offsets, batch_id)
+            counted = batch
+            if marks is not None:
+                previous = _high_water_marks(spark, marks, batch_id)
+                counted = unseen_records(batch, previous)
+                latest = batch.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset"))
+                merged_marks = previous.unionByName(latest).groupBy("topic", "partition").agg(
+                    F.max("max_offset").alias("max_offset"))
+                publish_batch(merged_marks, marks, batch_id)
             saved = load_snapshot(spark, snapshots, before_batch=batch_id)
-            merged = merge_word_counts(saved, word_counts(batch))
-            publish_batch(merged.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "word", "n"), snapshots, batch_id)
+            merged = merge_word_counts(saved, word_counts(counted))
+            publish_batch(merged.select("word", "n"), snapshots, batch_id)
         finally:
             batch.unpersist()
 
@@ -90,16 +126,26 @@ def topic_word_count_batch(snapshots: str, offsets: str):
 
 
 def run_topic_word_count_job(messages: DataFrame, checkpoint: str, snapshots: str, offsets: str,
-                             topic: str = T.NOTES_TOPIC):
-    """Subscribe to ``topic``, count each record once, publish full counts and partition offsets per batch."""
-    records = distinct_records(T.of_topic(messages, topic))
-    return run_to_end(records, checkpoint, "append", foreach_batch=topic_word_count_batch(snapshots, offsets))
+                             topic: str = T.NOTES_TOPIC, marks: str | None = None):
+    """Subscribe to ``topic``, count each record once, publish full counts and partition offsets per batch.
+
+    Repeated deliveries are dropped either by per-partition high-water marks
+    kept in ``marks`` (bounded, for sources that deliver each partition in
+    offset order, such as Kafka) or, without ``marks``, by streaming
+    de-duplication state that remembers every record id (for sources
+    without that order, such as files landing out of order).
+    """
+    records = T.of_topic(messages, topic)
+    if marks is None:
+        records = distinct_records(records)
+    return run_to_end(records, checkpoint, "append", foreach_batch=topic_word_count_batch(snapshots, offsets, marks))
 
 
 def topic_running_word_count_job(spark: SparkSession, tables_dir: str, topic: str = T.NOTES_TOPIC) -> DataFrame:
+    """The topic job over the records of a table folder; records of a partition arrive in offset order."""
     work = new_work_dir(spark, "topic-words")
     run_topic_word_count_job(_messages(spark, tables_dir), f"{work}/checkpoint", f"{work}/snapshots",
-                             f"{work}/offsets", topic)
+                             f"{work}/offsets", topic, marks=f"{work}/high_water")
     return load_snapshot(spark, f"{work}/snapshots")
 
 
@@ -150,8 +196,8 @@ def start_topic_word_count_job(spark: SparkSession, bootstrap_servers: str, topi
     from the checkpoint's offsets with the counts it had published.
     """
     messages = kafka_messages(spark, bootstrap_servers, topic, starting_offsets)
-    records = distinct_records(messages)
-    return start(records, checkpoint, "append", foreach_batch=topic_word_count_batch(snapshots, offsets),
+    marks = f"{snapshots.rstrip('/')}_high_water"
+    return start(messages, checkpoint, "append", foreach_batch=topic_word_count_batch(snapshots, offsets, marks),
                  available_now=False, processing_time=interval)
 
 

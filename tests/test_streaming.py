@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from loglens.sources.snapshots import complete_batches, load_snapshot
 from loglens.sources.streams import LINE_SCHEMA, MESSAGE_SCHEMA, landed_files
 from loglens.streaming import jobs
@@ -53,19 +55,23 @@ def test_running_and_batch_counts_across_restart(spark, scratch):
     assert by_batch == {0: {"a": 2, "b": 1}, 1: {"b": 1, "c": 1}, 2: {"a": 2}, 3: {"c": 1}}
 
 
-def test_topic_job_counts_each_record_once(spark, scratch):
+@pytest.mark.parametrize("with_marks", [False, True])
+def test_topic_job_counts_each_record_once(spark, scratch, with_marks):
     landing = os.path.join(scratch, "landing")
     _land(spark, landing, "b0", [_record(0, "a b a"), _record(1, "b c", partition=1)], MESSAGE_SCHEMA)
     _land(spark, landing, "b1", [_record(2, "a a"), _record(5, "skip", topic="access-lines")], MESSAGE_SCHEMA)
     snaps, offsets, ckpt = f"{scratch}/snaps", f"{scratch}/offsets", f"{scratch}/ckpt"
-    jobs.run_topic_word_count_job(_messages(spark, landing), ckpt, snaps, offsets)
+    marks = f"{scratch}/marks" if with_marks else None
+    jobs.run_topic_word_count_job(_messages(spark, landing), ckpt, snaps, offsets, marks=marks)
     assert {r.word: r.n for r in load_snapshot(spark, snaps).collect()} == {"a": 4, "b": 2, "c": 1}
     # A repeated delivery of offset 2 arrives with a new record after the restart.
-    _land(spark, landing, "b2", [_record(2, "a a"), _record(3, "c")], MESSAGE_SCHEMA)
-    jobs.run_topic_word_count_job(_messages(spark, landing), ckpt, snaps, offsets)
+    _land(spark, landing, "b2", [_record(2, "a a"), _record(3, "c"), _record(3, "c")], MESSAGE_SCHEMA)
+    jobs.run_topic_word_count_job(_messages(spark, landing), ckpt, snaps, offsets, marks=marks)
     assert {r.word: r.n for r in load_snapshot(spark, snaps).collect()} == {"a": 4, "b": 2, "c": 2}
     starts = {(r.batch_id, r.partition): r.start_offset for r in spark.read.parquet(offsets).collect()}
-    assert starts[(0, 0)] == 0 and starts[(0, 1)] == 1 and starts[(1, 0)] == 2 and starts[(2, 0)] == 3
+    assert starts[(0, 0)] == 0 and starts[(0, 1)] == 1 and starts[(1, 0)] == 2
+    # With high-water marks the report shows the batch as delivered, replayed offset included.
+    assert starts[(2, 0)] == (2 if with_marks else 3)
 
 
 def test_window_counts_include_late_records(spark, scratch):
