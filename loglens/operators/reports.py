@@ -32,6 +32,7 @@ def failed(parsed: DataFrame) -> DataFrame:
 
 
 def successful(parsed: DataFrame) -> DataFrame:
+    """Requests whose status is exactly ``200``."""
     return parsed.where(F.col("status") == F.lit(SUCCESS_STATUS))
 
 
@@ -51,6 +52,7 @@ def with_method(parsed: DataFrame, method: str) -> DataFrame:
 # ---- keyed counts ------------------------------------------------------------
 
 def count_by(rows: DataFrame, keys: list[str], name: str = "hits") -> DataFrame:
+    """Rows per ``keys`` as a column named ``name``."""
     return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
@@ -60,18 +62,22 @@ def url_hits(parsed: DataFrame) -> DataFrame:
 
 
 def failed_requests(parsed: DataFrame) -> DataFrame:
+    """Failed requests per URL: ``url, hits``."""
     return count_by(failed(parsed), ["url"])
 
 
 def ajax_requests(parsed: DataFrame) -> DataFrame:
+    """Successful AJAX requests per URL: ``url, hits``."""
     return count_by(ajax(parsed), ["url"])
 
 
 def post_requests(parsed: DataFrame) -> DataFrame:
+    """Successful POST requests per URL: ``url, hits``."""
     return count_by(with_method(parsed, "POST"), ["url"])
 
 
 def get_requests(parsed: DataFrame) -> DataFrame:
+    """Successful GET requests per URL: ``url, hits``."""
     return count_by(with_method(parsed, "GET"), ["url"])
 
 
@@ -81,18 +87,22 @@ def ip_hits(parsed: DataFrame) -> DataFrame:
 
 
 def failed_requests_by_status(parsed: DataFrame) -> DataFrame:
+    """Failed requests per URL and status: ``url, status, hits``."""
     return count_by(failed(parsed), ["url", "status"])
 
 
 def daily_failed_requests(parsed: DataFrame) -> DataFrame:
+    """Failed requests per day and URL: ``day, url, hits``."""
     return count_by(failed(parsed), ["day", "url"])
 
 
 def daily_ip_hits(parsed: DataFrame) -> DataFrame:
+    """Requests per day and client IP: ``day, ip, hits``."""
     return count_by(parsed, ["day", "ip"])
 
 
 def daily_page_views(parsed: DataFrame) -> DataFrame:
+    """Successful requests per day and URL: ``day, url, views``."""
     return count_by(successful(parsed), ["day", "url"], "views")
 
 

@@ -38,18 +38,22 @@ def normalize_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def request_day(spark: SparkSession, tables_dir: str, report_tz: str = "UTC") -> DataFrame:
+    """Instant and report day of every line with at least 10 tokens, in ``report_tz``."""
     return parse.request_day(access_log(spark, tables_dir), report_tz)
 
 
 def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per token occurrence of every line: ``log_file, line_no, pos, word``."""
     return parse.tokenize_lines(access_log(spark, tables_dir))
 
 
 def lines_with_min_tokens(spark: SparkSession, tables_dir: str, min_tokens: int = 10) -> DataFrame:
+    """Lines with at least ``min_tokens`` tokens (10 for parsed reports, 23 for raw counts), with their token count."""
     return parse.lines_with_min_tokens(access_log(spark, tables_dir), min_tokens)
 
 
 def parse_server_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Server records (client IP, log time, validity flag) of every line with at least 9 tokens."""
     return parse.parse_server_log(access_log(spark, tables_dir))
 
 
@@ -61,18 +65,22 @@ def failed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ajax_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful AJAX requests (``.action`` or ``.spr`` in the URL) per URL, most frequent first."""
     return reports.ajax_requests(_parsed(spark, tables_dir)).orderBy(*report_order("url_count"))
 
 
 def post_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful POST requests per URL, most frequent first."""
     return reports.post_requests(_parsed(spark, tables_dir)).orderBy(*report_order("url_count"))
 
 
 def get_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful GET requests per URL (``get`` is not ``GET``), most frequent first."""
     return reports.get_requests(_parsed(spark, tables_dir)).orderBy(*report_order("url_count"))
 
 
 def url_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests of any status per URL, most frequent first."""
     return reports.url_hits(_parsed(spark, tables_dir)).orderBy(*report_order("url_count"))
 
 
@@ -82,60 +90,73 @@ def ip_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def failed_requests_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed requests per URL and status, to tell missing pages from server errors and redirects."""
     return reports.failed_requests_by_status(_parsed(spark, tables_dir))
 
 
 # ---- daily reports -------------------------------------------------------------
 
 def daily_failed_requests(spark: SparkSession, tables_dir: str, report_tz: str = "UTC") -> DataFrame:
+    """Failed requests per report day and URL; a NULL day collects lines whose time did not parse."""
     return reports.daily_failed_requests(_parsed(spark, tables_dir, report_tz))
 
 
 def daily_ip_hits(spark: SparkSession, tables_dir: str, report_tz: str = "UTC") -> DataFrame:
+    """Requests of any status per report day and client IP."""
     return reports.daily_ip_hits(_parsed(spark, tables_dir, report_tz))
 
 
 def daily_page_views(spark: SparkSession, tables_dir: str, report_tz: str = "UTC") -> DataFrame:
+    """Successful requests per report day and URL, in day, views, URL order."""
     return reports.daily_page_views(_parsed(spark, tables_dir, report_tz)).orderBy(*report_order("day_views"))
 
 
 def daily_latency(spark: SparkSession, tables_dir: str, report_tz: str = "UTC") -> DataFrame:
+    """Views and mean latency in whole milliseconds per report day and URL, in day, views, URL order."""
     return reports.daily_latency(_parsed(spark, tables_dir, report_tz)).orderBy(*report_order("day_views"))
 
 
 def daily_data_usage(spark: SparkSession, tables_dir: str, report_tz: str = "UTC") -> DataFrame:
+    """Kilobytes served per report day and URL for successful requests, in day, kilobytes, URL order."""
     return reports.daily_data_usage(_parsed(spark, tables_dir, report_tz)).orderBy(*report_order("day_kb"))
 
 
 def daily_url_summary(spark: SparkSession, tables_dir: str, report_tz: str = "UTC") -> DataFrame:
+    """Views, mean latency and kilobytes per report day and URL from one aggregation."""
     return reports.daily_url_summary(_parsed(spark, tables_dir, report_tz))
 
 
 def daily_unique_ips(spark: SparkSession, tables_dir: str, report_tz: str = "UTC") -> DataFrame:
+    """Exact distinct client IPs and requests per report day."""
     return reports.daily_unique_ips(_parsed(spark, tables_dir, report_tz))
 
 
 def approx_daily_unique_ips(spark: SparkSession, tables_dir: str, report_tz: str = "UTC") -> DataFrame:
+    """Estimated distinct client IPs (HyperLogLog, about 1% error) and exact requests per report day."""
     return reports.approx_daily_unique_ips(_parsed(spark, tables_dir, report_tz))
 
 
 def top_failed_urls_daily(spark: SparkSession, tables_dir: str, k: int = 10, report_tz: str = "UTC") -> DataFrame:
+    """The ``k`` URLs with most failed requests per report day, ranked 1 to ``k``."""
     return reports.top_failed_urls_daily(_parsed(spark, tables_dir, report_tz), k)
 
 
 # ---- percentiles ---------------------------------------------------------------
 
 def url_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact nearest-rank median, 95th and 99th percentile latency per URL of successful requests."""
     return quantiles.url_latency_quantiles(_parsed(spark, tables_dir))
 
 
 def approx_url_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate latency percentiles per URL, each within 0.1% of the ranks."""
     return quantiles.approx_url_latency_quantiles(_parsed(spark, tables_dir))
 
 
 # ---- raw-line counts -----------------------------------------------------------
 
 def total_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens over every line, with no length filter: one row."""
     return text_counts.total_tokens(access_log(spark, tables_dir))
 
 
@@ -145,32 +166,38 @@ def ip_hits_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each token over lines of 23 tokens or more, in word order."""
     return text_counts.word_count(access_log(spark, tables_dir)).orderBy(*report_order("word_key"))
 
 
 # ---- log files -----------------------------------------------------------------
 
 def dedup_shipped_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per file line with the number of copies the forwarder shipped."""
     return logfiles.dedup_shipped_lines(access_log(spark, tables_dir))
 
 
 def log_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log file: host, kind, lines, last line number, UTF-8 bytes and the span of request times."""
     return logfiles.log_file_inventory(access_log(spark, tables_dir))
 
 
 def parse_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log file: lines, short lines, and kept lines whose time, bytes or latency did not parse."""
     return logfiles.parse_error_summary(access_log(spark, tables_dir))
 
 
 def grep_logs(
     spark: SparkSession, tables_dir: str, file_match: str = "error.log", pattern: str = r".*\[error\].*"
 ) -> DataFrame:
+    """Lines of files whose name contains ``file_match`` that match ``pattern`` in full once trimmed."""
     return logfiles.grep_logs(access_log(spark, tables_dir), file_match, pattern)
 
 
 # ---- sampling and layout ---------------------------------------------------------
 
 def sample_exact(spark: SparkSession, tables_dir: str, k: int = 100, seed: int = 7) -> DataFrame:
+    """Exactly ``k`` lines drawn uniformly without replacement, the same for a seed."""
     return sampling.sample_exact(access_log(spark, tables_dir), k, seed, ["log_file", "line_no", "value"])
 
 

@@ -25,4 +25,5 @@ def merge_word_counts(spark: SparkSession, tables_dir: str, start: str = "2017-0
 
 
 def late_message_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose timestamp is behind an earlier offset of their partition, with the lag in whole seconds."""
     return messages.late_messages(log_messages(spark, tables_dir))

@@ -234,6 +234,7 @@ def read_request_table(spark: SparkSession, table_dir: str, first_day: str | Non
 
 
 def access_log_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingest the folder's ``access_log`` into a day-partitioned request table and return the table as written."""
     out = output_dir or new_work_dir(spark, "ingest")
     ingest_access_log(access_log(spark, tables_dir), f"{out}/requests", f"{out}/quarantine")
     return read_request_table(spark, f"{out}/requests")

@@ -18,30 +18,37 @@ def _terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_missing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device terms with blank text (NULL or only characters up to U+0020) turned to NULL."""
     return prepare.clean_missing_values(_terms(spark, tables_dir), TERM_TEXT_COLUMNS)
 
 
 def fill_missing_as_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device terms with every value as text and NULL as ``''``, ready for export."""
     return prepare.fill_missing_as_empty(_terms(spark, tables_dir))
 
 
 def normalize_hex_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical device ids with their term count and number of raw spellings."""
     return prepare.normalize_hex_ids(_terms(spark, tables_dir))
 
 
 def profile_text_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """UTF-8 bytes of each text column per term type: rows, total and largest."""
     return prepare.profile_text_bytes(_terms(spark, tables_dir), "term_type", TERM_TEXT_COLUMNS)
 
 
 def standardize_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fee text as a two-decimal amount (half-up) and display string (half-even)."""
     return prepare.standardize_amounts(_terms(spark, tables_dir))
 
 
 def normalize_timestamps(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:
+    """Paid and start times conformed to instants, epoch seconds, compact stamps and a month bucket."""
     return prepare.normalize_timestamps(_terms(spark, tables_dir), zone)
 
 
 def expiry_schedule(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:
+    """Start and expiry instant of each term: 3, 6 or 12 months on the wall clock of ``zone``."""
     return prepare.expiry_schedule(_terms(spark, tables_dir), zone)
 
 

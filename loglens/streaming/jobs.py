@@ -63,6 +63,7 @@ def changed_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_running_word_count(spark: SparkSession, tables_dir: str, topic: str = T.NOTES_TOPIC) -> DataFrame:
+    """Running word counts of the topic's records, returned as the newest published snapshot."""
     work = new_work_dir(spark, "running-words")
     publish_running_counts(_messages(spark, tables_dir), f"{work}/checkpoint", f"{work}/snapshots", topic)
     return load_snapshot(spark, f"{work}/snapshots")
@@ -169,6 +170,7 @@ def socket_batch_word_count(spark: SparkSession, tables_dir: str, topic: str = T
 
 
 def stream_token_total(spark: SparkSession, tables_dir: str, topic: str = T.NOTES_TOPIC) -> DataFrame:
+    """Running token total of the topic's records: one row."""
     work = new_work_dir(spark, "token-total")
     run_to_end(T.token_total(_messages(spark, tables_dir), topic), f"{work}/checkpoint", "complete",
                foreach_batch=publisher(f"{work}/totals"))
@@ -216,12 +218,14 @@ def final_window_counts(messages: DataFrame, folder: str, checkpoint: str, topic
 
 
 def stream_window_count(spark: SparkSession, tables_dir: str, topic: str = T.ACCESS_TOPIC) -> DataFrame:
+    """Records per 30-second window of their timestamp, late ones included; the latest count per window."""
     stream = T.window_counts(_messages(spark, tables_dir), topic)
     return _compacted_run(stream, "window-count", ["window_start"], ["window_end", "records"],
                           "window_start TIMESTAMP, window_end TIMESTAMP, records BIGINT")
 
 
 def offsets_step(folder: str):
+    """foreachBatch step publishing each batch's first and last offset per topic partition."""
     def step(batch: DataFrame, batch_id: int) -> None:
         publish_batch(T.batch_offsets(batch, batch_id), folder, batch_id)
 
@@ -249,16 +253,19 @@ def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- access lines on a topic ------------------------------------------------------
 
 def stream_failed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running failed-request counts per URL over access lines on the topic, each record once."""
     return _compacted_run(T.failed_url_counts(_messages(spark, tables_dir)), "stream-failed", ["url"], ["hits"],
                           "url STRING, hits BIGINT")
 
 
 def stream_ip_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running request counts per client IP over access lines on the topic, each record once."""
     return _compacted_run(T.ip_counts(_messages(spark, tables_dir)), "stream-ips", ["ip"], ["hits"],
                           "ip STRING, hits BIGINT")
 
 
 def stream_hourly_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful views per UTC hour of request time and URL over access lines on the topic."""
     return _compacted_run(T.hourly_page_views(_messages(spark, tables_dir)), "hourly-views", ["hour_start", "url"],
                           ["views"], "hour_start TIMESTAMP, url STRING, views BIGINT")
 
@@ -284,6 +291,7 @@ def run_incremental_ingest(lines: DataFrame, table_dir: str, quarantine_dir: str
 
 
 def access_log_incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incremental ingest of the folder's ``access_log`` as arriving files; returns the table."""
     work = new_work_dir(spark, "incremental-ingest")
     run_incremental_ingest(_lines(spark, tables_dir), f"{work}/requests", f"{work}/quarantine", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/requests").select(*INCREMENTAL_COLUMNS)
