@@ -50,23 +50,34 @@ def window_counts(messages: DataFrame, topic: str = ACCESS_TOPIC, length: str =
     return grouped.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records")
 
 
-def access_lines(messages: DataFrame) -> DataFrame:
-    """Distinct records of the access-line topic with a value, as a line table (``value``)."""
-    rows = distinct_records(of_topic(messages, ACCESS_TOPIC)).where(F.col("value").isNotNull())
-    return rows.select("value")
+def access_lines(messages: DataFrame, dedup: bool = True) -> DataFrame:
+    """Records of the access-line topic with a value, as a line table (``value``).
+
+    ``dedup`` drops repeated deliveries of a (topic, partition, offset) with
+    streaming state that remembers every record id.  A Kafka subscription
+    never yields an offset twice (the checkpoint tracks offsets exactly), so
+    there ``dedup=False`` keeps the state to the aggregation alone; sources
+    that can repeat records, such as re-landed files, need it.
+    """
+    rows = of_topic(messages, ACCESS_TOPIC)
+    if dedup:
+        rows = distinct_records(rows)
+    return rows.where(F.col("value").isNotNull()).select("value")
 
 
-def failed_url_counts(messages: DataFrame) -> DataFrame:
-    return reports.failed_requests(parse.parse_access_log(access_lines(messages)))
+def failed_url_counts(messages: DataFrame, dedup: bool = True) -> DataFrame:
+    """Running failed-request count per URL over access lines on the topic."""
+    return reports.failed_requests(parse.parse_access_log(access_lines(messages, dedup)))
 
 
-def ip_counts(messages: DataFrame) -> DataFrame:
-    lines = access_lines(messages).where(token_count("value") >= F.lit(parse.MIN_ACCESS_TOKENS))
+def ip_counts(messages: DataFrame, dedup: bool = True) -> DataFrame:
+    """Running request count per client IP over access lines with at least 10 tokens."""
+    lines = access_lines(messages, dedup).where(token_count("value") >= F.lit(parse.MIN_ACCESS_TOKENS))
     ips = lines.select(token_at(token_array("value"), 0).alias("ip"))
     return ips.groupBy("ip").agg(F.count(F.lit(1)).alias("hits"))
 
 
-def hourly_page_views(messages: DataFrame, lateness: str | None = None) -> DataFrame:
+def hourly_page_views(messages: DataFrame, lateness: str | None = None, dedup: bool = True) -> DataFrame:
     """Successful views per UTC hour of the request time in the line, and URL.
 
     Without ``lateness`` every line counts however late it arrives, and the
@@ -76,7 +87,7 @@ def hourly_page_views(messages: DataFrame, lateness: str | None = None) -> DataF
     lines later than that are dropped (after the de-duplication step,
     lateness is judged against the previous micro-batch's watermark).
     """
-    parsed = parse.parse_access_log(access_lines(messages))
+    parsed = parse.parse_access_log(access_lines(messages, dedup))
     ok = reports.successful(parsed).where(F.col("ts").isNotNull())
     if lateness:
         hours = ok.withWatermark("ts", lateness).groupBy(F.window("ts", "1 hour").alias("w"), "url")
