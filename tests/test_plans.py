@@ -29,3 +29,48 @@ def test_report_scan_reads_only_the_line(spark, small_tables):
 def test_counts_aggregate_before_shuffle(spark, small_tables):
     plan = _plan(access_jobs.ip_hits(spark, small_tables))
     assert "partial_count" in plan
+
+
+def _count(plan, node):
+    return plan.count(node)
+
+
+def test_percentiles_aggregate_before_the_window(spark, small_tables):
+    from loglens.plans import access_jobs as A
+
+    plan = _plan(A.url_latency_quantiles(spark, small_tables))
+    window_at = plan.index("Window")
+    assert "HashAggregate(keys=[url" in plan[window_at:]  # the (url, latency) pre-aggregate sits below the window
+
+
+def test_top_k_ranks_in_buckets_first(spark, small_tables):
+    from loglens.plans import access_jobs as A
+
+    plan = _plan(A.top_failed_urls_daily(spark, small_tables))
+    assert _count(plan, "Window [row_number()") == 2
+    assert "_bucket" in plan
+
+
+def test_sample_moves_only_ids_and_broadcasts_the_choice(spark, small_tables):
+    from loglens.plans import access_jobs as A
+
+    plan = _plan(A.sample_exact(spark, small_tables, k=10, seed=1))
+    assert "TakeOrderedAndProject(limit=10" in plan
+    assert "BroadcastHashJoin" in plan
+
+
+def test_configured_entry_reads_its_source_once(spark, small_tables):
+    from loglens.operators import parse, reports
+    from loglens.plans.report_jobs import source_filter
+    from loglens.sources.tables import access_log
+
+    flagged = parse.parse_all_lines(access_log(spark, small_tables).where(source_filter("/data/accesslog/")))
+    plan = _plan(reports.access_cube(flagged, extra_keys=("short",)))
+    assert _count(plan, "FileScan parquet") == 1
+
+
+def test_lateness_audit_windows_are_per_offset_block(spark, small_tables):
+    from loglens.plans import message_jobs as M
+
+    plan = _plan(M.late_message_audit(spark, small_tables))
+    assert "windowspecdefinition(topic#" in plan and "_block" in plan
