@@ -112,24 +112,42 @@ def entry_status(entries: list[ReportEntry]) -> dict[int, str]:
 SINGLE_TASK_SORT_MAX_ROWS = 1_000_000
 
 
-def _write_report(rows: DataFrame, order, line, folder: str) -> int:
-    """Write a report's lines in order; return its row count.
-
-    The aggregated rows are cached once and counted.  The count bounds the
-    sort: a small report is sorted inside one task (no sampling pass, no
-    range shuffle); a large one gets a distributed range sort.
+def _row_counts(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several cached reports, computed in one job."""
+    tagged = [df.select(F.lit(kind).alias("kind")) for kind, df in frames.items()]
+    union = tagged[0]
+    for df in tagged[1:]:
+        union = union.unionAll(df)
+    counts = {r.kind: r.n for r in union.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {kind: int(counts.get(kind, 0)) for kind in frames}
+
+
+def _write_report(rows: DataFrame, order, line, folder: str, n: int) -> None:
+    """Write a report's ``n`` rows as lines in order.
+
+    The count bounds the sort: a small report is sorted inside one task
+    (no sampling pass, no range shuffle); a large one gets a distributed
+    range sort.
     """
-    rows = rows.persist()
+    if n <= SINGLE_TASK_SORT_MAX_ROWS:
+        ordered = rows.coalesce(1).sortWithinPartitions(*order)
+    else:
+        ordered = rows.orderBy(*order)
+    write_text_report(ordered.select(line.alias("line")), folder)
+
+
+def _write_reports(frames: dict[str, DataFrame], layouts: dict, folders: dict[str, str], topic_dir: str) -> int:
+    """Cache each report, count them all in one job, write each to its folder; return the total row count."""
+    cached = {kind: df.persist() for kind, df in frames.items()}
     try:
-        n = rows.count()
-        if n <= SINGLE_TASK_SORT_MAX_ROWS:
-            ordered = rows.coalesce(1).sortWithinPartitions(*order)
-        else:
-            ordered = rows.orderBy(*order)
-        write_text_report(ordered.select(line.alias("line")), folder)
+        counts = _row_counts(cached)
+        for kind, rows in cached.items():
+            order, line = layouts[kind]
+            _write_report(rows, order, line, f"{topic_dir}/{folders[kind]}", counts[kind])
     finally:
-        rows.unpersist()
-    return n
+        for df in cached.values():
+            df.unpersist()
+    return sum(counts.values())
 
 
 def run_configured_reports(
@@ -173,10 +191,7 @@ def run_configured_reports(
                 frames = {kind: reports.report_from_cube(parsed_summary, kind) for kind in ACCESS_REPORT_FOLDERS}
                 layouts = {kind: REPORT_LAYOUTS[kind]() for kind in ACCESS_REPORT_FOLDERS}
                 folders = ACCESS_REPORT_FOLDERS
-            report_total = 0
-            for kind, rows in frames.items():
-                order, line = layouts[kind]
-                report_total += _write_report(rows, order, line, f"{topic_dir}/{folders[kind]}")
+            report_total = _write_reports(frames, layouts, folders, topic_dir)
             if echo and e.analysis == "ip_hits":
                 print_lines(spark.read.text(f"{topic_dir}/ipHits").withColumnRenamed("value", "line"))
         finally:
