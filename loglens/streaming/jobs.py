@@ -242,12 +242,46 @@ def stream_batch_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+MESSAGE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
+
+
+def dedup_messages_step(records: str, marks: str):
+    """foreachBatch step passing on the batch's records above their partition's high-water mark, once each."""
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            previous = _high_water_marks(spark, marks, batch_id)
+            publish_batch(unseen_records(batch, previous).select(*MESSAGE_COLUMNS), records, batch_id)
+            latest = batch.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset"))
+            merged = previous.unionByName(latest).groupBy("topic", "partition").agg(F.max("max_offset").alias("max_offset"))
+            publish_batch(merged, marks, batch_id)
+        finally:
+            batch.unpersist()
+
+    return step
+
+
+def run_dedup_messages(messages: DataFrame, records: str, checkpoint: str, marks: str | None = None):
+    """Pass each (topic, partition, offset) on once into ``records``.
+
+    With ``marks`` the job keeps one high-water offset per topic partition
+    (bounded, for sources that deliver each partition in offset order) and
+    publishes one version per batch.  Without it, streaming de-duplication
+    state remembers every record id, and an exactly-once Parquet sink
+    commits each batch.
+    """
+    if marks is None:
+        return run_to_end(distinct_records(messages), checkpoint, "append", sink_format="parquet", path=records)
+    return run_to_end(messages, checkpoint, "append", foreach_batch=dedup_messages_step(records, marks))
+
+
 def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pass each (topic, partition, offset) once to an exactly-once Parquet sink; return what it holds."""
+    """Pass each (topic, partition, offset) of the folder's records once; return what was passed on."""
     work = new_work_dir(spark, "dedup-messages")
-    run_to_end(distinct_records(_messages(spark, tables_dir)), f"{work}/checkpoint", "append",
-               sink_format="parquet", path=f"{work}/records")
-    return spark.read.parquet(f"{work}/records").select("key", "value", "topic", "partition", "offset", "timestamp")
+    run_dedup_messages(_messages(spark, tables_dir), f"{work}/records", f"{work}/checkpoint", marks=f"{work}/marks")
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{work}/records").select(*MESSAGE_COLUMNS)
 
 
 # ---- access lines on a topic ------------------------------------------------------

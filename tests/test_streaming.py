@@ -162,3 +162,16 @@ def test_console_sink_runs_each_batch(spark, scratch):
     query = run_to_end(counts, f"{scratch}/ckpt", "complete", sink_format="console", console_rows=10)
     progress = [p for p in query.recentProgress if p["numInputRows"]]
     assert progress and "Console" in progress[0]["sink"]["description"]
+
+
+@pytest.mark.parametrize("with_marks", [False, True])
+def test_dedup_messages_passes_each_record_once(spark, scratch, with_marks):
+    landing = os.path.join(scratch, "landing")
+    _land(spark, landing, "b0", [_record(0, "a"), _record(1, "b"), _record(1, "b"), _record(0, None, partition=2)],
+          MESSAGE_SCHEMA)
+    _land(spark, landing, "b1", [_record(1, "b"), _record(2, "c"), _record(1, "x", partition=2)], MESSAGE_SCHEMA)
+    out = f"{scratch}/records"
+    marks = f"{scratch}/marks" if with_marks else None
+    jobs.run_dedup_messages(_messages(spark, landing), out, f"{scratch}/ckpt", marks)
+    got = sorted((r.partition, r.offset, r.value) for r in spark.read.schema(MESSAGE_SCHEMA).parquet(out).collect())
+    assert got == [(0, 0, "a"), (0, 1, "b"), (0, 2, "c"), (2, 0, None), (2, 1, "x")]
