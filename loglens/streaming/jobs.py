@@ -286,6 +286,48 @@ def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- access lines on a topic ------------------------------------------------------
 
+def delta_counts_step(deltas: str, marks: str, count_batch):
+    """foreachBatch step appending one batch's counts as a delta version; running totals are sums of deltas.
+
+    Repeated deliveries are dropped with per-partition high-water marks, so
+    the job keeps no streaming state, and each batch writes only the keys it
+    saw (no rewrite of the whole table).  ``count_batch`` turns the batch's
+    unseen records into keyed counts.
+    """
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            previous = _high_water_marks(spark, marks, batch_id)
+            publish_batch(count_batch(unseen_records(batch, previous)), deltas, batch_id)
+            latest = batch.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset"))
+            merged = previous.unionByName(latest).groupBy("topic", "partition").agg(F.max("max_offset").alias("max_offset"))
+            publish_batch(merged, marks, batch_id)
+        finally:
+            batch.unpersist()
+
+    return step
+
+
+def summed_deltas(spark: SparkSession, folder: str, schema: str, keys: list[str], value: str) -> DataFrame:
+    """Running totals from a folder of delta versions: the sum of ``value`` per key over complete batches."""
+    ids = complete_batches(spark, folder)
+    if not ids:
+        return spark.createDataFrame([], schema)
+    versions = read_versions(spark, folder, schema).where(F.col("batch_id").isin(ids))
+    return versions.groupBy(*keys).agg(F.sum(value).alias(value))
+
+
+def run_failed_requests_deltas(messages: DataFrame, deltas: str, marks: str, checkpoint: str):
+    """Failed requests per URL over access lines on the topic, kept as per-batch deltas with bounded state."""
+    def count(fresh: DataFrame) -> DataFrame:
+        return T.failed_url_counts(fresh, dedup=False)
+
+    return run_to_end(T.of_topic(messages, T.ACCESS_TOPIC), checkpoint, "append",
+                      foreach_batch=delta_counts_step(deltas, marks, count))
+
+
 def stream_failed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running failed-request counts per URL over access lines on the topic, each record once."""
     return _compacted_run(T.failed_url_counts(_messages(spark, tables_dir)), "stream-failed", ["url"], ["hits"],

@@ -175,3 +175,19 @@ def test_dedup_messages_passes_each_record_once(spark, scratch, with_marks):
     jobs.run_dedup_messages(_messages(spark, landing), out, f"{scratch}/ckpt", marks)
     got = sorted((r.partition, r.offset, r.value) for r in spark.read.schema(MESSAGE_SCHEMA).parquet(out).collect())
     assert got == [(0, 0, "a"), (0, 1, "b"), (0, 2, "c"), (2, 0, None), (2, 1, "x")]
+
+
+def test_failed_request_deltas_sum_to_running_counts(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    ok = 'h - - [02/May/2017:01:00:00 +0000] "GET /a HTTP/1.1" 200 1 0.1'
+    bad = 'h - - [02/May/2017:01:00:00 +0000] "GET /b?r=1 HTTP/1.1" 404 1 0.1'
+    _land(spark, landing, "b0", [_record(0, bad, "access-lines"), _record(1, ok, "access-lines"),
+                                 _record(2, bad, "access-lines")], MESSAGE_SCHEMA)
+    # Offset 2 is delivered again next to new records.
+    _land(spark, landing, "b1", [_record(2, bad, "access-lines"), _record(3, bad, "access-lines"),
+                                 _record(4, None, "access-lines")], MESSAGE_SCHEMA)
+    deltas, marks = f"{scratch}/deltas", f"{scratch}/marks"
+    jobs.run_failed_requests_deltas(_messages(spark, landing), deltas, marks, f"{scratch}/ckpt")
+    totals = {r.url: r.hits for r in jobs.summed_deltas(spark, deltas, "url STRING, hits BIGINT", ["url"], "hits").collect()}
+    assert totals == {"/b": 3}
+    assert complete_batches(spark, deltas) == [0, 1]
