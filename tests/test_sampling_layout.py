@@ -75,3 +75,11 @@ def test_top_k_per_group_matches_brute_force(spark):
         group = sorted((r for r in rows if r[0] == d), key=lambda r: (-r[2], r[1]))[:5]
         expected += [(d if d is not None else -1, i + 1, u, h) for i, (_, u, h) in enumerate(group)]
     assert got == sorted(expected)
+
+
+def test_sequence_distributed_path_matches_single_task(spark):
+    df = spark.createDataFrame([(f"u{i % 41}", i % 5) for i in range(500)], "url STRING, hits BIGINT").distinct()
+    small = [(r.seq, r.url, r.hits) for r in with_sequence(df, report_order("url_count")).collect()]
+    large = [(r.seq, r.url, r.hits) for r in with_sequence(df.repartition(4), report_order("url_count"),
+                                                           single_task_max=0).collect()]
+    assert small == large and [s for s, _, _ in small] == list(range(1, len(small) + 1))
