@@ -319,15 +319,39 @@ def summed_deltas(spark: SparkSession, folder: str, schema: str, keys: list[str]
     return versions.groupBy(*keys).agg(F.sum(value).alias(value))
 
 
-def run_failed_requests_deltas(messages: DataFrame, deltas: str, marks: str, checkpoint: str):
-    """Failed requests per URL over access lines on the topic, kept as per-batch deltas with bounded state."""
-    def count(fresh: DataFrame) -> DataFrame:
-        return T.failed_url_counts(fresh, dedup=False)
+# Batch counts each access-line delta job appends: keys, count column, and how to count unseen records.
+ACCESS_DELTAS = {
+    "failed_requests": (["url"], "hits", lambda fresh: T.failed_url_counts(fresh, dedup=False)),
+    "ip_hits": (["ip"], "hits", lambda fresh: T.ip_counts(fresh, dedup=False)),
+    "hourly_page_views": (["hour_start", "url"], "views", lambda fresh: T.hourly_page_views(fresh, dedup=False)),
+}
+
 
+def run_access_deltas(messages: DataFrame, kind: str, deltas: str, marks: str, checkpoint: str):
+    """Running counts over access lines on the topic (``kind`` of :data:`ACCESS_DELTAS`) as per-batch deltas.
+
+    Bounded state: per-partition high-water marks replace record dedup
+    state, and the counts live in the delta versions instead of a state
+    store.  Read the totals with :func:`access_delta_totals`.
+    """
+    count = ACCESS_DELTAS[kind][2]
     return run_to_end(T.of_topic(messages, T.ACCESS_TOPIC), checkpoint, "append",
                       foreach_batch=delta_counts_step(deltas, marks, count))
 
 
+def access_delta_totals(spark: SparkSession, kind: str, deltas: str) -> DataFrame:
+    """Current totals of an access-line delta job."""
+    keys, value, _ = ACCESS_DELTAS[kind]
+    types = {"url": "STRING", "ip": "STRING", "hour_start": "TIMESTAMP"}
+    schema = ", ".join([f"{k} {types[k]}" for k in keys] + [f"{value} BIGINT"])
+    return summed_deltas(spark, deltas, schema, keys, value)
+
+
+def run_failed_requests_deltas(messages: DataFrame, deltas: str, marks: str, checkpoint: str):
+    """Failed requests per URL over access lines on the topic, kept as per-batch deltas with bounded state."""
+    return run_access_deltas(messages, "failed_requests", deltas, marks, checkpoint)
+
+
 def stream_failed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running failed-request counts per URL over access lines on the topic, each record once."""
     return _compacted_run(T.failed_url_counts(_messages(spark, tables_dir)), "stream-failed", ["url"], ["hits"],
