@@ -1,3 +1,5 @@
+"""Batch jobs over small inputs made up for the test (golden log lines, entries, file names)."""
+
 import os
 
 import pytest

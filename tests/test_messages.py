@@ -1,3 +1,5 @@
+"""Message operators over small records made up for the test."""
+
 import datetime as dt
 
 from loglens.operators.messages import late_messages, merge_word_counts, word_counts

@@ -1,4 +1,4 @@
-"""Table preparation rules on small rows built here, odd values included."""
+"""Table preparation rules on small rows made up for the test, odd values included."""
 
 import datetime as dt
 from decimal import Decimal

@@ -1,4 +1,7 @@
-"""Stream jobs fed one landed file per trigger, stopped and restarted from their checkpoints."""
+"""Stream jobs fed one landed file per trigger, stopped and restarted from their checkpoints.
+
+All records and log lines here are made up for the test.
+"""
 
 import datetime as dt
 import os
