@@ -1,3 +1,5 @@
+"""Sampling, host layout, top-k and row numbering on made-up rows."""
+
 from collections import Counter
 
 import pytest

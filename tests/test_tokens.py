@@ -1,3 +1,5 @@
+"""Space tokenising on made-up lines."""
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

@@ -1,3 +1,5 @@
+"""URL keys on made-up request URLs."""
+
 from loglens.functions.urls import normalize_url, url_host
 
 UNCHANGED = ["/a", "/a?", "/a?ref=x", "/a?R=1", "/a?x=1&&y=2", "/a?x=1?", "", None]
