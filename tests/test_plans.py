@@ -74,3 +74,13 @@ def test_lateness_audit_windows_are_per_offset_block(spark, small_tables):
 
     plan = _plan(M.late_message_audit(spark, small_tables))
     assert "windowspecdefinition(topic#" in plan and "_block" in plan
+
+
+def test_message_time_range_reaches_the_scan(spark, small_tables):
+    from loglens.plans import message_jobs as M
+
+    plan = _plan(M.merge_word_counts(spark, small_tables))
+    scan = [line for line in plan.split("\n") if "log_messages.parquet" in line][0]
+    pushed = scan[scan.index("PushedFilters"):]
+    # The plan text truncates long filter lists; the range start and the topic test lead it.
+    assert "GreaterThanOrEqual(timestamp" in pushed and "IsNotNull(topic)" in pushed
