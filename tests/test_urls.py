@@ -59,3 +59,36 @@ def test_exact_parameter_names(spark):
     df = spark.createDataFrame([(k,) for k in cases], "u STRING")
     got = {r.u: r.n for r in df.select("u", normalize_url("u", exact_names=["r", "_"]).alias("n")).collect()}
     assert got == cases
+
+
+def python_rule(url):
+    """The cache-buster rule written directly in Python, for comparison."""
+    if url is None:
+        return None
+    q = url.find("?")
+    if url == "" or q < 0 or q == len(url) - 1:
+        return url
+    base, query = url[:q], url[q + 1:]
+    pieces = query.split("&")
+    while pieces and pieces[-1] == "":
+        pieces.pop()
+    kept = [p for p in pieces if "r=" not in p]
+    return base + "?" + "&".join(kept) if kept else base
+
+
+def test_rule_matches_python_on_generated_urls(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    urls = []
+
+    @settings(max_examples=400, deadline=None)
+    @given(st.text(alphabet="/a?&r=Rx", max_size=14))
+    def collect(u):
+        urls.append(u)
+
+    collect()
+    df = spark.createDataFrame([(u,) for u in urls], "u STRING")
+    got = {r.u: r.n for r in df.select("u", normalize_url("u").alias("n")).collect()}
+    for u in urls:
+        assert got[u] == python_rule(u), u
