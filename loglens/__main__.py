@@ -31,10 +31,11 @@ def _session(master: str | None) -> SparkSession:
 
 
 def _table_jobs() -> dict:
-    from loglens.plans import access_jobs, ip_jobs, message_jobs, terms_jobs
+    from loglens.plans import access_jobs, ip_jobs, message_jobs, report_jobs, terms_jobs
+    from loglens.streaming import jobs as stream_jobs
 
     jobs = {}
-    for module in (access_jobs, terms_jobs, message_jobs, ip_jobs):
+    for module in (access_jobs, terms_jobs, message_jobs, ip_jobs, report_jobs, stream_jobs):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
