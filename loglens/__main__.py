@@ -38,10 +38,11 @@ def _table_jobs() -> dict:
     for module in (access_jobs, terms_jobs, message_jobs, ip_jobs, report_jobs, stream_jobs):
         for name in dir(module):
             fn = getattr(module, name)
-            if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
-                params = list(getattr(fn, "__code__").co_varnames[:2])
-                if params == ["spark", "tables_dir"]:
-                    jobs[name] = fn
+            code = getattr(fn, "__code__", None)
+            if code is None or name.startswith("_") or getattr(fn, "__module__", "") != module.__name__:
+                continue
+            if list(code.co_varnames[:2]) == ["spark", "tables_dir"]:
+                jobs[name] = fn
     return jobs
 
 
