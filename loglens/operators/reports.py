@@ -157,12 +157,15 @@ def daily_data_usage(parsed: DataFrame) -> DataFrame:
 def daily_unique_ips(parsed: DataFrame) -> DataFrame:
     """Exact distinct IPs and request count per day.
 
-    ``count(DISTINCT ip)`` is planned as a two-level aggregation: first on
-    (day, ip), which pre-aggregates map-side, then per day.
+    Two explicit aggregations: requests per (day, ip), pre-aggregated
+    map-side so a hot client collapses to one row per task, then per day
+    the number of those rows and the sum of their requests.  This avoids
+    the row expansion Spark plans for a distinct count next to a plain one.
     """
-    return parsed.groupBy("day").agg(
-        F.countDistinct("ip").alias("unique_ips"),
-        F.count(F.lit(1)).alias("requests"),
+    per_ip = parsed.groupBy("day", "ip").agg(F.count(F.lit(1)).alias("_requests"))
+    return per_ip.groupBy("day").agg(
+        F.count("ip").alias("unique_ips"),
+        F.sum("_requests").alias("requests"),
     )
 
 
