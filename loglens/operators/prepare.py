@@ -89,9 +89,10 @@ def rule_counts(df: DataFrame, rules: dict[str, str] | None = None) -> DataFrame
 def normalize_hex_ids(df: DataFrame, column: str = "device_sn", out: str = "device_id") -> DataFrame:
     """Per canonical id: rows and distinct raw spellings; NULL ids form one row with 0 spellings."""
     keyed = df.select(canonical_hex(column).alias(out), F.col(column).alias("_raw"))
-    return keyed.groupBy(out).agg(
-        F.count(F.lit(1)).alias("terms"),
-        F.count_distinct("_raw").alias("spellings"),
+    per_spelling = keyed.groupBy(out, "_raw").agg(F.count(F.lit(1)).alias("_rows"))
+    return per_spelling.groupBy(out).agg(
+        F.sum("_rows").alias("terms"),
+        F.count("_raw").alias("spellings"),
     )
 
 
