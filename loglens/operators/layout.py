@@ -26,7 +26,8 @@ def partition_by_host(parsed: DataFrame, n: int = 8) -> DataFrame:
 def host_placement(laid_out: DataFrame) -> DataFrame:
     """Per host: rows and the number of distinct partitions holding them (1 when co-located)."""
     placed = laid_out.where(F.col("host").isNotNull()).select("host", F.spark_partition_id().alias("_pid"))
-    return placed.groupBy("host").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("_pid").cast("int").alias("partitions"),
+    per_partition = placed.groupBy("host", "_pid").agg(F.count(F.lit(1)).alias("_rows"))
+    return per_partition.groupBy("host").agg(
+        F.sum("_rows").alias("rows"),
+        F.count("_pid").cast("int").alias("partitions"),
     )
