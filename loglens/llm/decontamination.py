@@ -28,6 +28,8 @@ from loglens.llm.text_arrays import TextBlock, text_blocks, words
 STRIDE = 24
 #: Dimensions of the latent space.
 RANK = 256
+#: So many of them travel in one row when tasks' sums are added up.
+COLUMNS = 64
 #: Least cosine of a candidate, times the length of the passage's vector in units of the item's.  The factor keeps
 #: passages that hold all of a short item, and drops those that share a word or two with one.
 MIN_SIMILARITY = 0.5
@@ -103,6 +105,19 @@ def _document_counts(shared):
     return run
 
 
+def _add_rows(out: np.ndarray, keys: np.ndarray, vectors: np.ndarray, picks: np.ndarray) -> None:
+    """``out[keys] += vectors[picks]`` with repeated keys: first their first rows, then their second, and so on."""
+    order = np.argsort(keys, kind="stable")
+    keys, picks = keys[order], picks[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    place = np.arange(len(keys)) - np.repeat(starts, np.diff(starts, append=len(keys)))
+    order, low = np.argsort(place, kind="stable"), 0
+    for high in np.cumsum(np.bincount(place)):
+        rows = order[low:high]
+        out[keys[rows]] += vectors[picks[rows]]
+        low = high
+
+
 class _Passages:
     """Passages of a block that could match an item.
 
@@ -135,9 +150,7 @@ class _Passages:
     def sums(self, vectors: np.ndarray) -> np.ndarray:
         """The vector of each passage: the sum over its words."""
         out = np.zeros((self.size + 1, vectors.shape[1]), dtype=np.float32)
-        if len(self.words):
-            starts = np.flatnonzero(np.diff(self.slots, prepend=-1))
-            out[self.slots[starts]] = np.add.reduceat(vectors[self.words], starts, axis=0)
+        _add_rows(out, self.slots, vectors, self.words)
         return out[self.first] + out[self.first + 1] * self.double[:, None]
 
     def add_to_words(self, images: np.ndarray, total: np.ndarray) -> None:
@@ -145,10 +158,7 @@ class _Passages:
         around = np.zeros((self.size + 1, images.shape[1]), dtype=np.float32)
         around[self.first] += images
         around[self.first[self.double] + 1] += images[self.double]
-        order = np.argsort(self.words, kind="stable")
-        if len(order):
-            found, starts = np.unique(self.words[order], return_index=True)
-            total[found] += np.add.reduceat(around[self.slots[order]], starts, axis=0)
+        _add_rows(total, self.words, around, self.slots)
 
 
 def _sketch(shared):
@@ -163,8 +173,10 @@ def _sketch(shared):
                 passages.add_to_words(passages.sums(weighted), total)
         total *= bench.weights[:, None]
         seen = np.flatnonzero(total.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(seen), *(pa.array(total[seen, k]) for k in range(RANK))],
-                                         ["word", *(f"v{k}" for k in range(RANK))])
+        for part in range(0, RANK, COLUMNS):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(seen), pa.array(np.full(len(seen), part)), *(pa.array(total[seen, part + k]) for k in range(COLUMNS))],
+                ["word", "part", *(f"v{k}" for k in range(COLUMNS))])
     return run
 
 
@@ -245,11 +257,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, seed: int = 7) -> Dat
     bench.least_mass = MIN_SIMILARITY * float((np.square(items).sum(axis=1) / np.maximum(repeats, 1)).min())
     # The random start mixes the items: what matters of the passages' space is the part that items lie in.
     bench.space = items.T @ np.random.default_rng(seed).standard_normal((len(items), RANK))
-    columns = [f"v{k}" for k in range(RANK)]
-    parts = texts.mapInArrow(_sketch(context.broadcast(bench)), "word long, " + ", ".join(f"{c} double" for c in columns))
-    image = parts.groupBy("word").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
+    columns = [f"v{k}" for k in range(COLUMNS)]
+    sketch = texts.mapInArrow(_sketch(context.broadcast(bench)),
+                              "word long, part long, " + ", ".join(f"{c} double" for c in columns))
     product = np.zeros(bench.space.shape)
-    product[image["word"]] = image[columns].to_numpy()
+    for part, image in sketch.groupBy("word", "part").agg(*(F.sum(c).alias(c) for c in columns)).toPandas().groupby("part"):
+        product[image["word"], part:part + COLUMNS] = image[columns].to_numpy()
     # The range of A'A S approximates the leading right singular vectors of A.  Adding S itself keeps the directions
     # of items that no passage is near.
     scale = np.linalg.norm(product) or 1.0
