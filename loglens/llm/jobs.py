@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import credentials, decontamination, exact_dedup, licenses, ngram_join, pieces, quality, warc
+from loglens.llm import credentials, decontamination, exact_dedup, licenses, ngram_join, pieces, quality, repeated_passages, warc
 from loglens.session import new_work_dir
 from loglens.sources.tables import read_table
 
@@ -76,6 +76,12 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.captured_pages(spark.read.parquet(captures))
 
 
+def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats from earlier ones, and the digest of what is left."""
+    cut = repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document."""
     return pieces.encode_documents(read_table(spark, tables_dir, "documents"), piece_model())

@@ -27,9 +27,11 @@ from pyspark.sql import DataFrame
 
 WORD_MARK = "▁"
 #: Encoded words that a Python worker remembers before it starts over.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 #: Log probability of a character without a piece in a unigram model.
 UNKNOWN_SCORE = -100.0
+#: Below every score: two symbols that make no piece.
+NEVER = -math.inf
 
 
 class PieceTransducer(dict):
@@ -54,57 +56,103 @@ class PieceTransducer(dict):
                                             or vocabulary.is_unused(i))]
         self.ids = {vocabulary.id_to_piece(i): i for i in plain}
         self.scores = {piece: vocabulary.get_score(i) for piece, i in self.ids.items()}
-        self.openings = {piece[:n] for piece in self.ids for n in range(1, len(piece))}
+        self.arcs: dict = {}  # by first character, then by second, and so on; a piece stands under ""
+        for piece in self.ids:
+            state = self.arcs
+            for character in piece:
+                state = state.setdefault(character, {})
+            state[""] = piece
         self.output = [b""] * len(numbers)
         for piece, i in self.ids.items():
             self.output[i] = piece.replace(WORD_MARK, " ").encode()
         for byte, i in self.byte_ids.items():
             self.output[i] = bytes([byte])
-        # No arc spans the start of a word or a line break, so paths can be found word by word.
-        across = any(re.search(f"[^{WORD_MARK}]{WORD_MARK}|\n", piece) for piece in self.ids)
-        self.words = re.compile(r"(?s).+" if across else f"{WORD_MARK}*[^{WORD_MARK}\n]+|{WORD_MARK}+|\n")
+        # Where no arc spans the start of a word, a line break or the end of a run of letters, paths are found piecemeal.
+        has = lambda pattern: any(re.search(pattern, piece) for piece in self.ids)
+        tied = "_" + "".join({m[0] for piece in self.ids for m in re.finditer(r"[^\W_](?=[\W_])", piece)})
+        letter, sign = rf"[^\W{tied}]", f"(?:[^\\w{WORD_MARK}\n]|[{tied}])"
+        if has(f"[^{WORD_MARK}]{WORD_MARK}|\n"):
+            self.words = re.compile(r"(?s).+")
+        elif has(letter + sign):
+            self.words = re.compile(f"{WORD_MARK}*[^{WORD_MARK}\n]+|{WORD_MARK}+|\n")
+        else:
+            self.words = re.compile(f"{WORD_MARK}*{sign}*{letter}+|{WORD_MARK}*{sign}+|{WORD_MARK}+|\n")
         self.apart: dict[tuple[str, str], bool] = {}
-
-    def merged(self, text: str) -> list[str]:
-        """Merge neighbours into the best-scored piece, the leftmost of equals, until none is left."""
-        parts = list(text)
-        while True:
-            best = max(((self.scores.get(a + b, -math.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))),
-                       default=(-math.inf, 0))
-            if best[0] == -math.inf:
-                return parts
-            i = -best[1]
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        self.grown: dict[str, tuple[list, list]] = {}
+
+    def edges(self, piece: str) -> tuple[list, list]:
+        """How a piece's outer symbols grow while its characters are merged, best-scored pair first.
+
+        Two lists of ``(symbol, score of the merge that replaces it)``: for the
+        last symbol, and for the first.  Both are empty for a piece that merging
+        never makes.
+        """
+        parts, last, first = list(piece), [], []
+        while len(parts) > 1:
+            score, i = max((self.scores.get(a + b, NEVER), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if score == NEVER:
+                return [], []
+            if -i + 2 == len(parts):
+                last.append((parts[-1], score))
+            if i == 0:
+                first.append((parts[0], score))
+            parts[-i:2 - i] = [parts[-i] + parts[1 - i]]
+        return [*last, (piece, NEVER)], [*first, (piece, NEVER)]
 
     def stays_apart(self, before: str, piece: str) -> bool:
-        """Whether merging the characters of two neighbouring pieces leaves these two."""
+        """Whether merging the characters of two neighbouring pieces leaves these two.
+
+        They join when the symbols at their seam make a piece that scores above
+        what either side merges next; of equals the leftmost goes first.
+        """
         if len(self.apart) > 4 * CACHED_WORDS:
             self.apart.clear()
-        apart = self.apart[before, piece] = self.merged(before + piece) == ([before, piece] if before else [piece])
+        for part in (before, piece):
+            if part not in self.grown:
+                self.grown[part] = self.edges(part)
+        left, right = self.grown[before][0] if before else [("", NEVER)], self.grown[piece][1]
+        i = j = 0
+        apart = bool(right)
+        while apart:
+            (a, next_left), (b, next_right) = left[i], right[j]
+            seam = self.scores.get(a + b, NEVER) if a else NEVER
+            if seam > next_left and seam >= next_right:
+                apart = False
+            elif next_left == next_right == NEVER:
+                break
+            elif next_left >= next_right:
+                i += 1
+            else:
+                j += 1
+        self.apart[before, piece] = apart
         return apart
 
     def path(self, word: str) -> list[str]:
         """Pieces along the shortest path; a character without a piece stands for itself."""
-        ids, openings, apart, merges = self.ids, self.openings, self.apart, self.merges
+        apart, merges = self.apart, self.merges
         last: list[str | None] = [""] + [None] * len(word)
         weight = [0.0] + [math.inf] * len(word)
-        for start in range(len(word)):
-            before = last[start]
-            if before is None:
+        for start, before in enumerate(last):
+            if before is None or start == len(word):
                 continue
-            for end in range(start + 1, len(word) + 1):
-                piece = word[start:end]
-                if piece in ids or end == start + 1:
-                    if not merges:
-                        total = weight[start] - self.scores.get(piece, UNKNOWN_SCORE)
-                        if total < weight[end]:
-                            weight[end], last[end] = total, piece
-                    elif last[end] is None:
-                        free = apart.get((before, piece))
-                        if free or free is None and self.stays_apart(before, piece):
-                            last[end] = piece
-                if piece not in openings:
+            state = self.arcs
+            for end in range(start, len(word)):
+                state = state.get(word[end])
+                if state is None:
                     break
+                piece = state.get("")
+                if piece is None:
+                    continue
+                if not merges:
+                    total = weight[start] - self.scores[piece]
+                    if total < weight[end + 1]:
+                        weight[end + 1], last[end + 1] = total, piece
+                elif last[end + 1] is None:
+                    free = apart.get((before, piece))
+                    if free or free is None and self.stays_apart(before, piece):
+                        last[end + 1] = piece
+            if word[start] not in self.ids and last[start + 1] is None:
+                weight[start + 1], last[start + 1] = weight[start] - UNKNOWN_SCORE, word[start]
         pieces, end = [], len(word)
         while end:
             pieces.append(last[end])

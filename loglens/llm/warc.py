@@ -72,8 +72,9 @@ def write_captures(pages: DataFrame, path: str) -> None:
     metadata = _record("metadata", _record_id(own, F.lit("metadata")), url, "application/warc-fields",
                        F.concat(F.lit("page-id: "), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit("\r\n")),
                        concurrent)
-    (captures.select(F.explode(F.array(request, F.when(F.col("first").isNotNull() & (own != original), revisit).otherwise(response), metadata)).alias("value"))
-     .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path))
+    repeats = F.col("first").isNotNull() & (own != original)
+    (captures.select(F.explode(F.array(request, F.when(repeats, revisit).otherwise(response), metadata)).alias("value"))
+     .write.options(**{"lineSep": "\r\n\r\n", "compression": "gzip", "zlib.compress.level": "BEST_SPEED"}).text(path))
 
 
 def _fields(block: bytes) -> dict[str, str]:
