@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 # Layout of the access-log stamp plus its offset, e.g. "12/May/2017:23:30:00 -0500".
 # 24-hour clock, English month abbreviation, numeric offset.
-REQUEST_STAMP_PATTERN = "d/MMM/yyyy:HH:mm:ss Z"
+REQUEST_STAMP_PATTERN = "dd/MMM/yyyy:HH:mm:ss Z"
+REQUEST_STAMP_TEXT = r"^[0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -21,49 +22,46 @@ def request_instant(request_time: Column | str, zone: Column | str) -> Column:
     as ``junk`` or free text give NULL instead of rolling over.  Offsets must
     be ``+hhmm`` or ``-hhmm``.
     """
-    z = _col(zone)
-    stamp = F.concat_ws(" ", _col(request_time), z)
-    return F.when(z.rlike(r"^[+-][0-9]{4}$"), F.try_to_timestamp(stamp, F.lit(REQUEST_STAMP_PATTERN)))
+    stamp = F.concat(_col(request_time), F.lit(" "), _col(zone))
+    return F.when(stamp.rlike(REQUEST_STAMP_TEXT), F.try_to_timestamp(stamp, F.lit(REQUEST_STAMP_PATTERN)))
 
 
-def local_date(ts: Column | str, report_tz: str, session_tz: str) -> Column:
-    """Calendar date of instant ``ts`` in ``report_tz``, independent of the session time zone.
+# The epoch as a wall clock.  Wall clocks are reached from it by adding elapsed time, never by a cast, which would go
+# through the session's own wall clock and mix up the hour that repeats when clocks go back.
+_EPOCH = "1970-01-01 00:00:00"
 
-    The instant is first rendered as the session's wall clock (a lossless
-    TIMESTAMP_NTZ), then moved to the report zone's wall clock.
-    """
-    wall = _col(ts).cast("timestamp_ntz")
-    if report_tz != session_tz:
-        wall = F.convert_timezone(F.lit(session_tz), F.lit(report_tz), wall)
-    return F.to_date(wall)
 
+def wall_clock(ts: Column | str, zone: str) -> Column:
+    """TIMESTAMP_NTZ wall clock of instant ``ts`` in ``zone``, whatever the session's time zone is."""
+    micros = F.unix_micros(_col(ts))
+    seconds = (F.pmod(micros, F.lit(86_400_000_000)) / F.lit(1_000_000)).cast("decimal(18,6)")
+    days = F.floor(micros / F.lit(86_400_000_000)).cast("int")
+    utc = F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(days, F.lit(0), F.lit(0), seconds)
+    return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
-def local_hour_start(ts: Column | str) -> Column:
-    """Start of the UTC hour holding ``ts``."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / F.lit(3600)) * F.lit(3600))
+
+def instant_of_wall(wall: Column, zone: str) -> Column:
+    """Instant (TIMESTAMP) at which the wall clock of ``zone`` reads ``wall`` (a TIMESTAMP_NTZ)."""
+    utc = wall if zone == "UTC" else F.convert_timezone(F.lit(zone), F.lit("UTC"), wall)
+    seconds = F.unix_date(F.to_date(utc)).cast("bigint") * 86_400 + F.hour(utc) * 3_600 + F.minute(utc) * 60
+    return F.timestamp_micros(seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), utc) * 1_000_000).cast("bigint"))
 
 
-def wall_clock(ts: Column | str, zone: str, session_tz: str) -> Column:
-    """TIMESTAMP_NTZ wall clock of instant ``ts`` in ``zone``."""
-    wall = _col(ts).cast("timestamp_ntz")
-    if zone != session_tz:
-        wall = F.convert_timezone(F.lit(session_tz), F.lit(zone), wall)
-    return wall
+def local_date(ts: Column | str, report_tz: str) -> Column:
+    """Calendar date of instant ``ts`` in ``report_tz``."""
+    return F.to_date(wall_clock(ts, report_tz))
 
 
-def instant_of_wall(wall: Column, zone: str, session_tz: str) -> Column:
-    """Instant (TIMESTAMP) at which the wall clock of ``zone`` reads ``wall`` (a TIMESTAMP_NTZ)."""
-    if zone != session_tz:
-        wall = F.convert_timezone(F.lit(zone), F.lit(session_tz), wall)
-    return wall.cast("timestamp")
+def local_hour_start(ts: Column | str) -> Column:
+    """Start of the UTC hour holding ``ts``."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / F.lit(3600)) * F.lit(3600))
 
 
-def parse_wall_clock(text: Column | str, pattern: str, session_tz: str) -> Column:
+def parse_wall_clock(text: Column | str, pattern: str) -> Column:
     """TIMESTAMP_NTZ read from ``text`` with ``pattern``; NULL for text or dates that do not exist.
 
     The text is parsed at a fixed UTC offset, so the session zone cannot
     shift or reject the wall clock (no DST gap applies), and strict parsing
     rejects month 13 or day 32.
     """
-    at_utc = F.try_to_timestamp(F.concat(_col(text), F.lit(" +0000")), F.lit(pattern + " Z"))
-    return wall_clock(at_utc, "UTC", session_tz)
+    return wall_clock(F.try_to_timestamp(F.concat(_col(text), F.lit(" +0000")), F.lit(pattern + " Z")), "UTC")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from loglens.functions.times import request_instant
 from loglens.functions.tokens import token_array, token_at, token_count
 from loglens.operators.parse import ACCESS_FIELDS_READ, MIN_ACCESS_TOKENS, access_fields
-from loglens.session import session_time_zone
 
 # Root folder of the edge servers' logs: <root><host>/<kind>.log.<yyyy-MM-dd-HH>.
 DEFAULT_LOG_ROOT = "/data/accesslog/"
@@ -17,14 +16,11 @@ DEFAULT_LOG_ROOT = "/data/accesslog/"
 def dedup_shipped_lines(lines: DataFrame) -> DataFrame:
     """One row per (log_file, line_no) with its value and the number of copies shipped.
 
-    A single aggregation keyed by the file line; copies of a line meet in
+    Copies of a line are identical, so one hash aggregation keyed by all three columns does; copies of a line meet in
     the partial aggregate of the task that read them, so repeats cost no
     extra shuffle volume.
     """
-    return lines.groupBy("log_file", "line_no").agg(
-        F.min("value").alias("value"),
-        F.count(F.lit(1)).alias("copies"),
-    )
+    return lines.groupBy("log_file", "line_no", "value").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def _file_name(log_file: str = "log_file"):
@@ -69,9 +65,8 @@ def parse_error_summary(lines: DataFrame) -> DataFrame:
     One scan and one aggregation: each line is flagged in a single
     projection and the flags are counted per file.
     """
-    session_tz = session_time_zone(lines.sparkSession)
     long_enough = token_count("value") >= F.lit(MIN_ACCESS_TOKENS)
-    fields = access_fields(token_array("value", ACCESS_FIELDS_READ), "UTC", session_tz)
+    fields = access_fields(token_array("value", ACCESS_FIELDS_READ), "UTC")
     flagged = lines.select(
         "log_file",
         long_enough.alias("_kept"),

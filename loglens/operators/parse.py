@@ -15,7 +15,6 @@ from loglens.functions.numbers import INTEGER_TEXT, byte_count, seconds_to_ms
 from loglens.functions.times import local_date, request_instant
 from loglens.functions.tokens import token_array, token_at, token_count
 from loglens.functions.urls import normalize_url
-from loglens.session import session_time_zone
 
 # Fewest tokens a line needs to be read as an access record.
 MIN_ACCESS_TOKENS = 10
@@ -63,7 +62,7 @@ def tokenize_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*ids, F.posexplode(token_array("value")).alias("pos", "word"))
 
 
-def access_fields(tokens: Column, report_tz: str, session_tz: str) -> dict[str, Column]:
+def access_fields(tokens: Column, report_tz: str) -> dict[str, Column]:
     """Typed access-record fields as expressions over a token array."""
     request_time = F.replace(token_at(tokens, 3), F.lit("["), F.lit(""))
     zone = F.replace(token_at(tokens, 4), F.lit("]"), F.lit(""))
@@ -73,7 +72,7 @@ def access_fields(tokens: Column, report_tz: str, session_tz: str) -> dict[str,
         "request_time": request_time,
         "zone": zone,
         "ts": ts,
-        "day": local_date(ts, report_tz, session_tz),
+        "day": local_date(ts, report_tz),
         "method": F.replace(token_at(tokens, 5), F.lit('"'), F.lit("")),
         "url": normalize_url(token_at(tokens, 6)),
         "protocol": F.replace(token_at(tokens, 7), F.lit('"'), F.lit("")),
@@ -110,11 +109,10 @@ def parse_access_log(lines: DataFrame, report_tz: str = "UTC") -> DataFrame:
     The length filter counts spaces instead of splitting, so only kept lines
     are split, once.
     """
-    session_tz = session_time_zone(lines.sparkSession)
     ids = _id_columns(lines)
     kept = lines.where(token_count("value") >= F.lit(MIN_ACCESS_TOKENS))
     tokenized = with_tokens(kept, ids, ACCESS_FIELDS_READ)
-    fields = access_fields(F.col("_tokens"), report_tz, session_tz)
+    fields = access_fields(F.col("_tokens"), report_tz)
     typed = tokenized.select(*ids, *[expr.alias(name) for name, expr in fields.items()])
     return typed.withColumn(
         "parse_error", parse_error_note(F.col("ts"), F.col("bytes"), F.col("process_ms"))
@@ -126,11 +124,10 @@ def parse_all_lines(lines: DataFrame, report_tz: str = "UTC") -> DataFrame:
 
     Lets one scan feed both the parsed reports and a count of all lines.
     """
-    session_tz = session_time_zone(lines.sparkSession)
     ids = _id_columns(lines)
     flagged = lines.withColumn("short", token_count("value") < F.lit(MIN_ACCESS_TOKENS))
     tokenized = with_tokens(flagged, [*ids, "short"], ACCESS_FIELDS_READ)
-    fields = access_fields(F.col("_tokens"), report_tz, session_tz)
+    fields = access_fields(F.col("_tokens"), report_tz)
     kept = ~F.col("short")
     typed = tokenized.select(*ids, "short", *[F.when(kept, expr).alias(name) for name, expr in fields.items()])
     note = parse_error_note(F.col("ts"), F.col("bytes"), F.col("process_ms"))

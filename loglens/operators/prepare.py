@@ -15,7 +15,6 @@ from pyspark.sql.types import StringType
 from loglens.functions.numbers import AMOUNT_TEXT
 from loglens.functions.text import blank_to_null, canonical_hex, full_match
 from loglens.functions.times import instant_of_wall, parse_wall_clock, wall_clock
-from loglens.session import session_time_zone
 
 # Default format rules of the device terms table: column -> whole-string pattern.
 DEFAULT_FORMAT_RULES = {
@@ -123,18 +122,21 @@ def profile_text_bytes(df: DataFrame, group: str, columns: list[str]) -> DataFra
 # ---- amounts -------------------------------------------------------------------
 
 def amount_value(text: Column | str) -> Column:
-    """Exact amount rounded half away from zero to 2 decimals as DECIMAL(20,2); NULL for non-numbers."""
+    """Amount rounded half away from zero to 2 decimals as DECIMAL(20,2), once and from the text; NULL for non-numbers."""
     t = F.col(text) if isinstance(text, str) else text
-    exact = F.when(t.rlike(AMOUNT_TEXT), t.try_cast("decimal(38,18)"))
-    return F.round(exact, 2).try_cast("decimal(20,2)")
+    return F.when(t.rlike(AMOUNT_TEXT), t.try_cast("decimal(38,2)").try_cast("decimal(20,2)"))
 
 
 def amount_display(text: Column | str) -> Column:
-    """Amount rounded half to even, two decimals, no grouping; ``''`` where the amount is NULL."""
+    """Amount rounded half to even, two decimals, no grouping; ``''`` where the amount is NULL.
+
+    Only an exact tie rounds differently from :func:`amount_value`.  A plain
+    number is one when a 5 and nothing but zeros follow its second decimal.
+    """
     t = F.col(text) if isinstance(text, str) else text
-    exact = F.when(t.rlike(AMOUNT_TEXT), t.try_cast("decimal(38,18)"))
-    even = F.bround(exact, 2).try_cast("decimal(20,2)")
-    return F.when(amount_value(t).isNotNull(), even.cast("string")).otherwise(F.lit(""))
+    even = F.bround(t.try_cast("decimal(38,18)"), 2).try_cast("decimal(20,2)")
+    tie = t.rlike("[eE]") | t.rlike(r"\.[0-9]{2}50*\z")
+    return F.coalesce(F.when(amount_value(t).isNotNull(), F.when(tie, even).otherwise(amount_value(t)).cast("string")), F.lit(""))
 
 
 def standardize_amounts(df: DataFrame, column: str = "fee", key: str = "term_id") -> DataFrame:
@@ -143,24 +145,24 @@ def standardize_amounts(df: DataFrame, column: str = "fee", key: str = "term_id"
 
 # ---- timestamps ----------------------------------------------------------------
 
-# Largest epoch millisecond Spark timestamps print (9999-12-31 23:59:59.999 UTC).
-MAX_EPOCH_MS = 253_402_300_799_999
+# Largest epoch millisecond a Spark timestamp holds, in the year 294247.
+MAX_EPOCH_MS = (2 ** 63 - 1) // 1000
 
 
 def instant_of_millis(millis: Column | str) -> Column:
-    """Epoch milliseconds as an instant; NULL outside the years 0001 to 9999 instead of an overflow error."""
+    """Epoch milliseconds as an instant; NULL beyond what a timestamp holds instead of an overflow error."""
     m = F.col(millis) if isinstance(millis, str) else millis
     return F.when(F.abs(m) <= F.lit(MAX_EPOCH_MS), F.timestamp_millis(m))
 
-def mixed_time_instant(text: Column | str, zone: str, session_tz: str) -> Column:
+def mixed_time_instant(text: Column | str, zone: str) -> Column:
     """Instant from ``yyyyMMddHHmmss`` or ``yyyy-MM-dd HH:mm:ss`` (wall clock in ``zone``) or 13-digit epoch ms."""
     t = F.col(text) if isinstance(text, str) else text
-    compact = instant_of_wall(parse_wall_clock(t, "yyyyMMddHHmmss", session_tz), zone, session_tz)
-    dashed = instant_of_wall(parse_wall_clock(t, "yyyy-MM-dd HH:mm:ss", session_tz), zone, session_tz)
+    compact = instant_of_wall(parse_wall_clock(t, "yyyyMMddHHmmss"), zone)
+    dashed = instant_of_wall(parse_wall_clock(t, "yyyy-MM-dd HH:mm:ss"), zone)
     return (
-        F.when(t.rlike(r"^[0-9]{14}$"), compact)
-        .when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"), dashed)
-        .when(t.rlike(r"^[0-9]{13}$"), F.timestamp_millis(t.try_cast("bigint")))
+        F.when(t.rlike(r"^[0-9]{14}\z"), compact)
+        .when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), dashed)
+        .when(t.rlike(r"^[0-9]{13}\z"), F.timestamp_millis(t.try_cast("bigint")))
     )
 
 
@@ -169,26 +171,25 @@ def epoch_seconds_half_up(millis: Column) -> Column:
     return F.round(millis.cast("decimal(20,0)") / F.lit(Decimal(1000)).cast("decimal(4,0)"), 0).cast("bigint")
 
 
-def month_start(ts: Column, zone: str, session_tz: str) -> Column:
+def month_start(ts: Column, zone: str) -> Column:
     """Midnight of the first day of ``ts``'s month in ``zone``, as an instant."""
-    first_day = F.trunc(F.to_date(wall_clock(ts, zone, session_tz)), "month")
-    return instant_of_wall(first_day.cast("timestamp_ntz"), zone, session_tz)
+    first_day = F.trunc(F.to_date(wall_clock(ts, zone)), "month")
+    return instant_of_wall(first_day.cast("timestamp_ntz"), zone)
 
 
 def normalize_timestamps(df: DataFrame, zone: str = "UTC", key: str = "term_id") -> DataFrame:
     """Conform ``paid_time`` text and ``start_ms`` epoch milliseconds to instants, epoch seconds and stamps."""
-    session_tz = session_time_zone(df.sparkSession)
-    paid_ts = mixed_time_instant("paid_time", zone, session_tz)
+    paid_ts = mixed_time_instant("paid_time", zone)
     start_ts = instant_of_millis("start_ms")
     staged = df.select(key, paid_ts.alias("paid_ts"), start_ts.alias("start_ts"), "start_ms")
     return staged.select(
         key,
         "paid_ts",
         epoch_seconds_half_up(F.unix_millis("paid_ts")).alias("paid_epoch_s"),
-        F.date_format(wall_clock("paid_ts", zone, session_tz), "yyyyMMddHHmmss").alias("paid_compact"),
+        F.date_format(wall_clock("paid_ts", zone), "yyyyMMddHHmmss").alias("paid_compact"),
         "start_ts",
         epoch_seconds_half_up(F.col("start_ms")).alias("start_epoch_s"),
-        month_start(F.col("start_ts"), zone, session_tz).alias("month_start"),
+        month_start(F.col("start_ts"), zone).alias("month_start"),
     )
 
 
@@ -202,17 +203,16 @@ def term_months(term_type: Column | str) -> Column:
     return expr
 
 
-def expires_at(start_ts: Column, term_type: Column | str, zone: str, session_tz: str) -> Column:
+def expires_at(start_ts: Column, term_type: Column | str, zone: str) -> Column:
     """``start_ts`` plus the term's months on the wall clock of ``zone``; a day past month end clamps to it."""
-    wall = wall_clock(start_ts, zone, session_tz)
-    return instant_of_wall(F.timestamp_add("MONTH", term_months(term_type), wall), zone, session_tz)
+    wall = wall_clock(start_ts, zone)
+    return instant_of_wall(F.timestamp_add("MONTH", term_months(term_type), wall), zone)
 
 
 def expiry_schedule(df: DataFrame, zone: str = "UTC", key: str = "term_id") -> DataFrame:
-    session_tz = session_time_zone(df.sparkSession)
     start_ts = instant_of_millis("start_ms")
     staged = df.select(key, "term_type", start_ts.alias("start_ts"))
-    return staged.select(key, "start_ts", expires_at(F.col("start_ts"), "term_type", zone, session_tz).alias("expires_at"))
+    return staged.select(key, "start_ts", expires_at(F.col("start_ts"), "term_type", zone).alias("expires_at"))
 
 
 # ---- all rules together ----------------------------------------------------------
@@ -220,7 +220,6 @@ def expiry_schedule(df: DataFrame, zone: str = "UTC", key: str = "term_id") -> D
 def conform_device_terms(df: DataFrame, zone: str = "UTC", rules: dict[str, str] | None = None) -> DataFrame:
     """Canonical id, amount, times, expiry and a validity flag per term row, in one projection."""
     rules = rules or DEFAULT_FORMAT_RULES
-    session_tz = session_time_zone(df.sparkSession)
     cleaned = clean_missing_values(df, ["device_sn", "fee", "paid_time", "contact", "phone", "remark"])
     start_ts = instant_of_millis("start_ms")
     conformed = cleaned.select(
@@ -228,9 +227,9 @@ def conform_device_terms(df: DataFrame, zone: str = "UTC", rules: dict[str, str]
         canonical_hex("device_sn").alias("device_id"),
         "term_type",
         amount_value("fee").alias("amount"),
-        mixed_time_instant("paid_time", zone, session_tz).alias("paid_ts"),
+        mixed_time_instant("paid_time", zone).alias("paid_ts"),
         start_ts.alias("start_ts"),
-        expires_at(start_ts, "term_type", zone, session_tz).alias("expires_at"),
+        expires_at(start_ts, "term_type", zone).alias("expires_at"),
         "contact",
         "phone",
         rule_failures(rules).alias("failed_rules"),

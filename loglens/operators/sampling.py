@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Chosen content ids up to this many rows are broadcast to fetch the sampled rows (about 32 bytes each).
-BROADCAST_CHOICES_MAX = 1_000_000
-
 
 class PopulationTooSmall(ValueError):
     """Raised when fewer rows exist than the sample size asks for."""
@@ -30,7 +27,7 @@ def sample_exact(rows: DataFrame, k: int, seed: int, columns: list[str] | None =
     128-bit content id and counted per id (a partial aggregate, so copies
     meet map-side), members are ranked by key with a per-task top-k, and
     the chosen ids (at most ``k``) are joined back to the rows to fetch
-    their content, broadcast while ``k`` is small.
+    their content.
     """
     if k < 0:
         raise ValueError("k must be at least 0")
@@ -44,8 +41,6 @@ def sample_exact(rows: DataFrame, k: int, seed: int, columns: list[str] | None =
     keyed = members.withColumn("_key", F.xxhash64(F.lit(seed), "_h1", "_h2", "_copy"))
     chosen = keyed.orderBy("_key", "_h1", "_h2", "_copy").limit(k)
     takes = chosen.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_take"))
-    if k <= BROADCAST_CHOICES_MAX:
-        takes = F.broadcast(takes)
     with_ids = rows.select(*cols, *_content_id(cols))
     matched = with_ids.join(takes, ["_h1", "_h2"], "inner")
     one_each = matched.groupBy("_h1", "_h2").agg(F.first(F.struct(*cols)).alias("_row"), F.first("_take").alias("_take"))

@@ -108,10 +108,6 @@ def entry_status(entries: list[ReportEntry]) -> dict[int, str]:
     return status
 
 
-# Reports up to this many rows are sorted in one task; larger ones get a distributed range sort.
-SINGLE_TASK_SORT_MAX_ROWS = 1_000_000
-
-
 def _row_counts(frames: dict[str, DataFrame]) -> dict[str, int]:
     """Row counts of several cached reports, computed in one job."""
     tagged = [df.select(F.lit(kind).alias("kind")) for kind, df in frames.items()]
@@ -122,18 +118,9 @@ def _row_counts(frames: dict[str, DataFrame]) -> dict[str, int]:
     return {kind: int(counts.get(kind, 0)) for kind in frames}
 
 
-def _write_report(rows: DataFrame, order, line, folder: str, n: int) -> None:
-    """Write a report's ``n`` rows as lines in order.
-
-    The count bounds the sort: a small report is sorted inside one task
-    (no sampling pass, no range shuffle); a large one gets a distributed
-    range sort.
-    """
-    if n <= SINGLE_TASK_SORT_MAX_ROWS:
-        ordered = rows.coalesce(1).sortWithinPartitions(*order)
-    else:
-        ordered = rows.orderBy(*order)
-    write_text_report(ordered.select(line.alias("line")), folder)
+def _write_report(rows: DataFrame, order, line, folder: str) -> None:
+    """Write a report's rows as lines, in order over its files."""
+    write_text_report(rows.orderBy(*order).select(line.alias("line")), folder)
 
 
 def _write_reports(frames: dict[str, DataFrame], layouts: dict, folders: dict[str, str], topic_dir: str) -> int:
@@ -143,7 +130,7 @@ def _write_reports(frames: dict[str, DataFrame], layouts: dict, folders: dict[st
         counts = _row_counts(cached)
         for kind, rows in cached.items():
             order, line = layouts[kind]
-            _write_report(rows, order, line, f"{topic_dir}/{folders[kind]}", counts[kind])
+            _write_report(rows, order, line, f"{topic_dir}/{folders[kind]}")
     finally:
         for df in cached.values():
             df.unpersist()
@@ -226,9 +213,9 @@ def ingest_access_log(lines: DataFrame, table_dir: str, quarantine_dir: str, rep
     fraction, never travel with the long ones.
     """
     long_enough = token_count("value") >= F.lit(parse.MIN_ACCESS_TOKENS)
-    short = lines.where(~long_enough).dropDuplicates(["log_file", "line_no"])
-    short.select("log_file", "line_no", "value").write.mode("overwrite").parquet(quarantine_dir)
-    kept = lines.where(long_enough).dropDuplicates(["log_file", "line_no"])
+    short = lines.where(~long_enough).select("log_file", "line_no", "value").distinct()
+    short.write.mode("overwrite").parquet(quarantine_dir)
+    kept = lines.where(long_enough).select("log_file", "line_no", "value").distinct()
     typed = parse.parse_access_log(kept, report_tz).select(*parse.PARSED_COLUMNS)
     write_day_partitioned(typed, table_dir, mode="overwrite")
 
@@ -240,7 +227,9 @@ def read_request_table(spark: SparkSession, table_dir: str, first_day: str | Non
     The reports in :mod:`loglens.operators.reports` take this table as it is,
     so daily reports need not reparse raw logs.
     """
-    table = spark.read.parquet(table_dir)
+    # Without a schema an empty table can't be read, and one without any known day has no type for it.
+    empty = spark.createDataFrame([], "log_file STRING, line_no BIGINT, value STRING")
+    table = spark.read.schema(parse.parse_access_log(empty).select(*parse.PARSED_COLUMNS).schema).parquet(table_dir)
     if first_day:
         table = table.where(F.col("day") >= F.to_date(F.lit(first_day)))
     if last_day:

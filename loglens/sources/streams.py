@@ -35,7 +35,7 @@ def kafka_options(bootstrap_servers: str, topic: str, starting_offsets: str = "l
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
     if group_id:
         options["kafka.group.id"] = group_id

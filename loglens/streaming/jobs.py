@@ -10,7 +10,7 @@ published result as a batch DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.tokens import token_count
@@ -27,12 +27,17 @@ INCREMENTAL_COLUMNS = ["log_file", "line_no", "ip", "ts", "day", "method", "url"
                        "parse_error"]
 
 
+def _landed_table(tables_dir: str, name: str) -> str:
+    """A glob that matches the table whether it is one file or a folder of files; a plain path must be a folder."""
+    return f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landed_files(spark, tables_dir, MESSAGE_SCHEMA, name_glob="log_messages.parquet")
+    return landed_files(spark, _landed_table(tables_dir, "log_messages"), MESSAGE_SCHEMA)
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landed_files(spark, tables_dir, LINE_SCHEMA, name_glob="access_log.parquet")
+    return landed_files(spark, _landed_table(tables_dir, "access_log"), LINE_SCHEMA)
 
 
 def _compacted_run(stream: DataFrame, label: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
@@ -69,37 +74,58 @@ def stream_running_word_count(spark: SparkSession, tables_dir: str, topic: str =
     return load_snapshot(spark, f"{work}/snapshots")
 
 
-HIGH_WATER_SCHEMA = "topic STRING, partition INT, max_offset BIGINT"
+SEEN_SCHEMA = "topic STRING, partition INT, from_offset BIGINT, to_offset BIGINT"
 
 
-def _high_water_marks(spark: SparkSession, folder: str, before_batch: int) -> DataFrame:
-    """Largest offset already counted per (topic, partition), as published after the newest earlier batch."""
+def _seen_ranges(spark: SparkSession, folder: str, before_batch: int) -> DataFrame:
+    """Ranges of offsets already counted per (topic, partition), as published after the newest earlier batch."""
     ids = [i for i in complete_batches(spark, folder) if i < before_batch]
     if not ids:
-        return spark.createDataFrame([], HIGH_WATER_SCHEMA)
-    return spark.read.schema(HIGH_WATER_SCHEMA).parquet(batch_folder(folder, ids[-1]))
+        return spark.createDataFrame([], SEEN_SCHEMA)
+    return spark.read.schema(SEEN_SCHEMA).parquet(batch_folder(folder, ids[-1]))
+
+
+def merged_ranges(ranges: DataFrame) -> DataFrame:
+    """The same offsets in as few ranges as possible: those that overlap or touch become one."""
+    order = Window.partitionBy("topic", "partition").orderBy("from_offset", "to_offset")
+    before = F.max("to_offset").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(F.col("from_offset") <= before + 1, 0).otherwise(1)
+    return (
+        ranges.withColumn("starts", starts).withColumn("run", F.sum("starts").over(order))
+        .groupBy("topic", "partition", "run").agg(F.min("from_offset").alias("from_offset"), F.max("to_offset").alias("to_offset"))
+        .drop("run")
+    )
+
 
+def _seen_with(seen: DataFrame, batch: DataFrame) -> DataFrame:
+    """``seen`` and the offsets of ``batch``."""
+    offsets = batch.select("topic", "partition", F.col("offset").alias("from_offset"), F.col("offset").alias("to_offset"))
+    return merged_ranges(seen.unionByName(offsets.distinct()))
 
-def unseen_records(batch: DataFrame, marks: DataFrame) -> DataFrame:
-    """Records of a batch above their partition's high-water mark, each (topic, partition, offset) once.
 
-    A topic partition delivers offsets in increasing order, so a record at
-    or below the largest offset already counted is a repeated delivery.
-    ``marks`` holds one row per topic partition, a proven small table, and
-    is broadcast.
+def unseen_records(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """Records of a batch outside the ranges already seen, each (topic, partition, offset) once.
+
+    Records may arrive in any order: a late offset below ones already
+    counted is new as long as no range holds it.
     """
-    joined = batch.join(F.broadcast(marks), ["topic", "partition"], "left")
-    fresh = joined.where(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset"))).drop("max_offset")
-    return distinct_records(fresh)
+    offsets = batch.select("topic", "partition", "offset").distinct()
+    marks = offsets.withColumn("until", F.lit(None).cast("bigint")).unionByName(
+        seen.select("topic", "partition", F.col("from_offset").alias("offset"), F.col("to_offset").alias("until")))
+    order = Window.partitionBy("topic", "partition").orderBy("offset", F.col("until").desc_nulls_last())
+    reached = F.max("until").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    repeated = marks.withColumn("reached", reached).where("until IS NULL AND reached >= offset").select(
+        "topic", "partition", "offset")
+    return distinct_records(batch.join(repeated, ["topic", "partition", "offset"], "left_anti"))
 
 
 def topic_word_count_batch(snapshots: str, offsets: str, marks: str | None = None):
     """foreachBatch step of the topic job: report offsets, add the batch's new words to the last snapshot, publish.
 
-    With ``marks`` (a folder), repeated deliveries are recognised by
-    per-partition high-water marks published next to each snapshot, so the
-    job holds no streaming state at all: its memory is one offset per
-    topic partition.  Every output is a version named by the batch id and
+    With ``marks`` (a folder), repeated deliveries are recognised by the
+    ranges of offsets seen so far, published next to each snapshot, so the
+    job holds no streaming state at all: its memory is one range per gap in
+    a topic partition.  Every output is a version named by the batch id and
     built only from versions of earlier batches, so a replayed batch
     rewrites exactly what it wrote before.
     """
@@ -111,12 +137,9 @@ def topic_word_count_batch(snapshots: str, offsets: str, marks: str | None = Non
             publish_batch(T.batch_offsets(batch, batch_id), offsets, batch_id)
             counted = batch
             if marks is not None:
-                previous = _high_water_marks(spark, marks, batch_id)
+                previous = _seen_ranges(spark, marks, batch_id)
                 counted = unseen_records(batch, previous)
-                latest = batch.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset"))
-                merged_marks = previous.unionByName(latest).groupBy("topic", "partition").agg(
-                    F.max("max_offset").alias("max_offset"))
-                publish_batch(merged_marks, marks, batch_id)
+                publish_batch(_seen_with(previous, batch), marks, batch_id)
             saved = load_snapshot(spark, snapshots, before_batch=batch_id)
             merged = merge_word_counts(saved, word_counts(counted))
             publish_batch(merged.select("word", "n"), snapshots, batch_id)
@@ -130,11 +153,9 @@ def run_topic_word_count_job(messages: DataFrame, checkpoint: str, snapshots: st
                              topic: str = T.NOTES_TOPIC, marks: str | None = None):
     """Subscribe to ``topic``, count each record once, publish full counts and partition offsets per batch.
 
-    Repeated deliveries are dropped either by per-partition high-water marks
-    kept in ``marks`` (bounded, for sources that deliver each partition in
-    offset order, such as Kafka) or, without ``marks``, by streaming
-    de-duplication state that remembers every record id (for sources
-    without that order, such as files landing out of order).
+    Repeated deliveries are dropped by the ranges of offsets seen, kept in
+    ``marks``, or, without ``marks``, by streaming de-duplication state that
+    remembers every record id.
     """
     records = T.of_topic(messages, topic)
     if marks is None:
@@ -143,10 +164,10 @@ def run_topic_word_count_job(messages: DataFrame, checkpoint: str, snapshots: st
 
 
 def topic_running_word_count_job(spark: SparkSession, tables_dir: str, topic: str = T.NOTES_TOPIC) -> DataFrame:
-    """The topic job over the records of a table folder; records of a partition arrive in offset order."""
+    """The topic job over the records of a table folder, in whatever order they arrive."""
     work = new_work_dir(spark, "topic-words")
     run_topic_word_count_job(_messages(spark, tables_dir), f"{work}/checkpoint", f"{work}/snapshots",
-                             f"{work}/offsets", topic, marks=f"{work}/high_water")
+                             f"{work}/offsets", topic, marks=f"{work}/seen")
     return load_snapshot(spark, f"{work}/snapshots")
 
 
@@ -198,7 +219,7 @@ def start_topic_word_count_job(spark: SparkSession, bootstrap_servers: str, topi
     from the checkpoint's offsets with the counts it had published.
     """
     messages = kafka_messages(spark, bootstrap_servers, topic, starting_offsets)
-    marks = f"{snapshots.rstrip('/')}_high_water"
+    marks = f"{snapshots.rstrip('/')}_seen"
     return start(messages, checkpoint, "append", foreach_batch=topic_word_count_batch(snapshots, offsets, marks),
                  available_now=False, processing_time=interval)
 
@@ -246,17 +267,15 @@ MESSAGE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 
 def dedup_messages_step(records: str, marks: str):
-    """foreachBatch step passing on the batch's records above their partition's high-water mark, once each."""
+    """foreachBatch step passing on the batch's records not seen before, once each."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            previous = _high_water_marks(spark, marks, batch_id)
+            previous = _seen_ranges(spark, marks, batch_id)
             publish_batch(unseen_records(batch, previous).select(*MESSAGE_COLUMNS), records, batch_id)
-            latest = batch.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset"))
-            merged = previous.unionByName(latest).groupBy("topic", "partition").agg(F.max("max_offset").alias("max_offset"))
-            publish_batch(merged, marks, batch_id)
+            publish_batch(_seen_with(previous, batch), marks, batch_id)
         finally:
             batch.unpersist()
 
@@ -266,9 +285,8 @@ def dedup_messages_step(records: str, marks: str):
 def run_dedup_messages(messages: DataFrame, records: str, checkpoint: str, marks: str | None = None):
     """Pass each (topic, partition, offset) on once into ``records``.
 
-    With ``marks`` the job keeps one high-water offset per topic partition
-    (bounded, for sources that deliver each partition in offset order) and
-    publishes one version per batch.  Without it, streaming de-duplication
+    With ``marks`` the job keeps the ranges of offsets seen per topic
+    partition and publishes one version per batch.  Without it, streaming de-duplication
     state remembers every record id, and an exactly-once Parquet sink
     commits each batch.
     """
@@ -289,8 +307,8 @@ def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delta_counts_step(deltas: str, marks: str, count_batch):
     """foreachBatch step appending one batch's counts as a delta version; running totals are sums of deltas.
 
-    Repeated deliveries are dropped with per-partition high-water marks, so
-    the job keeps no streaming state, and each batch writes only the keys it
+    Repeated deliveries are dropped by the ranges of offsets seen, so the
+    job keeps no streaming state, and each batch writes only the keys it
     saw (no rewrite of the whole table).  ``count_batch`` turns the batch's
     unseen records into keyed counts.
     """
@@ -299,11 +317,9 @@ def delta_counts_step(deltas: str, marks: str, count_batch):
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            previous = _high_water_marks(spark, marks, batch_id)
+            previous = _seen_ranges(spark, marks, batch_id)
             publish_batch(count_batch(unseen_records(batch, previous)), deltas, batch_id)
-            latest = batch.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset"))
-            merged = previous.unionByName(latest).groupBy("topic", "partition").agg(F.max("max_offset").alias("max_offset"))
-            publish_batch(merged, marks, batch_id)
+            publish_batch(_seen_with(previous, batch), marks, batch_id)
         finally:
             batch.unpersist()
 
@@ -312,11 +328,7 @@ def delta_counts_step(deltas: str, marks: str, count_batch):
 
 def summed_deltas(spark: SparkSession, folder: str, schema: str, keys: list[str], value: str) -> DataFrame:
     """Running totals from a folder of delta versions: the sum of ``value`` per key over complete batches."""
-    ids = complete_batches(spark, folder)
-    if not ids:
-        return spark.createDataFrame([], schema)
-    versions = read_versions(spark, folder, schema).where(F.col("batch_id").isin(ids))
-    return versions.groupBy(*keys).agg(F.sum(value).alias(value))
+    return read_versions(spark, folder, schema).groupBy(*keys).agg(F.sum(value).alias(value))
 
 
 # Batch counts each access-line delta job appends: keys, count column, and how to count unseen records.
@@ -330,7 +342,7 @@ ACCESS_DELTAS = {
 def run_access_deltas(messages: DataFrame, kind: str, deltas: str, marks: str, checkpoint: str):
     """Running counts over access lines on the topic (``kind`` of :data:`ACCESS_DELTAS`) as per-batch deltas.
 
-    Bounded state: per-partition high-water marks replace record dedup
+    Bounded state: ranges of offsets seen replace record dedup
     state, and the counts live in the delta versions instead of a state
     store.  Read the totals with :func:`access_delta_totals`.
     """
@@ -352,22 +364,25 @@ def run_failed_requests_deltas(messages: DataFrame, deltas: str, marks: str, che
     return run_access_deltas(messages, "failed_requests", deltas, marks, checkpoint)
 
 
+def _access_delta_run(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+    work = new_work_dir(spark, kind.replace("_", "-"))
+    run_access_deltas(_messages(spark, tables_dir), kind, f"{work}/deltas", f"{work}/seen", f"{work}/checkpoint")
+    return access_delta_totals(spark, kind, f"{work}/deltas")
+
+
 def stream_failed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running failed-request counts per URL over access lines on the topic, each record once."""
-    return _compacted_run(T.failed_url_counts(_messages(spark, tables_dir)), "stream-failed", ["url"], ["hits"],
-                          "url STRING, hits BIGINT")
+    return _access_delta_run(spark, tables_dir, "failed_requests")
 
 
 def stream_ip_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running request counts per client IP over access lines on the topic, each record once."""
-    return _compacted_run(T.ip_counts(_messages(spark, tables_dir)), "stream-ips", ["ip"], ["hits"],
-                          "ip STRING, hits BIGINT")
+    return _access_delta_run(spark, tables_dir, "ip_hits")
 
 
 def stream_hourly_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Successful views per UTC hour of request time and URL over access lines on the topic."""
-    return _compacted_run(T.hourly_page_views(_messages(spark, tables_dir)), "hourly-views", ["hour_start", "url"],
-                          ["views"], "hour_start TIMESTAMP, url STRING, views BIGINT")
+    return _access_delta_run(spark, tables_dir, "hourly_page_views")
 
 
 # ---- incremental ingest ------------------------------------------------------------
@@ -394,4 +409,6 @@ def access_log_incremental_ingest(spark: SparkSession, tables_dir: str) -> DataF
     """Incremental ingest of the folder's ``access_log`` as arriving files; returns the table."""
     work = new_work_dir(spark, "incremental-ingest")
     run_incremental_ingest(_lines(spark, tables_dir), f"{work}/requests", f"{work}/quarantine", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/requests").select(*INCREMENTAL_COLUMNS)
+    empty = spark.createDataFrame([], LINE_SCHEMA)
+    schema = parse.parse_access_log(empty).select(*INCREMENTAL_COLUMNS).schema
+    return spark.read.schema(schema).parquet(f"{work}/requests").select(*INCREMENTAL_COLUMNS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglens.sinks.snapshots import publish_batch
+from loglens.sources.snapshots import complete_batches
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -72,8 +73,11 @@ def publisher(folder: str) -> Callable[[DataFrame, int], None]:
 
 
 def read_versions(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Every published batch version with its ``batch_id``."""
-    return spark.read.schema(schema + ", batch_id BIGINT").parquet(folder)
+    """Every batch version under ``folder`` whose write finished, with its ``batch_id``."""
+    ids = complete_batches(spark, folder)
+    if not ids:
+        return spark.createDataFrame([], schema + ", batch_id BIGINT")
+    return spark.read.schema(schema + ", batch_id BIGINT").parquet(folder).where(F.col("batch_id").isin(ids))
 
 
 def latest_per_key(changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

@@ -101,7 +101,7 @@ def test_request_day_edges(spark):
     ]
     got = {r.line_no: (r.ts, r.day) for r in parse.request_day(lines_df(spark, lines)).collect()}
     assert got[1][1] == dt.date(2017, 5, 13)
-    assert got[2][1] == dt.date(2017, 5, 2)
+    assert got[2] == (None, None)  # a day has two digits
     assert got[3] == (None, None)
     assert got[4] == (None, None)
     assert got[5][0] == dt.datetime(2017, 5, 12, 7, 0)

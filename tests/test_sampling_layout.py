@@ -79,9 +79,8 @@ def test_top_k_per_group_matches_brute_force(spark):
     assert got == sorted(expected)
 
 
-def test_sequence_distributed_path_matches_single_task(spark):
+def test_sequence_does_not_depend_on_partitions(spark):
     df = spark.createDataFrame([(f"u{i % 41}", i % 5) for i in range(500)], "url STRING, hits BIGINT").distinct()
-    small = [(r.seq, r.url, r.hits) for r in with_sequence(df, report_order("url_count")).collect()]
-    large = [(r.seq, r.url, r.hits) for r in with_sequence(df.repartition(4), report_order("url_count"),
-                                                           single_task_max=0).collect()]
-    assert small == large and [s for s, _, _ in small] == list(range(1, len(small) + 1))
+    one, many = ([(r.seq, r.url, r.hits) for r in with_sequence(df.repartition(n), report_order("url_count")).collect()]
+                 for n in (1, 4))
+    assert one == many and [s for s, _, _ in one] == list(range(1, len(one) + 1))

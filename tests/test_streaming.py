@@ -73,7 +73,7 @@ def test_topic_job_counts_each_record_once(spark, scratch, with_marks):
     assert {r.word: r.n for r in load_snapshot(spark, snaps).collect()} == {"a": 4, "b": 2, "c": 2}
     starts = {(r.batch_id, r.partition): r.start_offset for r in spark.read.parquet(offsets).collect()}
     assert starts[(0, 0)] == 0 and starts[(0, 1)] == 1 and starts[(1, 0)] == 2
-    # With high-water marks the report shows the batch as delivered, replayed offset included.
+    # The report shows the batch as delivered, replayed offset included.
     assert starts[(2, 0)] == (2 if with_marks else 3)
 
 
