@@ -18,7 +18,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm.text_arrays import text_blocks
@@ -88,10 +89,28 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(counts.astype(np.int64))], ["model", "gram", "n"])
 
 
+def _perplexity(tables: Broadcast, text: Column, model: Column) -> Column:
+    """Perplexity per character under the named models; null for a text of fewer than four characters."""
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array, models: pa.Array) -> pa.Array:
+        names = models.dictionary_encode()
+        codes = names.indices.to_numpy(zero_copy_only=False)
+        stacked = np.stack([tables.value[name] for name in names.dictionary.to_pylist()])
+        out = np.full(len(texts), np.nan)
+        for first, row, grams, rows in _grams(texts):
+            totals = np.bincount(row, weights=stacked[codes[first + row], grams], minlength=rows)
+            sizes = np.bincount(row, minlength=rows)
+            out[first:first + rows] = np.exp(-totals / np.where(sizes, sizes, np.nan))
+        return pa.array(out, from_pandas=True)
+
+    return score(F.coalesce(text, F.lit("")), model)
+
+
 class QualityModel:
     """Perplexity by language, and the highest accepted one of each."""
 
-    def __init__(self, spark, tables: dict[str, np.ndarray], limits: dict[str, float]):
+    def __init__(self, spark: SparkSession, tables: dict[str, np.ndarray], limits: dict[str, float]):
         self.tables = spark.sparkContext.broadcast(tables)
         self.languages = [name for name in tables if name != OTHERS]
         self.limits = limits
@@ -101,21 +120,7 @@ class QualityModel:
 
     def perplexity(self, text: Column, lang: Column) -> Column:
         """Perplexity per character; null for a text of fewer than four characters."""
-        tables = self.tables
-
-        @F.arrow_udf("double")
-        def score(texts: pa.Array, models: pa.Array) -> pa.Array:
-            names = models.dictionary_encode()
-            codes = names.indices.to_numpy(zero_copy_only=False)
-            stacked = np.stack([tables.value[name] for name in names.dictionary.to_pylist()])
-            out = np.full(len(texts), np.nan)
-            for first, row, grams, rows in _grams(texts):
-                totals = np.bincount(row, weights=stacked[codes[first + row], grams], minlength=rows)
-                sizes = np.bincount(row, minlength=rows)
-                out[first:first + rows] = np.exp(-totals / np.where(sizes, sizes, np.nan))
-            return pa.array(out, from_pandas=True)
-
-        return score(F.coalesce(text, F.lit("")), self.model_of(lang))
+        return _perplexity(self.tables, text, self.model_of(lang))
 
     def accepts(self, perplexity: Column, lang: Column) -> Column:
         """Whether a perplexity is within its language's limit.  A text too short to have one is accepted."""
@@ -134,7 +139,10 @@ def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def train_quality_model(trusted: DataFrame) -> QualityModel:
     """Count all of ``trusted`` (``text, lang``) and fit the models and their limits.
 
-    Without any trusted text nothing is known, and every document is accepted.
+    A text is less surprising to a model that has counted it.  So the limits
+    come from two further models, each of one half of the texts, that score the
+    other half.  Without any trusted text nothing is known, and every document
+    is accepted.
     """
     spark = trusted.sparkSession
     kept = f"{new_work_dir(spark, 'quality')}/trusted"
@@ -143,16 +151,19 @@ def train_quality_model(trusted: DataFrame) -> QualityModel:
     shares = trusted.groupBy("lang").count()
     total = shares.agg(F.sum("count")).first()[0] or 0
     common = [r["lang"] for r in shares.where(F.col("count") >= MIN_LANGUAGE_SHARE * total).collect() if r["lang"] != OTHERS]
-    by_language = trusted.select("text", F.when(F.col("lang").isin(common), F.col("lang")).otherwise(OTHERS).alias("model"))
-    counts = (by_language.mapInArrow(_count, "model string, gram long, n long")
+    name = F.when(F.col("lang").isin(common), F.col("lang")).otherwise(OTHERS)
+    half = F.pmod(F.xxhash64("text"), F.lit(2)).cast("string")
+    counts = (trusted.select("text", F.concat(half, name).alias("model")).mapInArrow(_count, "model string, gram long, n long")
               .groupBy("model", "gram").agg(F.sum("n").alias("n")).toPandas())
-    grams = {name: np.zeros(CLASSES ** ORDER) for name in (*common, OTHERS)}
-    for name, rows in counts.groupby("model"):
-        grams[name][rows["gram"]] = rows["n"]
-    grams[OTHERS] = sum(grams.values())
-    model = QualityModel(spark, {name: kneser_ney(c) for name, c in grams.items()}, {})
-    scored = trusted.select(model.model_of(F.col("lang")).alias("model"),
-                            model.perplexity(F.col("text"), F.col("lang")).alias("perplexity"))
+    grams = {h + name: np.zeros(CLASSES ** ORDER) for h in "01" for name in (*common, OTHERS)}
+    for key, rows in counts.groupby("model"):
+        grams[key][rows["gram"]] = rows["n"]
+    for h in "01":
+        grams[h + OTHERS] = sum(grams[h + name] for name in (*common, OTHERS))
+    model = QualityModel(spark, {name: kneser_ney(grams["0" + name] + grams["1" + name]) for name in (*common, OTHERS)}, {})
+    halves = spark.sparkContext.broadcast({key: kneser_ney(c) for key, c in grams.items()})
+    other_half = F.when(half == "0", "1").otherwise("0")
+    scored = trusted.select(name.alias("model"), _perplexity(halves, F.col("text"), F.concat(other_half, name)).alias("perplexity"))
     limits = scored.groupBy("model").agg(F.percentile_approx("perplexity", ACCEPTED_QUANTILE, 100_000).alias("limit"))
     model.limits = {r["model"]: r["limit"] for r in limits.collect() if r["limit"] is not None}
     return model
