@@ -31,11 +31,12 @@ def _session(master: str | None) -> SparkSession:
 
 
 def _table_jobs() -> dict:
-    from loglens.plans import access_jobs, ip_jobs, message_jobs, report_jobs, terms_jobs
+    from loglens.plans import access_jobs, ip_jobs, message_jobs, report_jobs, summary_jobs, terms_jobs
     from loglens.streaming import jobs as stream_jobs
+    from loglens.streaming import positions
 
     jobs = {}
-    for module in (access_jobs, terms_jobs, message_jobs, ip_jobs, report_jobs, stream_jobs):
+    for module in (access_jobs, terms_jobs, message_jobs, ip_jobs, report_jobs, summary_jobs, stream_jobs, positions):
         for name in dir(module):
             fn = getattr(module, name)
             code = getattr(fn, "__code__", None)

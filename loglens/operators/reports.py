@@ -142,6 +142,21 @@ def daily_url_summary(parsed: DataFrame) -> DataFrame:
     )
 
 
+def daily_url_outcomes(parsed: DataFrame) -> DataFrame:
+    """The daily URL summary of successful requests, with the number of ``failed`` ones, in one aggregation."""
+    ok = F.col("status") == F.lit(SUCCESS_STATUS)
+    measured = parsed.select("day", "url", ok.alias("ok"), *[F.when(ok, F.col(c)).alias(c) for c in ("process_ms", "bytes")])
+    sums = measured.groupBy("day", "url").agg(
+        F.count_if("ok").alias("views"),
+        exact_sum("process_ms").alias("_ms_sum"),
+        F.count("process_ms").alias("_ms_n"),
+        exact_sum("bytes").alias("_bytes"),
+        F.count_if(~F.col("ok")).alias("failed"),
+    )
+    return sums.select("day", "url", "views", floor_mean("_ms_sum", "_ms_n").alias("avg_ms"),
+                       kilobytes(F.col("_bytes")).alias("kb"), "failed")
+
+
 def daily_latency(parsed: DataFrame) -> DataFrame:
     """``day, url, views, avg_ms``: rows without latency count as views but stay out of the mean."""
     return daily_url_summary(parsed).select("day", "url", "views", "avg_ms")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.tokens import token_array, token_at, token_count
 from loglens.functions.urls import normalize_url
-from loglens.operators import formatting, layout, logfiles, parse, quantiles, reports, sampling, text_counts
+from loglens.operators import formatting, layout, logfiles, parse, quantiles, reports, sampling, text_counts, visits
 from loglens.operators.ordering import report_order, with_sequence
 from loglens.sources.tables import access_log
 
@@ -255,3 +255,15 @@ def ip_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_host_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and failed requests per URL host of absolute URLs, to see load and errors per edge host."""
     return reports.url_host_hits(_parsed(spark, tables_dir))
+
+
+# ---- visits ---------------------------------------------------------------------
+
+def client_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each client's requests grouped into visits, to see how long and how intensively clients use the console."""
+    return visits.client_sessions(_parsed(spark, tables_dir), gap_minutes)
+
+
+def broken_link_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages that send clients to missing URLs, so that their links can be repaired."""
+    return visits.broken_link_sources(access_log(spark, tables_dir))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def save_as_table(df: DataFrame, database: str, table: str, mode: str = "overwrite",
@@ -27,3 +30,13 @@ def catalog_tables(spark: SparkSession, database: str) -> DataFrame:
     out of the answer.
     """
     return spark.sql(f"SHOW TABLES IN `{database}`").where("NOT isTemporary")
+
+
+def table_row_counts(spark: SparkSession, database: str) -> DataFrame:
+    """``table_name, rows`` of every table in a database, to check what a run has saved."""
+    counts = [
+        spark.table(f"`{database}`.`{t.tableName}`").agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(t.tableName.lower()).alias("table_name"), "rows")
+        for t in catalog_tables(spark, database).collect()
+    ]
+    return reduce(DataFrame.unionAll, counts) if counts else spark.createDataFrame([], "table_name STRING, rows BIGINT")

@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["access_log", "log_messages", "ip_statistic", "count_snapshots", "device_terms", "report_jobs"]
+TABLES = ["access_log", "log_messages", "ip_statistic", "count_snapshots", "device_terms", "report_jobs",
+          "landed_messages", "committed_offsets"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
