@@ -180,7 +180,8 @@ def run_configured_reports(
                 folders = ACCESS_REPORT_FOLDERS
             report_total = _write_reports(frames, layouts, folders, topic_dir)
             if echo and e.analysis == "ip_hits":
-                print_lines(spark.read.text(f"{topic_dir}/ipHits").withColumnRenamed("value", "line"))
+                order, line = layouts["ip_hits"]
+                print_lines(frames["ip_hits"].orderBy(*order).select(line.alias("line")))
         finally:
             summary.unpersist()
         results.append((e.job_id, e.topic, e.analysis, "ran", int(source_lines), report_total))

@@ -18,26 +18,41 @@ def _fs(spark: SparkSession, folder: str):
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def complete_batches(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids under ``folder`` whose write finished (``_SUCCESS`` present), ascending."""
+def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids under ``folder``, finished or not, ascending; one listing."""
     path, fs = _fs(spark, folder)
     if not fs.exists(path):
         return []
-    jvm = spark.sparkContext._jvm
-    ids = []
-    for status in fs.listStatus(path):
-        m = _BATCH_DIR.search(status.getPath().getName())
-        if m and status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(m.group(1)))
-    return sorted(ids)
+    found = [_BATCH_DIR.search(status.getPath().getName()) for status in fs.listStatus(path)]
+    return sorted(int(m.group(1)) for m in found if m)
+
+
+def _is_complete(spark: SparkSession, folder: str, batch_id: int) -> bool:
+    path, fs = _fs(spark, f"{folder.rstrip('/')}/batch_id={batch_id}/_SUCCESS")
+    return bool(fs.exists(path))
+
+
+def complete_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids under ``folder`` whose write finished (``_SUCCESS`` present), ascending."""
+    return [i for i in _batch_ids(spark, folder) if _is_complete(spark, folder, i)]
+
+
+def newest_version(spark: SparkSession, folder: str, schema: str | StructType, before_batch: int | None = None) -> DataFrame:
+    """The newest complete version (older than ``before_batch`` if given); empty if none.
+
+    Versions are checked from the newest backwards, so the work doesn't grow
+    with the number of past batches beyond one folder listing.
+    """
+    earlier = (i for i in reversed(_batch_ids(spark, folder)) if before_batch is None or i < before_batch)
+    newest = next((i for i in earlier if _is_complete(spark, folder, i)), None)
+    if newest is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/batch_id={newest}")
 
 
 def load_snapshot(spark: SparkSession, folder: str, before_batch: int | None = None) -> DataFrame:
     """The newest complete snapshot (older than ``before_batch`` if given) as ``word, n``; empty if none."""
-    ids = [i for i in complete_batches(spark, folder) if before_batch is None or i < before_batch]
-    if not ids:
-        return spark.createDataFrame([], COUNT_SCHEMA)
-    return spark.read.schema(COUNT_SCHEMA).parquet(f"{folder.rstrip('/')}/batch_id={ids[-1]}").select("word", "n")
+    return newest_version(spark, folder, COUNT_SCHEMA, before_batch).select("word", "n")
 
 
 def newest_snapshot_rows(snapshots: DataFrame) -> DataFrame:

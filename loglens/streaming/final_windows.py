@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.sinks.snapshots import batch_folder, publish_batch
-from loglens.sources.snapshots import complete_batches
+from loglens.sinks.snapshots import publish_batch
+from loglens.sources.snapshots import newest_version
 from loglens.streaming.runner import read_versions, run_to_end
 from loglens.streaming.transforms import ACCESS_TOPIC, of_topic
 
@@ -15,12 +15,6 @@ NEWEST = "newest BIGINT"
 MICROS = 1_000_000
 
 
-def _before(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
-    """What the newest batch before ``batch_id`` published."""
-    ids = [i for i in complete_batches(spark, folder) if i < batch_id]
-    return spark.read.schema(schema).parquet(batch_folder(folder, ids[-1])) if ids else spark.createDataFrame([], schema)
-
-
 def final_windows_step(out: str, lateness_seconds: int, window_seconds: int):
     """foreachBatch step publishing ``final``, ``dropped``, ``open`` and ``newest`` under ``out``.
 
@@ -39,7 +33,7 @@ def final_windows_step(out: str, lateness_seconds: int, window_seconds: int):
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        row = _before(spark, f"{out}/newest", batch_id, NEWEST).first()
+        row = newest_version(spark, f"{out}/newest", NEWEST, batch_id).first()
         before = row["newest"] if row else None
         counts = batch.groupBy(F.window("timestamp", f"{window_seconds} seconds")["start"].alias("window_start")).agg(
             F.count(F.lit(1)).alias("records"), F.max(F.unix_micros("timestamp")).alias("newest")).persist()
@@ -47,7 +41,7 @@ def final_windows_step(out: str, lateness_seconds: int, window_seconds: int):
             newest = max(filter(lambda x: x is not None, [before, counts.agg(F.max("newest")).first()[0]]), default=None)
             late = ended(limit_at(before))
             publish_batch(counts.where(late).select("window_start", "records"), f"{out}/dropped", batch_id)
-            carried = _before(spark, f"{out}/open", batch_id, COUNTS)
+            carried = newest_version(spark, f"{out}/open", COUNTS, batch_id)
             windows = carried.unionByName(counts.where(~late).select("window_start", "records")).groupBy("window_start").agg(
                 F.sum("records").alias("records"))
             done = ended(limit_at(newest))

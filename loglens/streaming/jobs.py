@@ -17,8 +17,8 @@ from loglens.functions.tokens import token_count
 from loglens.operators import parse
 from loglens.operators.messages import distinct_records, merge_word_counts, word_counts
 from loglens.session import new_work_dir
-from loglens.sinks.snapshots import batch_folder, publish_batch
-from loglens.sources.snapshots import complete_batches, load_snapshot
+from loglens.sinks.snapshots import publish_batch
+from loglens.sources.snapshots import load_snapshot, newest_version
 from loglens.sources.streams import LINE_SCHEMA, MESSAGE_SCHEMA, kafka_messages, landed_files, socket_lines
 from loglens.streaming import transforms as T
 from loglens.streaming.runner import latest_per_key, publisher, read_versions, run_to_end, start
@@ -79,10 +79,7 @@ SEEN_SCHEMA = "topic STRING, partition INT, from_offset BIGINT, to_offset BIGINT
 
 def _seen_ranges(spark: SparkSession, folder: str, before_batch: int) -> DataFrame:
     """Ranges of offsets already counted per (topic, partition), as published after the newest earlier batch."""
-    ids = [i for i in complete_batches(spark, folder) if i < before_batch]
-    if not ids:
-        return spark.createDataFrame([], SEEN_SCHEMA)
-    return spark.read.schema(SEEN_SCHEMA).parquet(batch_folder(folder, ids[-1]))
+    return newest_version(spark, folder, SEEN_SCHEMA, before_batch)
 
 
 def merged_ranges(ranges: DataFrame) -> DataFrame:
