@@ -18,7 +18,7 @@ from loglens.sources.tables import read_table
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality model rejects."""
-    return accepted_documents(docs, jobs.quality_model(spark, tables_dir))
+    return accepted_documents(docs, read_table(spark, tables_dir, "labels"))
 
 
 def keep_distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -54,15 +54,9 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ngram_join.near_duplicate_classes(read_table(spark, tables_dir, "documents"))
 
 
-def quality_model(spark: SparkSession, tables_dir: str) -> quality.QualityModel:
-    """A model of all documents labelled good and not toxic."""
-    trusted = quality.trusted_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
-    return quality.train_quality_model(trusted)
-
-
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Perplexity of every document, and whether it is accepted."""
-    return quality.classify_quality(read_table(spark, tables_dir, "documents"), quality_model(spark, tables_dir))
+    return quality.classify_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")).drop("digest")
 
 
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,15 +1,19 @@
 """Quality classifier: an interpolated modified Kneser-Ney model of trusted text.
 
-The model predicts each character from the three before it.  Characters are
-reduced to 32 classes: the letters a to z, upper case, other scripts, digits,
-white space, sentence punctuation and other signs.  That keeps every count
-table at 32^4 entries however much text is counted, so a model has a fixed size
-and can be sent to every task.  Counts cover all trusted text.  Each language
-with at least 1% of the trusted texts has its own model, so there are at most
-100; the others share one over everything.
-
-A document is rejected when its perplexity is above what nearly all trusted
-texts of its language have.
+The model predicts each byte of a text from the three before it.  Its counts
+come from all documents that labels call good, and stay a distributed table
+throughout:
+
+1. One pass counts the four-byte grams of all texts, with how often each stands
+   in trusted ones.
+2. Joins of a gram with its history and its shorter ending give probabilities.
+3. A second pass sends each block's grams, packed with the rows they stand in,
+   to the shard that holds their probabilities.  Sums come back by text.
+
+A text is less surprising to a model that has counted it.  So trusted texts are
+dealt into two halves by digest, each half has its own model, and every text is
+scored by the half that it isn't, or wouldn't be, in.  A document is rejected
+when its perplexity is above what nearly all trusted texts of its language have.
 """
 
 from __future__ import annotations
@@ -18,163 +22,207 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.text_arrays import text_blocks
 from loglens.session import new_work_dir
 
-CLASSES = 32
+#: Bytes in a gram.
 ORDER = 4
-#: Least share of the trusted texts for a language to have its own model.
+#: Parts of the table of probabilities, an odd number as grams are dealt by remainder.  More parts make tasks smaller,
+#: and more sums come back.
+SHARDS = 7
+#: Least share of the trusted texts for a language to have its own limit.
 MIN_LANGUAGE_SHARE = 0.01
 #: Quantile of the trusted texts' perplexity, by language, up to which documents are accepted.
 ACCEPTED_QUANTILE = 0.997
-#: Name of the model for every other language.
-OTHERS = ""
-
-_UPPER, _FOREIGN, _DIGIT, _SPACE, _STOP, _SIGN, _SKIP = 26, 27, 28, 29, 30, 31, 255
-_CLASS_OF = np.full(256, _SIGN, dtype=np.uint8)
-_CLASS_OF[ord("a"):ord("z") + 1] = np.arange(26)
-_CLASS_OF[ord("A"):ord("Z") + 1] = _UPPER
-_CLASS_OF[ord("0"):ord("9") + 1] = _DIGIT
-_CLASS_OF[[0x20, *range(0x09, 0x0E)]] = _SPACE
-_CLASS_OF[[ord(c) for c in ".,;:'\"!?()-"]] = _STOP
-_CLASS_OF[0x80:0xC0] = _SKIP  # all but the first byte of a character outside ASCII
-_CLASS_OF[0xC0:] = _FOREIGN
-
-
-def _grams(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
-    """For each block of texts: first row, row of each four-character window, the window's number, rows."""
+#: So many ids of trusted documents, 8 bytes each, are sent to every task; more are joined by a shuffle.
+MAX_SENT_IDS = 5_000_000
+
+
+def _grams(column: pa.Array, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each block of texts: gram, row and count of the distinct grams of each wanted row, sorted by gram and row."""
     for block in text_blocks(column):
-        classes = _CLASS_OF[block.data]
-        solid = classes != _SKIP
-        bounds = np.concatenate([[0], np.cumsum(solid)])[block.offsets]
-        codes = classes[solid].astype(np.int32)
-        n = max(len(codes) - ORDER + 1, 0)
-        grams = np.zeros(n, dtype=np.int32)
-        for j in range(ORDER):
-            grams = grams * CLASSES + codes[j:j + n]
-        row = np.repeat(np.arange(block.rows), np.diff(bounds))
+        n = max(len(block.data) - ORDER + 1, 0)
+        row = np.repeat(np.arange(block.rows), np.diff(block.offsets))
         inside = row[:n] == row[ORDER - 1:] if n else np.zeros(0, bool)
-        yield block.first, row[:n][inside], grams[inside], block.rows
-
-
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Log probability of every window's last class given the ones before it, from window counts."""
-    levels = [counts.reshape((CLASSES,) * ORDER).astype(np.float64)]
-    while levels[-1].ndim > 1:  # below the top, a history counts by the number of classes seen before it
-        levels.append((levels[-1] > 0).sum(axis=0).astype(np.float64))
-    p = np.full(CLASSES, 1.0 / CLASSES)
-    for c in reversed(levels):
-        n = [max(float((c == k).sum()), 1.0) for k in (1, 2, 3, 4)]
-        y = n[0] / (n[0] + 2 * n[1])
-        discounts = [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)]
-        discount = np.select([c == 0, c == 1, c == 2], [0.0, discounts[0], discounts[1]], discounts[2])
-        total = c.sum(axis=-1, keepdims=True)
-        seen = np.maximum(total, 1)
-        p = np.where(total > 0, (c - discount) / seen + discount.sum(axis=-1, keepdims=True) / seen * p, p)
-    return np.log(p).astype(np.float32).ravel()
+        inside &= wanted[block.first + row[:n]]
+        gram = np.zeros(n, np.int64)
+        for j in range(ORDER):
+            gram = gram << 8 | block.data[j:j + n]
+        keys, counts = np.unique(gram[inside] * block.rows + row[:n][inside], return_counts=True)
+        yield keys // block.rows, block.first + keys % block.rows, counts
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Grams of all texts, and their counts in either half of the trusted ones."""
     for batch in batches:
-        names = batch.column("model").dictionary_encode()
-        codes = names.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        for first, row, grams, _ in _grams(batch.column("text")):
-            keys, counts = np.unique(codes[first + row] * CLASSES ** ORDER + grams, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [names.dictionary.take(pa.array(keys // CLASSES ** ORDER)), pa.array(keys % CLASSES ** ORDER),
-                 pa.array(counts.astype(np.int64))], ["model", "gram", "n"])
-
-
-def _perplexity(tables: Broadcast, text: Column, model: Column) -> Column:
-    """Perplexity per character under the named models; null for a text of fewer than four characters."""
-
-    @F.arrow_udf("double")
-    def score(texts: pa.Array, models: pa.Array) -> pa.Array:
-        names = models.dictionary_encode()
-        codes = names.indices.to_numpy(zero_copy_only=False)
-        stacked = np.stack([tables.value[name] for name in names.dictionary.to_pylist()])
-        out = np.full(len(texts), np.nan)
-        for first, row, grams, rows in _grams(texts):
-            totals = np.bincount(row, weights=stacked[codes[first + row], grams], minlength=rows)
-            sizes = np.bincount(row, minlength=rows)
-            out[first:first + rows] = np.exp(-totals / np.where(sizes, sizes, np.nan))
-        return pa.array(out, from_pandas=True)
-
-    return score(F.coalesce(text, F.lit("")), model)
-
-
-class QualityModel:
-    """Perplexity by language, and the highest accepted one of each."""
-
-    def __init__(self, spark: SparkSession, tables: dict[str, np.ndarray], limits: dict[str, float]):
-        self.tables = spark.sparkContext.broadcast(tables)
-        self.languages = [name for name in tables if name != OTHERS]
-        self.limits = limits
-
-    def model_of(self, lang: Column) -> Column:
-        return F.when(lang.isin(self.languages), lang).otherwise(OTHERS) if self.languages else F.lit(OTHERS)
-
-    def perplexity(self, text: Column, lang: Column) -> Column:
-        """Perplexity per character; null for a text of fewer than four characters."""
-        return _perplexity(self.tables, text, self.model_of(lang))
-
-    def accepts(self, perplexity: Column, lang: Column) -> Column:
-        """Whether a perplexity is within its language's limit.  A text too short to have one is accepted."""
-        inside = F.lit(True)
-        for name, limit in self.limits.items():
-            inside = F.when(self.model_of(lang) == name, perplexity <= limit).otherwise(inside)
-        return F.coalesce(inside, F.lit(True))
-
-
-def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents that every label on them calls good and not toxic."""
+        half = batch.column("digest").to_numpy() & 1
+        trusted = batch.column("trusted").to_numpy(zero_copy_only=False)
+        for gram, row, n in _grams(batch.column("text"), np.ones(len(batch), bool)):
+            starts = np.flatnonzero(np.diff(gram, prepend=-1))
+            sums = [np.add.reduceat(n * (trusted[row] & (half[row] == h)), starts) if len(starts) else starts for h in (0, 1)]
+            yield pa.RecordBatch.from_arrays([pa.array(gram[starts]), *map(pa.array, sums)], ["gram", "c0", "c1"])
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """Small numbers as four runs of bytes, of which the higher ones are nearly all zero and compress well."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+
+
+_PACKET = "part int, shard int, digests binary, grams binary, sizes binary, steps binary, counts binary"
+
+
+def _pack(parts: int):
+    """Each block's grams by shard, with the rows that hold them as steps from one to the next."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = batch.column("digest").to_numpy()
+            first_copy = np.zeros(len(batch), bool)
+            first_copy[np.unique(digests, return_index=True)[1]] = True
+            for gram, row, n in _grams(batch.column("text"), first_copy):
+                shard = gram % SHARDS
+                for s in np.unique(shard).tolist():
+                    here = np.flatnonzero(shard == s)
+                    g, rows = gram[here], row[here]
+                    texts, at = np.unique(rows, return_inverse=True)
+                    starts = np.flatnonzero(np.diff(g, prepend=-1))
+                    steps = np.diff(at, prepend=0)
+                    steps[starts] = at[starts]
+                    part = int(digests[texts[0]]) % parts
+                    values = [part, s, digests[texts].tobytes(), g[starts].tobytes(),
+                              _planes(np.diff(starts, append=len(g))), _planes(steps), _planes(n[here])]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([v], pa.int32() if isinstance(v, int) else pa.binary()) for v in values],
+                        ["part", "shard", "digests", "grams", "sizes", "steps", "counts"])
+    return run
+
+
+def _add_up(packets: pa.Table, table: pa.Table) -> pa.Table:
+    """Log probability and number of the grams of each text, as far as one shard has them."""
+    order = np.argsort(table.column("gram").to_numpy())
+    known = table.column("gram").to_numpy()[order]
+    by_half = np.stack([table.column(name).to_numpy()[order] for name in ("p1", "p0")])  # a half is scored by the other
+    out: list[list[np.ndarray]] = [[np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0)]]
+    for packet in packets.to_pylist():
+        digests, sizes = np.frombuffer(packet["digests"], np.int64), _numbers(packet["sizes"])
+        starts = np.cumsum(sizes) - sizes
+        walked = np.cumsum(_numbers(packet["steps"]))
+        before = walked[starts] - _numbers(packet["steps"])[starts]
+        text = walked - np.repeat(before, sizes)
+        place = np.repeat(np.searchsorted(known, np.frombuffer(packet["grams"], np.int64)), sizes)
+        n = _numbers(packet["counts"])
+        out[0].append(digests)
+        out[1].append(np.bincount(text, n * by_half[digests[text] & 1, place], len(digests)))
+        out[2].append(np.bincount(text, n, len(digests)))
+    return pa.table(dict(zip(("digest", "total", "n"), map(np.concatenate, out))))
+
+
+def gram_probabilities(counts: DataFrame, order: int = ORDER) -> DataFrame:
+    """Log probability of each gram's last byte after the others: ``gram, p0, p1``.
+
+    ``counts`` has ``gram, c0, c1``: grams of ``order`` bytes as numbers, with
+    their counts in two sets of texts, for each of which there is a model.  A
+    gram with count 0 gets what the shorter ones leave it.
+    """
+    spark = counts.sparkSession
+    work = new_work_dir(spark, "quality")
+    levels = {order: counts}
+    for k in range(order, 0, -1):
+        levels[k].write.parquet(f"{work}/{k}")
+        levels[k] = spark.read.parquet(f"{work}/{k}")
+        # Below the top, a gram counts by the number of bytes seen before it.
+        levels[k - 1] = levels[k].groupBy((F.col("gram") % 256 ** (k - 1)).alias("gram")).agg(
+            *(F.count_if(F.col(c) > 0).alias(c) for c in ("c0", "c1")))
+    known = None
+    for k in range(1, order + 1):
+        frequencies = levels[k].agg(*(F.count_if(F.col(f"c{h}") == i).alias(f"n{h}{i}") for h in (0, 1) for i in (1, 2, 3, 4))).first()
+        cut = {h: _discount(F.col(f"c{h}"), [max(frequencies[f"n{h}{i}"], 1) for i in (1, 2, 3, 4)]) for h in (0, 1)}
+        history = F.shiftright("gram", 8).alias("history")
+        cuts = levels[k].select("gram", history, (F.col("gram") % 256 ** (k - 1)).alias("ending"), "c0", "c1",
+                                cut[0].alias("d0"), cut[1].alias("d1"))
+        totals = cuts.groupBy("history").agg(*(F.sum(f"{x}{h}").alias(f"{x}{h}_all") for x in "cd" for h in (0, 1)))
+        joined = cuts.join(totals, "history")
+        joined = joined.join(known, "ending") if known else joined.withColumns({"q0": F.lit(1 / 256), "q1": F.lit(1 / 256)})
+        p = [F.when(F.col(f"c{h}_all") > 0, (F.col(f"c{h}") - F.col(f"d{h}") + F.col(f"d{h}_all") * F.col(f"q{h}")) / F.col(f"c{h}_all"))
+             .otherwise(F.col(f"q{h}")) for h in (0, 1)]
+        known = joined.select(F.col("gram").alias("ending"), p[0].alias("q0"), p[1].alias("q1"))
+    return known.select(F.col("ending").alias("gram"), F.log("q0").alias("p0"), F.log("q1").alias("p1"))
+
+
+def _discount(count: Column, n: list[int]) -> Column:
+    """What a count gives up to unseen grams, from how many grams were seen once, twice, three and four times."""
+    y = n[0] / (n[0] + 2 * n[1])
+    d = [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)]
+    return F.when(count == 0, 0.0).when(count == 1, d[0]).when(count == 2, d[1]).otherwise(d[2])
+
+
+def _digest() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def _with_trust(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, lang, text, digest, trusted``: every label on a trusted document calls it good and not toxic."""
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("q"), F.max("toxic").alias("t")).where("q = 1 AND t = 0")
-    return documents.select("doc_id", "text", "lang").join(good.select("doc_id"), "doc_id", "left_semi")
+    good = good.select("doc_id", F.lit(True).alias("good"))
+    if labels.count() <= MAX_SENT_IDS:
+        good = F.broadcast(good)
+    return documents.select("doc_id", "lang", "text", _digest().alias("digest")).join(good, "doc_id", "left").select(
+        "doc_id", "lang", "text", "digest", F.coalesce("good", F.lit(False)).alias("trusted"))
 
 
-def train_quality_model(trusted: DataFrame) -> QualityModel:
-    """Count all of ``trusted`` (``text, lang``) and fit the models and their limits.
+def text_perplexities(texts: DataFrame) -> DataFrame:
+    """Perplexity per byte of each distinct text of ``text, digest, trusted``: ``digest, perplexity``.
 
-    A text is less surprising to a model that has counted it.  So the limits
-    come from two further models, each of one half of the texts, that score the
-    other half.  Without any trusted text nothing is known, and every document
-    is accepted.
+    Texts of fewer than four bytes have none and are left out.
+    """
+    spark = texts.sparkSession
+    path = f"{new_work_dir(spark, 'quality')}/probabilities"
+    counts = (texts.select("text", "digest", "trusted").mapInArrow(_count, "gram long, c0 long, c1 long")
+              .groupBy("gram").agg(F.sum("c0").alias("c0"), F.sum("c1").alias("c1")))
+    gram_probabilities(counts).write.parquet(path)
+    parts = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // SHARDS)
+    table = spark.read.parquet(path).select(
+        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), (F.col("gram") % SHARDS).cast("int").alias("shard"), "gram", "p0", "p1")
+    packets = texts.select("text", "digest").mapInArrow(_pack(parts), _PACKET)
+    sums = packets.groupBy("part", "shard").cogroup(table.groupBy("part", "shard")).applyInArrow(
+        _add_up, "digest long, total double, n double")
+    return sums.groupBy("digest").agg(F.exp(-F.sum("total") / F.sum("n")).alias("perplexity"))
+
+
+def classify_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, lang, perplexity, accepted``, one row per row of ``documents`` (``doc_id, text, lang``).
+
+    ``labels`` (``doc_id, quality, toxic``) names the trusted documents.
+    Languages with few of them, and null, share one limit.  A text of fewer
+    than four bytes, or null, has no perplexity and is accepted.  Without any
+    trusted text nothing is known, and every document is accepted.
     """
-    spark = trusted.sparkSession
-    kept = f"{new_work_dir(spark, 'quality')}/trusted"
-    trusted.select("text", F.coalesce("lang", F.lit(OTHERS)).alias("lang")).write.parquet(kept)
-    trusted = spark.read.parquet(kept)
-    shares = trusted.groupBy("lang").count()
-    total = shares.agg(F.sum("count")).first()[0] or 0
-    common = [r["lang"] for r in shares.where(F.col("count") >= MIN_LANGUAGE_SHARE * total).collect() if r["lang"] != OTHERS]
-    name = F.when(F.col("lang").isin(common), F.col("lang")).otherwise(OTHERS)
-    half = F.pmod(F.xxhash64("text"), F.lit(2)).cast("string")
-    counts = (trusted.select("text", F.concat(half, name).alias("model")).mapInArrow(_count, "model string, gram long, n long")
-              .groupBy("model", "gram").agg(F.sum("n").alias("n")).toPandas())
-    grams = {h + name: np.zeros(CLASSES ** ORDER) for h in "01" for name in (*common, OTHERS)}
-    for key, rows in counts.groupby("model"):
-        grams[key][rows["gram"]] = rows["n"]
-    for h in "01":
-        grams[h + OTHERS] = sum(grams[h + name] for name in (*common, OTHERS))
-    model = QualityModel(spark, {name: kneser_ney(grams["0" + name] + grams["1" + name]) for name in (*common, OTHERS)}, {})
-    halves = spark.sparkContext.broadcast({key: kneser_ney(c) for key, c in grams.items()})
-    other_half = F.when(half == "0", "1").otherwise("0")
-    scored = trusted.select(name.alias("model"), _perplexity(halves, F.col("text"), F.concat(other_half, name)).alias("perplexity"))
-    limits = scored.groupBy("model").agg(F.percentile_approx("perplexity", ACCEPTED_QUANTILE, 100_000).alias("limit"))
-    model.limits = {r["model"]: r["limit"] for r in limits.collect() if r["limit"] is not None}
-    return model
-
-
-def classify_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id, lang, perplexity, accepted``, one row per input row."""
-    scored = documents.select("doc_id", "lang", model.perplexity(F.col("text"), F.col("lang")).alias("perplexity"))
-    return scored.withColumn("accepted", model.accepts(F.col("perplexity"), F.col("lang")))
-
-
-def accepted_documents(documents: DataFrame, model: QualityModel) -> DataFrame:
+    spark = documents.sparkSession
+    path = f"{new_work_dir(spark, 'quality')}/scored"
+    texts = _with_trust(documents, labels)
+    scores = text_perplexities(texts)
+    texts.select("doc_id", "lang", "digest", "trusted").join(scores, "digest", "left").write.parquet(path)
+    scored = spark.read.parquet(path)
+    quantile = F.percentile_approx("perplexity", ACCEPTED_QUANTILE, 100_000).alias("limit")
+    trusted = scored.where("trusted")
+    overall = trusted.agg(F.count("*").alias("n"), quantile).first()
+    limits = trusted.where("lang IS NOT NULL").groupBy("lang").agg(F.count("*").alias("n"), quantile)
+    limit = F.lit(overall["limit"]).cast("double")
+    for row in limits.where(F.col("n") >= MIN_LANGUAGE_SHARE * overall["n"]).collect():  # at most 100
+        limit = F.when(F.col("lang") == row["lang"], F.lit(row["limit"])).otherwise(limit)
+    accepted = F.coalesce(F.col("perplexity") <= limit, F.lit(True))
+    return scored.select("doc_id", "lang", "perplexity", accepted.alias("accepted"), "digest")
+
+
+def accepted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``documents`` that the model accepts, with their columns."""
-    return documents.where(model.accepts(model.perplexity(F.col("text"), F.col("lang")), F.col("lang")))
+    rejected = classify_quality(documents, labels).where("NOT accepted").select(
+        F.col("digest").alias("_digest"), F.col("lang").alias("_lang")).distinct()
+    same = (_digest() == F.col("_digest")) & documents["lang"].eqNullSafe(F.col("_lang"))
+    return documents.join(rejected, same, "left_anti")
