@@ -3,8 +3,9 @@
 Documents are read as overlapping passages of 48 words, weighted by TF-IDF over
 the benchmark's vocabulary.  A randomised singular value decomposition of all
 passages, summed up over the cluster, gives a latent space in which passages
-and benchmark items are compared by cosine.  Passages near an item are
-candidates, and only they are compared word by word: the longest common
+and benchmark items are compared by cosine.  Items longer than a passage can
+hold are searched for in parts.  Around passages near a part, and only there,
+texts are compared with the whole item word by word: the longest common
 subsequence tells how much of the item is there, in order, even where words
 were changed, added or left out, and whether its closing part, the answer, is.
 
@@ -26,11 +27,14 @@ from loglens.llm.text_arrays import TextBlock, text_blocks, words
 
 #: Passages start every so many words and are twice as long.
 STRIDE = 24
+#: Most words of an item that are searched for as one.  Wherever a part of this length stands, a passage holds 5/6 of it:
+#: with :data:`MIN_OVERLAP` of its words left, that is still :data:`MIN_SIMILARITY`.
+PART_WORDS = 36
 #: Dimensions of the latent space.
 RANK = 256
 #: So many of them travel in one row when tasks' sums are added up.
 COLUMNS = 64
-#: Least cosine of a candidate, times the length of the passage's vector in units of the item's.  The factor keeps
+#: Least cosine of a candidate, times the length of the passage's vector in units of the part's.  The factor keeps
 #: passages that hold all of a short item, and drops those that share a word or two with one.
 MIN_SIMILARITY = 0.5
 #: Share of an item's words, in order, that a leak holds: with the answer, and without.
@@ -38,6 +42,8 @@ MIN_OVERLAP, MIN_OVERLAP_WITHOUT_ANSWER = 0.6, 0.8
 #: Words in more than this share of the items tell none apart and carry no weight.  The documents don't decide
 #: this, as a leak copied into many of them would make its own words common.
 COMMON_WORD_SHARE = 0.01
+#: Cosines of passages and parts that are held at a time.
+PRODUCTS = 4_000_000
 #: A larger benchmark is to be checked in parts.
 MAX_BENCHMARK_CHARS = 50_000_000
 
@@ -53,12 +59,31 @@ class Benchmark:
     least_mass: float = 0.0
     space: np.ndarray | None = None
 
-    def item_vectors(self) -> np.ndarray:
-        """One TF-IDF row per item."""
-        rows = np.zeros((len(self.items), len(self.vocabulary)), dtype=np.float32)
-        for row, item in zip(rows, self.items):
-            np.add.at(row, item, self.weights[item])
-        return rows
+    def parts(self) -> list[tuple[int, int, np.ndarray]]:
+        """Items cut into parts of about equal length: number of the item, place of the part in it, and its words."""
+        out = []
+        for k, item in enumerate(self.items):
+            place = 0
+            for part in np.array_split(item, -(-len(item) // PART_WORDS)):
+                out.append((k, place, part))
+                place += len(part)
+        return out
+
+    def least_part_mass(self) -> float:
+        """Least weight of a passage that holds :data:`MIN_SIMILARITY` of a part."""
+        least = np.inf
+        for _, _, part in self.parts():
+            found, n = np.unique(part[self.weights[part] > 0], return_counts=True)
+            least = min(least, np.square(n * self.weights[found]).sum() / n.max(initial=1))
+        return MIN_SIMILARITY * float(least)
+
+    def mixed_parts(self, seed: int) -> np.ndarray:
+        """:data:`RANK` random mixtures of the parts' TF-IDF vectors, as columns."""
+        parts = [part for _, _, part in self.parts()]
+        shares = np.random.default_rng(seed).standard_normal((len(parts), RANK))
+        out = np.zeros((len(self.vocabulary), RANK))
+        _add_rows(out, np.concatenate(parts), shares, np.repeat(np.arange(len(parts)), [len(part) for part in parts]))
+        return out * self.weights[:, None]
 
     def word_numbers(self, hashes: np.ndarray) -> np.ndarray:
         """Number of each word, or -1 for a word that no item has."""
@@ -119,10 +144,10 @@ def _add_rows(out: np.ndarray, keys: np.ndarray, vectors: np.ndarray, picks: np.
 
 
 class _Passages:
-    """Passages of a block that could match an item.
+    """Passages of a block that could match a part of an item.
 
     A passage whose whole weight is below what :data:`MIN_SIMILARITY` takes with
-    the lightest item can't, whatever its words are.  Most are far below.
+    the lightest part can't, whatever its words are.  Most are far below.
     """
 
     def __init__(self, bench: Benchmark, block: TextBlock):
@@ -197,7 +222,8 @@ def _search(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bench = shared.value
         vectors = (bench.weights[:, None] * bench.space).astype(np.float32)
-        targets = np.stack([vectors[item].sum(axis=0) for item in bench.items])
+        parts = bench.parts()
+        targets = np.stack([vectors[part].sum(axis=0) for _, _, part in parts])
         targets /= np.maximum(np.square(targets).sum(axis=1, keepdims=True), 1e-12)
         items = [item.tolist() for item in bench.items]
         for batch in batches:
@@ -205,22 +231,29 @@ def _search(shared):
             for block in text_blocks(batch.column("text")):
                 p = _Passages(bench, block)
                 latent = p.sums(vectors)
-                for low in range(0, len(latent), 16_384):
-                    similar = latent[low:low + 16_384] @ targets.T
-                    for at, k in zip(*np.nonzero(similar >= MIN_SIMILARITY)):
-                        row, item = int(p.rows[low + at]), items[k]
-                        begin = max(p.starts[low + at] - len(item), p.row_starts[row])
-                        end = min(p.starts[low + at] + 2 * STRIDE + len(item), p.row_starts[row + 1])
-                        span = p.numbers[begin:end]
-                        span = span[span >= 0].tolist()
-                        overlap = common_subsequence(item, span) / len(item)
-                        if overlap < MIN_OVERLAP:
-                            continue
-                        answer = item[-max(1, len(item) // 4):]
-                        answered = 2 * common_subsequence(answer, span) > len(answer)
-                        if answered or overlap >= MIN_OVERLAP_WITHOUT_ANSWER:
-                            key = (block.first + row, int(k))
-                            found[key] = max(found.get(key, (0.0, 0.0, False)), (overlap, float(similar[at, k]), answered))
+                # Where an item would begin, by the place of the part that was found.  Parts of one copy agree on it.
+                near: dict[tuple[int, int, int], float] = {}
+                step = max(PRODUCTS // len(targets), 1)
+                for low in range(0, len(latent), step):
+                    similar = latent[low:low + step] @ targets.T
+                    for at, part in zip(*np.nonzero(similar >= MIN_SIMILARITY)):
+                        k, place, _ = parts[part]
+                        key = int(p.rows[low + at]), k, int(p.starts[low + at]) - place // STRIDE * STRIDE
+                        near[key] = max(near.get(key, 0.0), float(similar[at, part]))
+                for (row, k, start), similarity in near.items():
+                    item = items[k]
+                    begin = max(start - len(item), p.row_starts[row])
+                    end = min(start + 2 * STRIDE + len(item), p.row_starts[row + 1])
+                    span = p.numbers[begin:end]
+                    span = span[span >= 0].tolist()
+                    overlap = common_subsequence(item, span) / len(item)
+                    if overlap < MIN_OVERLAP:
+                        continue
+                    answer = item[-max(1, len(item) // 4):]
+                    answered = 2 * common_subsequence(answer, span) > len(answer)
+                    if answered or overlap >= MIN_OVERLAP_WITHOUT_ANSWER:
+                        key = (block.first + row, k)
+                        found[key] = max(found.get(key, (0.0, 0.0, False)), (overlap, similarity, answered))
             rows = pa.array([row for row, _ in found], pa.int64())
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").take(rows), pa.array([bench.item_ids[k] for _, k in found], pa.int64()),
@@ -252,11 +285,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, seed: int = 7) -> Dat
     in_items = np.bincount(np.concatenate([np.unique(item) for item in bench.items]), minlength=len(shares))
     bench.weights = np.where(in_items <= max(1, COMMON_WORD_SHARE * len(bench.items)), np.log(1 + 1 / shares), 0.0)
 
-    items = bench.item_vectors()
-    repeats = np.array([np.bincount(item, weights=bench.weights[item] > 0).max() for item in bench.items])
-    bench.least_mass = MIN_SIMILARITY * float((np.square(items).sum(axis=1) / np.maximum(repeats, 1)).min())
-    # The random start mixes the items: what matters of the passages' space is the part that items lie in.
-    bench.space = items.T @ np.random.default_rng(seed).standard_normal((len(items), RANK))
+    bench.least_mass = bench.least_part_mass()
+    # The random start mixes the parts: what matters of the passages' space is where they lie in it.
+    bench.space = bench.mixed_parts(seed)
     columns = [f"v{k}" for k in range(COLUMNS)]
     sketch = texts.mapInArrow(_sketch(context.broadcast(bench)),
                               "word long, part long, " + ", ".join(f"{c} double" for c in columns))
