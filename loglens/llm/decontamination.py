@@ -39,8 +39,8 @@ COLUMNS = 64
 MIN_SIMILARITY = 0.5
 #: Share of an item's words, in order, that a leak holds: with the answer, and without.
 MIN_OVERLAP, MIN_OVERLAP_WITHOUT_ANSWER = 0.6, 0.8
-#: Words in more than this share of the items tell none apart and carry no weight.  The documents don't decide
-#: this, as a leak copied into many of them would make its own words common.
+#: Words in more than this share of the items tell few apart and weigh less, the less the more items have them.  The
+#: documents don't decide this, as a leak copied into many of them would make its own words common.
 COMMON_WORD_SHARE = 0.01
 #: Cosines of passages and parts that are held at a time.
 PRODUCTS = 4_000_000
@@ -56,6 +56,8 @@ class Benchmark:
     items: list[np.ndarray]
     vocabulary: np.ndarray
     weights: np.ndarray | None = None
+    #: Squared weights of the words that few items have, 0 for the others.
+    telling: np.ndarray | None = None
     least_mass: float = 0.0
     space: np.ndarray | None = None
 
@@ -69,13 +71,24 @@ class Benchmark:
                 place += len(part)
         return out
 
-    def least_part_mass(self) -> float:
-        """Least weight of a passage that holds :data:`MIN_SIMILARITY` of a part."""
-        least = np.inf
+    def set_weights(self, shares: np.ndarray) -> None:
+        """Weigh each vocabulary word, of which ``shares`` of the documents hold it.
+
+        No weight is 0, so an item made only of common words can be found too.
+        A text listed under several ids counts once.
+        """
+        texts = {item.tobytes(): np.unique(item) for item in self.items}
+        in_texts = np.bincount(np.concatenate(list(texts.values())), minlength=len(shares))
+        common = max(1, COMMON_WORD_SHARE * len(texts))
+        self.weights = np.log(1 + 1 / shares) * np.minimum(common / in_texts, 1) ** 0.5
+        self.telling = np.where(in_texts <= common, np.square(self.weights), 0.0)
+        self.least_mass = np.inf
         for _, _, part in self.parts():
-            found, n = np.unique(part[self.weights[part] > 0], return_counts=True)
-            least = min(least, np.square(n * self.weights[found]).sum() / n.max(initial=1))
-        return MIN_SIMILARITY * float(least)
+            found, n = np.unique(part, return_counts=True)
+            whole, telling = np.square(n * self.weights[found]).sum(), (n * n * self.telling[found]).sum()
+            # What common words can't make up for, if the passage has each as often as the part.
+            missing = telling - (1 - MIN_SIMILARITY) * whole
+            self.least_mass = min(self.least_mass, max(missing, 0.0) / n[self.telling[found] > 0].max(initial=1))
 
     def mixed_parts(self, seed: int) -> np.ndarray:
         """:data:`RANK` random mixtures of the parts' TF-IDF vectors, as columns."""
@@ -146,8 +159,9 @@ def _add_rows(out: np.ndarray, keys: np.ndarray, vectors: np.ndarray, picks: np.
 class _Passages:
     """Passages of a block that could match a part of an item.
 
-    A passage whose whole weight is below what :data:`MIN_SIMILARITY` takes with
-    the lightest part can't, whatever its words are.  Most are far below.
+    A copy that reaches :data:`MIN_SIMILARITY` has some words that few items
+    have, unless the part itself has too few.  Passages with less weight in such
+    words than any part takes are left out.  Most are far below.
     """
 
     def __init__(self, bench: Benchmark, block: TextBlock):
@@ -156,10 +170,9 @@ class _Passages:
         stretches = -(-np.diff(self.row_starts) // STRIDE)
         offsets = np.concatenate([[0], np.cumsum(stretches)])
         at = np.flatnonzero(self.numbers >= 0)
-        at = at[bench.weights[self.numbers[at]] > 0]
         row = np.searchsorted(self.row_starts, at, side="right") - 1
         stretch = offsets[row] + (at - self.row_starts[row]) // STRIDE
-        mass = np.bincount(stretch, weights=np.square(bench.weights[self.numbers[at]]), minlength=offsets[-1])
+        mass = np.bincount(stretch, weights=bench.telling[self.numbers[at]], minlength=offsets[-1])
         follows = np.ones(offsets[-1], dtype=bool)  # whether the next stretch is of the same row
         follows[offsets[1:][stretches > 0] - 1] = False
         heavy = mass + np.append(mass[1:], 0) * follows >= bench.least_mass
@@ -282,10 +295,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, seed: int = 7) -> Dat
     shares = np.full(len(bench.vocabulary), 0.5) / total
     for word, n in counts.items():
         shares[word] = n / total
-    in_items = np.bincount(np.concatenate([np.unique(item) for item in bench.items]), minlength=len(shares))
-    bench.weights = np.where(in_items <= max(1, COMMON_WORD_SHARE * len(bench.items)), np.log(1 + 1 / shares), 0.0)
+    bench.set_weights(shares)
 
-    bench.least_mass = bench.least_part_mass()
     # The random start mixes the parts: what matters of the passages' space is where they lie in it.
     bench.space = bench.mixed_parts(seed)
     columns = [f"v{k}" for k in range(COLUMNS)]
