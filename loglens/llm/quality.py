@@ -13,7 +13,8 @@ throughout:
 A text is less surprising to a model that has counted it.  So trusted texts are
 dealt into two halves by digest, each half has its own model, and every text is
 scored by the half that it isn't, or wouldn't be, in.  A document is rejected
-when its perplexity is above what nearly all trusted texts of its language have.
+when its perplexity is further above the median of its language than that of
+nearly all trusted texts is.
 """
 
 from __future__ import annotations
@@ -33,10 +34,12 @@ ORDER = 4
 #: Parts of the table of probabilities, an odd number as grams are dealt by remainder.  More parts make tasks smaller,
 #: and more sums come back.
 SHARDS = 7
-#: Least share of the trusted texts for a language to have its own limit.
-MIN_LANGUAGE_SHARE = 0.01
-#: Quantile of the trusted texts' perplexity, by language, up to which documents are accepted.
+#: Quantile of the trusted texts' distance from their language's median, up to which documents are accepted.
 ACCEPTED_QUANTILE = 0.997
+#: Trusted texts that a language needs for a quantile of its own.  With fewer, the quantile over all languages holds.
+MIN_FOR_QUANTILE = 334
+#: Trusted texts that a language needs for a median.  With fewer, nothing is known of it, and its documents are accepted.
+MIN_FOR_MEDIAN = 10
 #: So many ids of trusted documents, 8 bytes each, are sent to every task; more are joined by a shuffle.
 MAX_SENT_IDS = 5_000_000
 
@@ -199,9 +202,9 @@ def classify_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, lang, perplexity, accepted``, one row per row of ``documents`` (``doc_id, text, lang``).
 
     ``labels`` (``doc_id, quality, toxic``) names the trusted documents.
-    Languages with few of them, and null, share one limit.  A text of fewer
-    than four bytes, or null, has no perplexity and is accepted.  Without any
-    trusted text nothing is known, and every document is accepted.
+    Null counts as a language.  A text of fewer than four bytes, or null, has no
+    perplexity and is accepted, and so is every document of a language with
+    hardly any trusted texts.
     """
     spark = documents.sparkSession
     path = f"{new_work_dir(spark, 'quality')}/scored"
@@ -209,15 +212,19 @@ def classify_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     scores = text_perplexities(texts)
     texts.select("doc_id", "lang", "digest", "trusted").join(scores, "digest", "left").write.parquet(path)
     scored = spark.read.parquet(path)
-    quantile = F.percentile_approx("perplexity", ACCEPTED_QUANTILE, 100_000).alias("limit")
-    trusted = scored.where("trusted")
-    overall = trusted.agg(F.count("*").alias("n"), quantile).first()
-    limits = trusted.where("lang IS NOT NULL").groupBy("lang").agg(F.count("*").alias("n"), quantile)
-    limit = F.lit(overall["limit"]).cast("double")
-    for row in limits.where(F.col("n") >= MIN_LANGUAGE_SHARE * overall["n"]).collect():  # at most 100
-        limit = F.when(F.col("lang") == row["lang"], F.lit(row["limit"])).otherwise(limit)
-    accepted = F.coalesce(F.col("perplexity") <= limit, F.lit(True))
-    return scored.select("doc_id", "lang", "perplexity", accepted.alias("accepted"), "digest")
+    medians = scored.where("trusted AND perplexity IS NOT NULL").groupBy(F.col("lang").alias("_lang")).agg(
+        F.count("*").alias("n"), F.percentile_approx("perplexity", 0.5, 100_000).alias("median")).where(F.col("n") >= MIN_FOR_MEDIAN)
+    # One row per language is sent to every task.
+    placed = scored.join(F.broadcast(medians), F.col("lang").eqNullSafe(F.col("_lang")), "left").withColumn(
+        "distance", F.log(F.col("perplexity") / F.col("median")))
+    quantile = F.percentile_approx("distance", ACCEPTED_QUANTILE, 100_000).alias("own_limit")
+    trusted = placed.where("trusted AND distance IS NOT NULL")
+    overall = trusted.agg(quantile).first()["own_limit"]
+    limits = trusted.where(F.col("n") >= MIN_FOR_QUANTILE).groupBy(F.col("lang").alias("_limit_lang")).agg(quantile)
+    limit = F.coalesce("own_limit", F.lit(overall).cast("double"))
+    accepted = F.coalesce(F.col("distance") <= limit, F.lit(True))
+    return placed.join(F.broadcast(limits), F.col("lang").eqNullSafe(F.col("_limit_lang")), "left").select(
+        "doc_id", "lang", "perplexity", accepted.alias("accepted"), "digest")
 
 
 def accepted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
