@@ -14,7 +14,10 @@ A text is less surprising to a model that has counted it.  So trusted texts are
 dealt into two halves by digest, each half has its own model, and every text is
 scored by the half that it isn't, or wouldn't be, in.  A document is rejected
 when its perplexity is further above the median of its language than that of
-nearly all trusted texts is.
+nearly all trusted texts is.  The longer a text, the less chance moves its
+perplexity, so distances count in proportion to the root of its length.  That
+tells a long run of one word, which is only a little above the median, from a
+short sentence.
 """
 
 from __future__ import annotations
@@ -180,7 +183,7 @@ def _with_trust(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def text_perplexities(texts: DataFrame) -> DataFrame:
-    """Perplexity per byte of each distinct text of ``text, digest, trusted``: ``digest, perplexity``.
+    """Perplexity per byte of each distinct text of ``text, digest, trusted``: ``digest, perplexity, grams``.
 
     Texts of fewer than four bytes have none and are left out.
     """
@@ -195,7 +198,7 @@ def text_perplexities(texts: DataFrame) -> DataFrame:
     packets = texts.select("text", "digest").mapInArrow(_pack(parts), _PACKET)
     sums = packets.groupBy("part", "shard").cogroup(table.groupBy("part", "shard")).applyInArrow(
         _add_up, "digest long, total double, n double")
-    return sums.groupBy("digest").agg(F.exp(-F.sum("total") / F.sum("n")).alias("perplexity"))
+    return sums.groupBy("digest").agg(F.exp(-F.sum("total") / F.sum("n")).alias("perplexity"), F.sum("n").alias("grams"))
 
 
 def classify_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -216,7 +219,7 @@ def classify_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.percentile_approx("perplexity", 0.5, 100_000).alias("median")).where(F.col("n") >= MIN_FOR_MEDIAN)
     # One row per language is sent to every task.
     placed = scored.join(F.broadcast(medians), F.col("lang").eqNullSafe(F.col("_lang")), "left").withColumn(
-        "distance", F.log(F.col("perplexity") / F.col("median")))
+        "distance", F.log(F.col("perplexity") / F.col("median")) * F.sqrt("grams"))
     quantile = F.percentile_approx("distance", ACCEPTED_QUANTILE, 100_000).alias("own_limit")
     trusted = placed.where("trusted AND distance IS NOT NULL")
     overall = trusted.agg(quantile).first()["own_limit"]
