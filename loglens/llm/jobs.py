@@ -12,7 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import credentials, decontamination, exact_dedup, licenses, ngram_join, pieces, quality, repeated_passages, warc
+from loglens.llm import (
+    credentials, decontamination, exact_dedup, interpolation, licenses, ngram_join, pieces, quality, repeated_passages,
+    source_divergence, warc,
+)
 from loglens.session import new_work_dir
 from loglens.sources.tables import read_table
 
@@ -79,3 +82,14 @@ def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document."""
     return pieces.encode_documents(read_table(spark, tables_dir, "documents"), piece_model())
+
+
+def source_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the sources of each language differ in their use of words."""
+    return source_divergence.source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable each document is under a language model of six in seven of them, chosen by id."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    return interpolation.score_documents(read_table(spark, tables_dir, "documents"), ~held_out)
