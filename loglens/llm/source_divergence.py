@@ -67,17 +67,26 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def term_counts(documents: DataFrame) -> DataFrame:
-    """``lang, source, term, n, documents``: occurrences of each term, and documents that hold it.
+    """``lang, source, term, n, lang_n``: occurrences of each term in a source, and in all of its language.
 
-    A source without any terms has a row with the empty term, and so have all
-    others.  Null text, language and source count as empty.
+    Terms in fewer than :data:`MIN_DOCUMENTS` documents of a language are left
+    out.  Each source also has a row with the empty term.  Null text, language
+    and source count as empty.
     """
     texts = documents.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    copies = texts.groupBy("lang", "text", "source").agg(F.count("*").alias("n"))
+    text = ["lang", "digest", "digest_2"]
+    texts = texts.withColumns({"digest": F.xxhash64("text"), "digest_2": F.xxhash64(F.lit("2"), "text")})
     # A text has one entry for each source, however many copies there are.
-    distinct = copies.groupBy("lang", "text").agg(F.collect_list(F.struct("source", "n")).alias("copies"))
-    counted = distinct.mapInArrow(_count_terms, "lang string, source string, term string, n long, documents long")
-    return counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    copies = texts.groupBy(*text, "source").agg(F.count("*").alias("n")).groupBy(*text).agg(F.collect_list(F.struct("source", "n")).alias("copies"))
+    distinct = texts.groupBy(*text).agg(F.any_value("text").alias("text")).join(copies, text)
+    counted = distinct.select("lang", "text", "copies").mapInArrow(
+        _count_terms, "lang string, source string, term string, n long, documents long")
+    # Tasks have added up their own terms, so these few rows a term are dealt out once for both sums.
+    by_source = counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(
+        F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    in_language = Window.partitionBy("lang", "term")
+    both = by_source.withColumns({"lang_n": F.sum("n").over(in_language), "documents": F.sum("documents").over(in_language)})
+    return both.where((F.col("documents") >= MIN_DOCUMENTS) | (F.col("term") == "")).drop("documents")
 
 
 def _share(n: Column, total: Column, terms: Column) -> Column:
@@ -110,11 +119,10 @@ def source_divergence(documents: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{work}/{name}")
 
     counts = written(term_counts(documents), "counts")
-    kept = (counts.where("term <> ''").groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("documents").alias("in_documents"))
-            .where(F.col("in_documents") >= MIN_DOCUMENTS).drop("in_documents"))
-    languages = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
-    entries = written(counts.where("term <> ''").drop("documents").join(kept, ["lang", "term"]), "entries")
+    entries = counts.where("term <> ''")
     totals = entries.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("used"))
+    kept = entries.select("lang", "term", "lang_n").distinct()
+    languages = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
     none = F.lit(0).cast("long")
     sources = written(
         counts.where("term = ''").select("lang", "source").join(languages, "lang", "left").join(totals, ["lang", "source"], "left")
