@@ -12,6 +12,9 @@ SECONDS_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # Amount text: optional sign, digits with optional fraction, optional exponent.
 AMOUNT_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
+# The same in parts: digits before the point, after it, and the exponent.
+AMOUNT_PARTS = r"^[+-]?([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from loglens.functions.numbers import AMOUNT_TEXT
+from loglens.functions.numbers import AMOUNT_PARTS, AMOUNT_TEXT
 from loglens.functions.text import blank_to_null, canonical_hex, full_match
 from loglens.functions.times import instant_of_wall, parse_wall_clock, wall_clock
 
@@ -127,16 +127,23 @@ def amount_value(text: Column | str) -> Column:
     return F.when(t.rlike(AMOUNT_TEXT), t.try_cast("decimal(38,2)").try_cast("decimal(20,2)"))
 
 
+def _is_tie(text: Column) -> Column:
+    """Whether a number is exactly halfway between two hundredths: its last digit other than 0 is a 5 in the third decimal."""
+    whole, fraction, exponent = (F.regexp_extract(text, AMOUNT_PARTS, i) for i in (1, 2, 3))
+    short_whole, short_fraction = (F.rtrim(part, F.lit("0")) for part in (whole, fraction))
+    last, decimals = F.when(short_fraction == "", short_whole).otherwise(short_fraction), F.length(short_fraction)
+    decimals = F.when(short_fraction == "", F.length(short_whole) - F.length(whole)).otherwise(decimals)
+    return F.endswith(last, F.lit("5")) & (decimals - F.when(exponent == "", 0).otherwise(exponent.try_cast("int")) == 3)
+
+
 def amount_display(text: Column | str) -> Column:
     """Amount rounded half to even, two decimals, no grouping; ``''`` where the amount is NULL.
 
-    Only an exact tie rounds differently from :func:`amount_value`.  A plain
-    number is one when a 5 and nothing but zeros follow its second decimal.
+    Only an exact tie rounds differently from :func:`amount_value`.
     """
     t = F.col(text) if isinstance(text, str) else text
     even = F.bround(t.try_cast("decimal(38,18)"), 2).try_cast("decimal(20,2)")
-    tie = t.rlike("[eE]") | t.rlike(r"\.[0-9]{2}50*\z")
-    return F.coalesce(F.when(amount_value(t).isNotNull(), F.when(tie, even).otherwise(amount_value(t)).cast("string")), F.lit(""))
+    return F.coalesce(F.when(_is_tie(t), even).otherwise(amount_value(t)).cast("string"), F.lit(""))
 
 
 def standardize_amounts(df: DataFrame, column: str = "fee", key: str = "term_id") -> DataFrame:

@@ -300,14 +300,6 @@ SELECT j.job_id, j.topic, j.analysis, j.status, c.source_lines::BIGINT AS source
 FROM jobs j LEFT JOIN counts c USING (job_id)
 """
 
-ACCESS_LOG_INCREMENTAL_INGEST_SQL = PARSED_ACCESS_LOG_CTE.replace(
-    "  FROM access_log\n), fields AS (",
-    "  FROM (SELECT log_file, line_no, min(value) AS value FROM access_log GROUP BY log_file, line_no)\n), fields AS (",
-) + """
-SELECT log_file, line_no, ip, ts, day, method, url, status, bytes, process_ms, parse_error
-FROM parsed
-"""
-
 PARTITION_BY_HOST_SQL = PARSED_ACCESS_LOG_CTE + r"""
 SELECT regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?:]*)', 1) AS host, count(*)::BIGINT AS rows,
        1::INTEGER AS partitions

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,53 +139,58 @@ def _write_reports(frames: dict[str, DataFrame], layouts: dict, folders: dict[st
     return sum(counts.values())
 
 
+def entry_summary(lines: DataFrame, entries: list[ReportEntry]) -> DataFrame:
+    """One aggregate over all sources, from which every entry's line count and reports follow.
+
+    Each line is read and parsed once, then counted for every entry whose
+    source holds it: by IP for ``ip_hits``, and as in :func:`reports.access_cube`
+    for ``access_reports``.  ``job_id`` tells the entries apart.  The result is
+    bounded by IPs and days x URLs, not by the log.
+    """
+    wanted = F.filter(F.array(*(F.when(source_filter(e.source_path), F.lit(e.job_id)) for e in entries)), lambda i: i.isNotNull())
+    read = reduce(or_, (source_filter(e.source_path) for e in entries))
+    parsed = parse.parse_all_lines(lines.where(read)).withColumn("job_id", F.explode(wanted))
+    by_ip = F.col("job_id").isin([e.job_id for e in entries if e.analysis == "ip_hits"])
+    only = lambda condition, names: {c: F.when(condition, F.col(c)) for c in names}
+    keyed = parsed.withColumns(only(by_ip, ["ip"]) | only(~by_ip, ["day", "url", "status", "method"]))
+    return reports.access_cube(keyed, extra_keys=("job_id", "short", "ip"))
+
+
 def run_configured_reports(
     spark: SparkSession, entries: list[ReportEntry], lines: DataFrame, output_dir: str, echo: bool = True
 ) -> DataFrame:
     """Run each entry's analysis over its source lines and write its reports under ``<output_dir>/<topic>/``.
 
-    Each source is scanned and parsed once.  That one pass builds a small
-    cached aggregate, and the source line count and every report of the
-    entry are read from it:
-
-    * ``ip_hits`` is the count per (short-line flag, ip).
-    * ``access_reports`` is :func:`reports.access_cube` keyed also by the
-      short-line flag, and the six access reports derive from it.
-
-    Both aggregates are bounded by IPs or days x URLs, not by the log, so
-    the raw log is never cached.  Rejected entries are recorded and not run.
+    All entries together scan and parse the log once: :func:`entry_summary` is
+    written to a work folder, and every line count and report is read from
+    there.  Rejected entries are recorded and not run.
     """
     status = entry_status(entries)
+    running = [e for e in entries if status[e.job_id] == "ran"]
+    if running:
+        path = f"{new_work_dir(spark, 'report-summary')}/summary"
+        entry_summary(lines, running).write.partitionBy("job_id").parquet(path)
+        summaries = spark.read.parquet(path)
     results = []
     for e in sorted(entries, key=lambda e: e.job_id):
         if status[e.job_id] != "ran":
             results.append((e.job_id, e.topic, e.analysis, status[e.job_id], None, None))
             continue
-        flagged = parse.parse_all_lines(lines.where(source_filter(e.source_path)))
-        topic_dir = f"{output_dir}/{e.topic}"
+        summary = summaries.where(F.col("job_id") == e.job_id)
+        source_lines = summary.agg(F.sum("requests")).first()[0] or 0
+        parsed_summary = summary.where(~F.col("short"))
         if e.analysis == "ip_hits":
-            summary = flagged.groupBy("short", "ip").agg(F.count(F.lit(1)).alias("hits")).persist()
-            count_col = "hits"
+            frames = {"ip_hits": parsed_summary.groupBy("ip").agg(F.sum("requests").alias("hits"))}
+            layouts = {"ip_hits": (report_order("ip_count"), formatting.ip_count_line())}
+            folders = {"ip_hits": "ipHits"}
         else:
-            summary = reports.access_cube(flagged, extra_keys=("short",)).persist()
-            count_col = "requests"
-        try:
-            source_lines = summary.agg(F.sum(count_col)).first()[0] or 0
-            parsed_summary = summary.where(~F.col("short"))
-            if e.analysis == "ip_hits":
-                frames = {"ip_hits": parsed_summary.select("ip", "hits")}
-                layouts = {"ip_hits": (report_order("ip_count"), formatting.ip_count_line())}
-                folders = {"ip_hits": "ipHits"}
-            else:
-                frames = {kind: reports.report_from_cube(parsed_summary, kind) for kind in ACCESS_REPORT_FOLDERS}
-                layouts = {kind: REPORT_LAYOUTS[kind]() for kind in ACCESS_REPORT_FOLDERS}
-                folders = ACCESS_REPORT_FOLDERS
-            report_total = _write_reports(frames, layouts, folders, topic_dir)
-            if echo and e.analysis == "ip_hits":
-                order, line = layouts["ip_hits"]
-                print_lines(frames["ip_hits"].orderBy(*order).select(line.alias("line")))
-        finally:
-            summary.unpersist()
+            frames = {kind: reports.report_from_cube(parsed_summary, kind) for kind in ACCESS_REPORT_FOLDERS}
+            layouts = {kind: REPORT_LAYOUTS[kind]() for kind in ACCESS_REPORT_FOLDERS}
+            folders = ACCESS_REPORT_FOLDERS
+        report_total = _write_reports(frames, layouts, folders, f"{output_dir}/{e.topic}")
+        if echo and e.analysis == "ip_hits":
+            order, line = layouts["ip_hits"]
+            print_lines(frames["ip_hits"].orderBy(*order).select(line.alias("line")))
         results.append((e.job_id, e.topic, e.analysis, "ran", int(source_lines), report_total))
     schema = "job_id BIGINT, topic STRING, analysis STRING, status STRING, source_lines BIGINT, report_rows BIGINT"
     return spark.createDataFrame(results, schema)

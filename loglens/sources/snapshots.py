@@ -1,4 +1,4 @@
-"""Published word-count snapshots: one folder per stream batch, the newest complete one is current."""
+"""Reading what stream batches published: one folder for each batch, named by its id."""
 
 from __future__ import annotations
 
@@ -50,9 +50,45 @@ def newest_version(spark: SparkSession, folder: str, schema: str | StructType, b
     return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/batch_id={newest}")
 
 
+#: A version in so many covers the ones before it, so readers open few of them.
+MERGE_EVERY = 8
+
+
+def covered_batches(batch_id: int) -> int:
+    """How many batches, up to its own, a version holds: the largest power of :data:`MERGE_EVERY` that divides its number."""
+    covered, number = 1, batch_id + 1
+    while number % MERGE_EVERY == 0:
+        covered, number = covered * MERGE_EVERY, number // MERGE_EVERY
+    return covered
+
+
+def covering_versions(last: int, count: int | None = None) -> list[int]:
+    """The fewest versions that together hold the last ``count`` batches up to ``last`` (all by default)."""
+    first, versions = (0 if count is None else last - count + 1), []
+    while last >= first:
+        versions.append(last)
+        last -= covered_batches(last)
+    return versions
+
+
+def added_counts(spark: SparkSession, folder: str, versions: list[int], schema: str | StructType, value: str) -> DataFrame:
+    """The counts of several versions, added up by their other columns; empty without versions."""
+    if not versions:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*(f"{folder.rstrip('/')}/batch_id={i}" for i in versions))
+    return rows.groupBy(*(c for c in rows.columns if c != value)).agg(F.sum(value).alias(value))
+
+
+def current_counts(spark: SparkSession, folder: str, schema: str | StructType, value: str, before_batch: int | None = None) -> DataFrame:
+    """Totals after the newest complete batch (older than ``before_batch`` if given), as :func:`publish_counts` left them."""
+    earlier = (i for i in reversed(_batch_ids(spark, folder)) if before_batch is None or i < before_batch)
+    newest = next((i for i in earlier if _is_complete(spark, folder, i)), None)
+    return added_counts(spark, folder, [] if newest is None else covering_versions(newest), schema, value)
+
+
 def load_snapshot(spark: SparkSession, folder: str, before_batch: int | None = None) -> DataFrame:
-    """The newest complete snapshot (older than ``before_batch`` if given) as ``word, n``; empty if none."""
-    return newest_version(spark, folder, COUNT_SCHEMA, before_batch).select("word", "n")
+    """The word counts after the newest complete batch (older than ``before_batch`` if given) as ``word, n``; empty if none."""
+    return current_counts(spark, folder, COUNT_SCHEMA, "n", before_batch)
 
 
 def newest_snapshot_rows(snapshots: DataFrame) -> DataFrame:

@@ -10,22 +10,22 @@ published result as a batch DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.tokens import token_count
 from loglens.operators import parse
-from loglens.operators.messages import distinct_records, merge_word_counts, word_counts
+from loglens.operators.messages import distinct_records, word_counts
+from loglens.operators.ranges import seen_with, unseen_records
+from loglens.plans.report_jobs import read_request_table
 from loglens.session import new_work_dir
-from loglens.sinks.snapshots import publish_batch
-from loglens.sources.snapshots import load_snapshot, newest_version
+from loglens.sinks.files import write_day_partitioned
+from loglens.sinks.snapshots import batch_folder, publish_batch, publish_counts
+from loglens.sources.snapshots import current_counts, load_snapshot, newest_version
 from loglens.sources.streams import LINE_SCHEMA, MESSAGE_SCHEMA, kafka_messages, landed_files, socket_lines
 from loglens.streaming import transforms as T
 from loglens.streaming.runner import latest_per_key, publisher, read_versions, run_to_end, start
 
-INCREMENTAL_COLUMNS = ["log_file", "line_no", "ip", "ts", "day", "method", "url", "status", "bytes", "process_ms",
-                       "parse_error"]
-
 
 def _landed_table(tables_dir: str, name: str) -> str:
     """A glob that matches the table whether it is one file or a folder of files; a plain path must be a folder."""
@@ -40,31 +40,19 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed_files(spark, _landed_table(tables_dir, "access_log"), LINE_SCHEMA)
 
 
-def _compacted_run(stream: DataFrame, label: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
-    spark = stream.sparkSession
-    work = new_work_dir(spark, label)
-    run_to_end(stream, f"{work}/checkpoint", "update", foreach_batch=publisher(f"{work}/changes"))
-    return latest_per_key(read_versions(spark, f"{work}/changes", schema), keys, values)
-
-
 # ---- word counts ------------------------------------------------------------------
 
-def publish_running_counts(messages: DataFrame, checkpoint: str, snapshots: str, topic: str = T.NOTES_TOPIC,
-                           output_mode: str = "complete"):
-    """Running count per word published after every batch.
+def publish_running_counts(messages: DataFrame, checkpoint: str, snapshots: str, topic: str = T.NOTES_TOPIC):
+    """Running count per word, published after every batch; every record counts.
 
-    ``complete`` publishes the full table each batch (simple readers, cost
-    grows with the vocabulary); ``update`` publishes only the words that
-    changed, which suits large vocabularies: read the result with
-    :func:`changed_counts` compaction.
+    A batch writes the words it has, and the totals are kept by
+    :func:`publish_counts`, so the job holds no streaming state and its work
+    follows the batch, not the vocabulary.  Read them with :func:`load_snapshot`.
     """
-    counts = T.running_word_counts(messages, topic)
-    return run_to_end(counts, checkpoint, output_mode, foreach_batch=publisher(snapshots))
-
+    def step(batch: DataFrame, batch_id: int) -> None:
+        publish_counts(word_counts(batch), snapshots, batch_id, "n")
 
-def changed_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Current counts from an update-mode publication: each word's value in its newest batch."""
-    return latest_per_key(read_versions(spark, folder, "word STRING, n BIGINT"), ["word"], ["n"])
+    return run_to_end(T.of_topic(messages, topic), checkpoint, "append", foreach_batch=step)
 
 
 def stream_running_word_count(spark: SparkSession, tables_dir: str, topic: str = T.NOTES_TOPIC) -> DataFrame:
@@ -74,72 +62,55 @@ def stream_running_word_count(spark: SparkSession, tables_dir: str, topic: str =
     return load_snapshot(spark, f"{work}/snapshots")
 
 
-SEEN_SCHEMA = "topic STRING, partition INT, from_offset BIGINT, to_offset BIGINT"
+RECORD_SERIES = ["topic", "partition"]
+LINE_SERIES = ["log_file"]
+_SERIES_TYPES = {"topic": "STRING", "partition": "INT", "log_file": "STRING"}
 
 
-def _seen_ranges(spark: SparkSession, folder: str, before_batch: int) -> DataFrame:
-    """Ranges of offsets already counted per (topic, partition), as published after the newest earlier batch."""
-    return newest_version(spark, folder, SEEN_SCHEMA, before_batch)
+def _seen_ranges(spark: SparkSession, folder: str, before_batch: int, series: list[str] = RECORD_SERIES) -> DataFrame:
+    """Ranges of numbers already passed on in each series, as published after the newest earlier batch."""
+    schema = "".join(f"{c} {_SERIES_TYPES[c]}, " for c in series) + "from_offset BIGINT, to_offset BIGINT"
+    return newest_version(spark, folder, schema, before_batch)
 
 
-def merged_ranges(ranges: DataFrame) -> DataFrame:
-    """The same offsets in as few ranges as possible: those that overlap or touch become one."""
-    order = Window.partitionBy("topic", "partition").orderBy("from_offset", "to_offset")
-    before = F.max("to_offset").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    starts = F.when(F.col("from_offset") <= before + 1, 0).otherwise(1)
-    return (
-        ranges.withColumn("starts", starts).withColumn("run", F.sum("starts").over(order))
-        .groupBy("topic", "partition", "run").agg(F.min("from_offset").alias("from_offset"), F.max("to_offset").alias("to_offset"))
-        .drop("run")
-    )
+def new_records_step(marks: str, use, series: list[str] = RECORD_SERIES, number: str = "offset"):
+    """foreachBatch step that hands ``use`` the records not seen in earlier batches, once each, with the batch id.
 
-
-def _seen_with(seen: DataFrame, batch: DataFrame) -> DataFrame:
-    """``seen`` and the offsets of ``batch``."""
-    offsets = batch.select("topic", "partition", F.col("offset").alias("from_offset"), F.col("offset").alias("to_offset"))
-    return merged_ranges(seen.unionByName(offsets.distinct()))
-
-
-def unseen_records(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """Records of a batch outside the ranges already seen, each (topic, partition, offset) once.
-
-    Records may arrive in any order: a late offset below ones already
-    counted is new as long as no range holds it.
+    ``marks`` is the folder that keeps the ranges of numbers seen.  Everything
+    comes from the batch and from what earlier ones published, so a batch that
+    runs again does the same.
     """
-    offsets = batch.select("topic", "partition", "offset").distinct()
-    marks = offsets.withColumn("until", F.lit(None).cast("bigint")).unionByName(
-        seen.select("topic", "partition", F.col("from_offset").alias("offset"), F.col("to_offset").alias("until")))
-    order = Window.partitionBy("topic", "partition").orderBy("offset", F.col("until").desc_nulls_last())
-    reached = F.max("until").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    repeated = marks.withColumn("reached", reached).where("until IS NULL AND reached >= offset").select(
-        "topic", "partition", "offset")
-    return distinct_records(batch.join(repeated, ["topic", "partition", "offset"], "left_anti"))
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            seen = _seen_ranges(batch.sparkSession, marks, batch_id, series)
+            use(unseen_records(batch, seen, series, number), batch_id)
+            publish_batch(seen_with(seen, batch, series, number), marks, batch_id)
+        finally:
+            batch.unpersist()
+
+    return step
 
 
 def topic_word_count_batch(snapshots: str, offsets: str, marks: str | None = None):
-    """foreachBatch step of the topic job: report offsets, add the batch's new words to the last snapshot, publish.
+    """foreachBatch step of the topic job: report offsets, add the batch's words to the published totals.
 
     With ``marks`` (a folder), repeated deliveries are recognised by the
-    ranges of offsets seen so far, published next to each snapshot, so the
-    job holds no streaming state at all: its memory is one range per gap in
-    a topic partition.  Every output is a version named by the batch id and
-    built only from versions of earlier batches, so a replayed batch
-    rewrites exactly what it wrote before.
+    ranges of offsets seen so far, so the job holds no streaming state at all.
+    Every output is a version named by the batch id and built only from
+    versions of earlier batches, so a replayed batch writes exactly what it
+    wrote before.
     """
+    def count(records: DataFrame, batch_id: int) -> None:
+        publish_counts(word_counts(records), snapshots, batch_id, "n")
+
+    counted = new_records_step(marks, count) if marks is not None else count
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
         try:
             publish_batch(T.batch_offsets(batch, batch_id), offsets, batch_id)
-            counted = batch
-            if marks is not None:
-                previous = _seen_ranges(spark, marks, batch_id)
-                counted = unseen_records(batch, previous)
-                publish_batch(_seen_with(previous, batch), marks, batch_id)
-            saved = load_snapshot(spark, snapshots, before_batch=batch_id)
-            merged = merge_word_counts(saved, word_counts(counted))
-            publish_batch(merged.select("word", "n"), snapshots, batch_id)
+            counted(batch, batch_id)
         finally:
             batch.unpersist()
 
@@ -236,10 +207,23 @@ def final_window_counts(messages: DataFrame, folder: str, checkpoint: str, topic
 
 
 def stream_window_count(spark: SparkSession, tables_dir: str, topic: str = T.ACCESS_TOPIC) -> DataFrame:
-    """Records per 30-second window of their timestamp, late ones included; the latest count per window."""
-    stream = T.window_counts(_messages(spark, tables_dir), topic)
-    return _compacted_run(stream, "window-count", ["window_start"], ["window_end", "records"],
-                          "window_start TIMESTAMP, window_end TIMESTAMP, records BIGINT")
+    """Records per 30-second window of their timestamp, late ones included however late.
+
+    While records arrive, any window can still change, and changed counts are
+    published after each batch.  Once all have been read, the final count of
+    every window is written, and returned.
+    """
+    work = new_work_dir(spark, "window-count")
+    run_to_end(T.window_counts(_messages(spark, tables_dir), topic), f"{work}/checkpoint", "update",
+               foreach_batch=publisher(f"{work}/changes"))
+    return publish_final_windows(spark, f"{work}/changes", f"{work}/final")
+
+
+def publish_final_windows(spark: SparkSession, changes: str, final: str) -> DataFrame:
+    """Write the last count of each window of a finished run to the new folder ``final``, and return what was written."""
+    schema = "window_start TIMESTAMP, window_end TIMESTAMP, records BIGINT"
+    latest_per_key(read_versions(spark, changes, schema), ["window_start"], ["window_end", "records"]).write.parquet(final)
+    return spark.read.schema(schema).parquet(final)
 
 
 def offsets_step(folder: str):
@@ -265,18 +249,7 @@ MESSAGE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 def dedup_messages_step(records: str, marks: str):
     """foreachBatch step passing on the batch's records not seen before, once each."""
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            previous = _seen_ranges(spark, marks, batch_id)
-            publish_batch(unseen_records(batch, previous).select(*MESSAGE_COLUMNS), records, batch_id)
-            publish_batch(_seen_with(previous, batch), marks, batch_id)
-        finally:
-            batch.unpersist()
-
-    return step
+    return new_records_step(marks, lambda new, batch_id: publish_batch(new.select(*MESSAGE_COLUMNS), records, batch_id))
 
 
 def run_dedup_messages(messages: DataFrame, records: str, checkpoint: str, marks: str | None = None):
@@ -301,31 +274,14 @@ def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- access lines on a topic ------------------------------------------------------
 
-def delta_counts_step(deltas: str, marks: str, count_batch):
-    """foreachBatch step appending one batch's counts as a delta version; running totals are sums of deltas.
+def delta_counts_step(totals: str, marks: str, count_batch, value: str):
+    """foreachBatch step adding one batch's counts to the published totals.
 
     Repeated deliveries are dropped by the ranges of offsets seen, so the
-    job keeps no streaming state, and each batch writes only the keys it
-    saw (no rewrite of the whole table).  ``count_batch`` turns the batch's
-    unseen records into keyed counts.
+    job keeps no streaming state.  ``count_batch`` turns the batch's unseen
+    records into keyed counts, with the count in column ``value``.
     """
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            previous = _seen_ranges(spark, marks, batch_id)
-            publish_batch(count_batch(unseen_records(batch, previous)), deltas, batch_id)
-            publish_batch(_seen_with(previous, batch), marks, batch_id)
-        finally:
-            batch.unpersist()
-
-    return step
-
-
-def summed_deltas(spark: SparkSession, folder: str, schema: str, keys: list[str], value: str) -> DataFrame:
-    """Running totals from a folder of delta versions: the sum of ``value`` per key over complete batches."""
-    return read_versions(spark, folder, schema).groupBy(*keys).agg(F.sum(value).alias(value))
+    return new_records_step(marks, lambda new, batch_id: publish_counts(count_batch(new), totals, batch_id, value))
 
 
 # Batch counts each access-line delta job appends: keys, count column, and how to count unseen records.
@@ -337,15 +293,15 @@ ACCESS_DELTAS = {
 
 
 def run_access_deltas(messages: DataFrame, kind: str, deltas: str, marks: str, checkpoint: str):
-    """Running counts over access lines on the topic (``kind`` of :data:`ACCESS_DELTAS`) as per-batch deltas.
+    """Running counts over access lines on the topic (``kind`` of :data:`ACCESS_DELTAS`) added up batch by batch.
 
     Bounded state: ranges of offsets seen replace record dedup
-    state, and the counts live in the delta versions instead of a state
+    state, and the counts live in published versions instead of a state
     store.  Read the totals with :func:`access_delta_totals`.
     """
-    count = ACCESS_DELTAS[kind][2]
+    _, value, count = ACCESS_DELTAS[kind]
     return run_to_end(T.of_topic(messages, T.ACCESS_TOPIC), checkpoint, "append",
-                      foreach_batch=delta_counts_step(deltas, marks, count))
+                      foreach_batch=delta_counts_step(deltas, marks, count, value))
 
 
 def access_delta_totals(spark: SparkSession, kind: str, deltas: str) -> DataFrame:
@@ -353,7 +309,7 @@ def access_delta_totals(spark: SparkSession, kind: str, deltas: str) -> DataFram
     keys, value, _ = ACCESS_DELTAS[kind]
     types = {"url": "STRING", "ip": "STRING", "hour_start": "TIMESTAMP"}
     schema = ", ".join([f"{k} {types[k]}" for k in keys] + [f"{value} BIGINT"])
-    return summed_deltas(spark, deltas, schema, keys, value)
+    return current_counts(spark, deltas, schema, value)
 
 
 def run_failed_requests_deltas(messages: DataFrame, deltas: str, marks: str, checkpoint: str):
@@ -388,24 +344,23 @@ def run_incremental_ingest(lines: DataFrame, table_dir: str, quarantine_dir: str
                            report_tz: str = "UTC") -> None:
     """Append arriving lines to the day-partitioned request table and the quarantine, each line once.
 
-    Two queries over the same files, each with its own checkpoint: the file
-    sinks commit every batch atomically through their metadata logs, and
-    the de-duplication state remembers (log_file, line_no) pairs already
-    written, so a line shipped again in a later batch or replayed after a
-    restart is not appended twice.
+    Each batch writes its own folders, ``batch_id=N/day=D`` in the table, and a
+    batch that runs again after a stop writes the same ones again.  Lines
+    shipped again are recognised by the ranges of line numbers seen in each
+    file, kept next to the checkpoint.
     """
-    long_enough = token_count("value") >= F.lit(parse.MIN_ACCESS_TOKENS)
-    kept = lines.where(long_enough).dropDuplicates(["log_file", "line_no"])
-    typed = parse.parse_access_log(kept, report_tz).select(*INCREMENTAL_COLUMNS)
-    short = lines.where(~long_enough).dropDuplicates(["log_file", "line_no"]).select("log_file", "line_no", "value")
-    run_to_end(typed, f"{checkpoint_dir}/table", "append", sink_format="parquet", path=table_dir, partition_by=["day"])
-    run_to_end(short, f"{checkpoint_dir}/quarantine", "append", sink_format="parquet", path=quarantine_dir)
+    def append(new: DataFrame, batch_id: int) -> None:
+        long_enough = token_count("value") >= F.lit(parse.MIN_ACCESS_TOKENS)
+        typed = parse.parse_access_log(new.where(long_enough), report_tz).select(*parse.PARSED_COLUMNS)
+        write_day_partitioned(typed, batch_folder(table_dir, batch_id), mode="overwrite")
+        publish_batch(new.where(~long_enough).select("log_file", "line_no", "value"), quarantine_dir, batch_id)
+
+    run_to_end(lines, f"{checkpoint_dir}/lines", "append",
+               foreach_batch=new_records_step(f"{checkpoint_dir}/seen", append, LINE_SERIES, "line_no"))
 
 
 def access_log_incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incremental ingest of the folder's ``access_log`` as arriving files; returns the table."""
     work = new_work_dir(spark, "incremental-ingest")
     run_incremental_ingest(_lines(spark, tables_dir), f"{work}/requests", f"{work}/quarantine", f"{work}/checkpoint")
-    empty = spark.createDataFrame([], LINE_SCHEMA)
-    schema = parse.parse_access_log(empty).select(*INCREMENTAL_COLUMNS).schema
-    return spark.read.schema(schema).parquet(f"{work}/requests").select(*INCREMENTAL_COLUMNS)
+    return read_request_table(spark, f"{work}/requests")

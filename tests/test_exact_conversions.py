@@ -19,6 +19,16 @@ from loglens.plans import report_jobs
     ("0.12500000000000000000001", "0.13", "0.13"),
     ("-0.125", "-0.13", "-0.12"),
     ("5e-2", "0.05", "0.05"),
+    ("1.3499999999999999999999e-1", "0.13", "0.13"),
+    ("1.35000000000000000000001e-1", "0.14", "0.14"),
+    ("1.2500e-1", "0.13", "0.12"),
+    ("12500E-5", "0.13", "0.12"),
+    ("0.00125e+2", "0.13", "0.12"),
+    ("-125e-3", "-0.13", "-0.12"),
+    ("5e-3", "0.01", "0.00"),
+    ("0e5", "0.00", "0.00"),
+    ("1e-999", "0.00", "0.00"),
+    ("1e999", None, ""),
     ("901", "901.00", "901.00"),
     ("12\n", None, ""),
     (".5", None, ""),

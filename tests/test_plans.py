@@ -59,14 +59,25 @@ def test_sample_moves_only_ids_and_broadcasts_the_choice(spark, small_tables):
     assert "BroadcastHashJoin" in plan
 
 
-def test_configured_entry_reads_its_source_once(spark, small_tables):
-    from loglens.operators import parse, reports
-    from loglens.plans.report_jobs import source_filter
-    from loglens.sources.tables import access_log
-
-    flagged = parse.parse_all_lines(access_log(spark, small_tables).where(source_filter("/data/accesslog/")))
-    plan = _plan(reports.access_cube(flagged, extra_keys=("short",)))
-    assert _count(plan, "FileScan parquet") == 1
+def test_configured_run_reads_every_line_once(spark, scratch):
+    """Of three entries over overlapping sources, all are served by one pass; counted as the lines are read."""
+    from loglens.plans.report_jobs import ReportEntry, run_configured_reports
+    from tests.conftest import lines_df
+    from tests.test_golden_log import GOLDEN
+
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    lines = lines_df(spark, GOLDEN).unionByName(lines_df(spark, GOLDEN, log_file="/elsewhere/x"))
+    entries = [ReportEntry(1, "A", "ip_hits", "/data/accesslog/"), ReportEntry(2, "B", "access_reports", "/data/accesslog/h1/"),
+               ReportEntry(3, "C", "access_reports", "/*/x"), ReportEntry(4, "D", "ip_hits", "/nothing/")]
+    result = run_configured_reports(spark, entries, lines.mapInArrow(counted, lines.schema), f"{scratch}/reports", echo=False)
+    assert [r.source_lines for r in result.orderBy("job_id").collect()] == [9, 9, 9, 0]
+    assert read.value == 2 * len(GOLDEN)
 
 
 def test_lateness_audit_windows_are_per_offset_block(spark, small_tables):

@@ -8,6 +8,8 @@ import os
 
 import pytest
 
+from loglens.sinks.snapshots import publish_counts
+from loglens.sources import snapshots
 from loglens.sources.snapshots import complete_batches, load_snapshot
 from loglens.sources.streams import LINE_SCHEMA, MESSAGE_SCHEMA, landed_files
 from loglens.streaming import jobs
@@ -108,14 +110,27 @@ def test_incremental_ingest_restart(spark, scratch):
     assert [r.line_no for r in spark.read.parquet(quarantine).collect()] == [2]
 
 
-def test_update_mode_counts_compact_to_running_counts(spark, scratch):
-    landing = os.path.join(scratch, "landing")
-    for i, value in enumerate(BATCHES):
-        _land(spark, landing, f"b{i}", [_record(i, value)], MESSAGE_SCHEMA)
-    folder = f"{scratch}/changes"
-    jobs.publish_running_counts(_messages(spark, landing), f"{scratch}/ckpt", folder, output_mode="update")
-    assert {r.word: r.n for r in jobs.changed_counts(spark, folder).collect()} == {"a": 4, "b": 2, "c": 1}
-    assert {r.word for r in spark.read.parquet(f"{folder}/batch_id=2").collect()} == {"a"}
+def test_versions_hold_changes_and_are_merged(spark, scratch, monkeypatch):
+    """Every batch writes its own words only, every second one merges, and few versions give the totals."""
+    monkeypatch.setattr(snapshots, "MERGE_EVERY", 2)
+    folder, total = f"{scratch}/counts", {}
+    for i in range(11):
+        batch = {f"w{i}": 1, "all": 2, f"w{i // 3}": 5}
+        total = {w: total.get(w, 0) + batch.get(w, 0) for w in {*total, *batch}}
+        rows = spark.createDataFrame(list(batch.items()), "word STRING, n BIGINT")
+        for _ in range(2 if i in (3, 6) else 1):  # a batch that runs again adds nothing
+            publish_counts(rows, folder, i, "n")
+        assert {r.word: r.n for r in load_snapshot(spark, folder).collect()} == total
+    assert snapshots.covering_versions(10) == [10, 9, 7]
+    assert {r.word for r in spark.read.parquet(f"{folder}/batch_id=10").collect()} == {"w10", "all", "w3"}
+    assert {r.word: r.n for r in load_snapshot(spark, folder, before_batch=1).collect()} == {"w0": 5, "all": 2}
+
+
+def test_few_versions_cover_any_number_of_batches():
+    for last in [*range(600), 10**6]:
+        versions = snapshots.covering_versions(last)
+        assert sum(map(snapshots.covered_batches, versions)) == last + 1
+        assert len(versions) <= 7 * 7
 
 
 def test_final_windows_wait_for_watermark(spark, scratch):
@@ -191,6 +206,6 @@ def test_failed_request_deltas_sum_to_running_counts(spark, scratch):
                                  _record(4, None, "access-lines")], MESSAGE_SCHEMA)
     deltas, marks = f"{scratch}/deltas", f"{scratch}/marks"
     jobs.run_failed_requests_deltas(_messages(spark, landing), deltas, marks, f"{scratch}/ckpt")
-    totals = {r.url: r.hits for r in jobs.summed_deltas(spark, deltas, "url STRING, hits BIGINT", ["url"], "hits").collect()}
+    totals = {r.url: r.hits for r in jobs.access_delta_totals(spark, "failed_requests", deltas).collect()}
     assert totals == {"/b": 3}
     assert complete_batches(spark, deltas) == [0, 1]
