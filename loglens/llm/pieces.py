@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 
 WORD_MARK = "▁"
 #: Encoded words that a Python worker remembers before it starts over.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 #: Log probability of a character without a piece in a unigram model.
 UNKNOWN_SCORE = -100.0
 #: Below every score: two symbols that make no piece.
