@@ -10,9 +10,11 @@ documents.  Most of it can be left out without losing a link:
    got from two documents.
 2. A document left with less than the required share of its shingles can't
    reach the similarity with any other.
-3. Two similar documents share one of the rarest shingles of either, so only
-   documents connected through such shingles are multiplied.  Large groups are
-   cut into blocks, and each task multiplies two blocks.
+3. Two similar documents share one of the rarest shingles of either.  So
+   documents are dealt into blocks with those that share such shingles with
+   them or with a neighbour, and two blocks are multiplied only when they share
+   one and their documents are similar enough in size.  Most blocks hold a few
+   documents.
 
 Documents with equal shingle sets are one row of the matrix throughout, and a
 shingle that many documents share reaches its shard at most twice per task
@@ -37,8 +39,10 @@ from loglens.session import new_work_dir
 SHINGLE_WORDS = 5
 #: Least Jaccard similarity of a link, in percent.
 MIN_SIMILARITY = 75
-#: Rows of the matrix that one task multiplies with as many others.
-BLOCK_ROWS = 512
+#: Rows of the matrix, and shingles in them, that a task multiplies with as many others.
+BLOCK_ROWS, BLOCK_ENTRIES = 512, 500_000
+#: Shingles that a shard compares, on average.
+SHARD_ENTRIES = 1_000_000
 
 _ENTRY = np.dtype([("doc", "<i8"), ("size", "<i4"), ("gram", "<u8")])
 
@@ -146,8 +150,6 @@ def _block_links(group: pd.DataFrame) -> pd.DataFrame:
     left = group[group["block"] == group["first"]].reset_index(drop=True)
     right = group[group["block"] != group["first"]].reset_index(drop=True)
     same = group["first"].iloc[0] == group["second"].iloc[0]
-    if not len(left) or (not same and not len(right)):
-        return pd.DataFrame({"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64)})
     i, j = _multiply(left, None if same else right)
     a, b = left["node"].to_numpy()[i], (left if same else right)["node"].to_numpy()[j]
     parent: dict[int, int] = {}
@@ -165,36 +167,54 @@ def _block_links(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(needed, columns=["a", "b"], dtype=np.int64)
 
 
-def _links(documents: DataFrame, work: str) -> DataFrame:
+def candidate_blocks(rare: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal documents into blocks, and find the pairs of blocks that may hold similar ones.
+
+    ``rare`` has ``node, size, gram``: the rarest shingles of each document, of
+    which two similar ones share one.  Returns ``node, block`` and ``first,
+    second``; a block with more than one document is also paired with itself.
+    """
+    # A document's home is the smallest hash among its shingles and its neighbours': a class of many copies, each edited
+    # elsewhere, has few homes, while a chain of documents has many.
+    held = rare.join(rare.groupBy("node").agg(F.min(F.xxhash64("gram")).alias("own")), "node")
+    near = held.groupBy("gram").agg(F.min("own").alias("near"))
+    homes = held.join(near, "gram").groupBy("node", "size").agg(F.min("near").alias("home"))
+    parts = homes.groupBy("home").agg(F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("size") / BLOCK_ENTRIES)).alias("parts"))
+    dealt = homes.join(parts, "home").select("node", "size", F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("parts"))).alias("block"))
+    sizes = dealt.groupBy("block").agg(F.min("size").alias("least"), F.max("size").alias("most"), F.count("*").alias("n"))
+    holders = rare.select("node", "gram").join(dealt.select("node", "block"), "node").select("gram", "block").distinct()
+    one, other = holders.withColumnRenamed("block", "first"), holders.withColumnRenamed("block", "second")
+    sharing = one.join(other, "gram").where("first < second").select("first", "second").distinct()
+    named = lambda end: sizes.select(F.col("block").alias(end), F.col("least").alias(f"{end}_least"), F.col("most").alias(f"{end}_most"))
+    alike = (F.col("first_most") * 100 >= F.col("second_least") * MIN_SIMILARITY) & (F.col("second_most") * 100 >= F.col("first_least") * MIN_SIMILARITY)
+    across = sharing.join(named("first"), "first").join(named("second"), "second").where(alike).select("first", "second")
+    within = sizes.where("n > 1").select(F.col("block").alias("first"), F.col("block").alias("second"))
+    return dealt.select("node", "block"), across.unionByName(within)
+
+
+def _links(documents: DataFrame, work: str, entries: int) -> DataFrame:
     """Links ``a, b`` between shingle sets, enough to connect all that are similar."""
     spark = documents.sparkSession
     written = lambda df, name: df.write.parquet(f"{work}/{name}") or spark.read.parquet(f"{work}/{name}")
-    shards = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared = (documents.select("text").mapInArrow(_pack(shards), "shard long, entries binary")
+    shared = (documents.select("text").mapInArrow(_pack(entries // SHARD_ENTRIES + 1), "shard long, entries binary")
               .groupBy("shard").applyInArrow(_shared, "node long, size long, gram long"))
     enough = 100 * F.size("grams") >= MIN_SIMILARITY * F.col("size")
     rows = written(shared.groupBy("node", "size").agg(F.collect_set("gram").alias("grams")).where(enough), "rows")
 
-    entries = rows.select("node", "size", F.explode("grams").alias("gram"))
-    counts = entries.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
-    ranked = (entries.join(counts, "gram").groupBy("node", "size")
+    grams = rows.select("node", "size", F.explode("grams").alias("gram"))
+    counts = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = (grams.join(counts, "gram").groupBy("node", "size")
               .agg(F.sort_array(F.collect_list(F.struct("n", "gram"))).alias("grams")).where(enough))
     # Rarest first: a similar document shares one of the first size - ceil(75% of size) + 1 shingles, and
     # the ones of a single document, already left out, are the rarest.
     needed = F.ceil(F.col("size") * MIN_SIMILARITY / 100)
-    rare = written(ranked.select("node", F.explode(F.slice("grams", F.lit(1), (F.size("grams") - needed + 1).cast("int")))
-                                 .alias("g")).select("node", "g.gram"), "rare")
-    stars = rare.join(rare.groupBy("gram").agg(F.min("node").alias("b")), "gram").select(F.col("node").alias("a"), "b")
-    groups = written(connected_components(stars), "groups")
-
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    placed = (rows.join(groups, "node").join(blocks, "component")
-              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pairs = placed.withColumn("other", others).select(
-        "component", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
-        "block", "node", "size", "grams")
-    return pairs.groupBy("component", "first", "second").applyInPandas(_block_links, "a long, b long")
+    rare = written(ranked.select("node", "size", F.explode(F.slice("grams", F.lit(1), (F.size("grams") - needed + 1).cast("int")))
+                                 .alias("g")).select("node", "size", "g.gram"), "rare")
+    blocks, pairs = candidate_blocks(rare)
+    pairs = written(pairs, "pairs")
+    ends = pairs.select("first", "second", F.explode(F.array_distinct(F.array("first", "second"))).alias("block"))
+    return (ends.join(written(rows.join(blocks, "node"), "blocks"), "block")
+            .groupBy("first", "second").applyInPandas(_block_links, "a long, b long"))
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
@@ -210,7 +230,8 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     work = new_work_dir(spark, "ngram-join")
     documents.select("doc_id", "text").mapInArrow(_measure, "doc_id long, n_shingles long, node long").write.parquet(f"{work}/sets")
     sets = spark.read.parquet(f"{work}/sets")
-    classes = connected_components(_links(documents, work))
+    entries = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    classes = connected_components(_links(documents, work, entries))
     nodes = sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("low"))
     labelled = nodes.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = labelled.groupBy("component").agg(F.min("low").alias("component_id"))
