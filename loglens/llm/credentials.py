@@ -5,7 +5,7 @@ strings.  Other values in a credential context (``pwd: ...``, ``passphrase is
 ...``) count as secrets when guessing them would take many tries.  The number
 of guesses is the cheapest way to spell the value as a chain of common words,
 dates, repeats, keyboard walks and brute-force characters, found by dynamic
-programming.  ``password: changeme`` is cheap and stays out; ``pwd: vR7$kq!x2``
+programming.  Words rank by how often the documents use them.  ``password: changeme`` is cheap and stays out; ``pwd: vR7$kq!x2``
 is not.
 """
 
@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex", "guess")
 #: A context value is a secret from 10 to this power guesses on.
@@ -33,8 +34,10 @@ COMMON_WORDS = (
     "thomas robert daniel andrew charlie george joshua matthew ashley jessica nicole hannah purple orange yellow "
     "silver golden ginger pepper cookie cheese coffee banana flower tiger eagle falcon phoenix thunder lightning"
 ).split()
-_RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
-_LONGEST_WORD = max(map(len, COMMON_WORDS))
+#: Words of the documents that are ranked, the most frequent ones; they are sent to every task.
+VOCABULARY_SIZE = 100_000
+#: Lengths of ranked words.
+SHORTEST_WORD, LONGEST_WORD = 3, 24
 #: Digits and signs that stand for letters.
 _LEET = str.maketrans("0134578@$!", "oleastbasi")
 _WALKS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz", "1qaz2wsx3edc4rfv5tgb6yhn")
@@ -54,8 +57,22 @@ _CONTEXT = re.compile(
 _CONTEXT_WORDS = ("passw", "passphrase", "pwd", "secret", "token", "apikey", "api_key", "credential", "bearer")
 
 
-def guesses_log10(value: str) -> float:
+def word_ranks(words: list[str] = ()) -> dict[str, int]:
+    """Ranks of :data:`COMMON_WORDS` and of ``words``, both most common first; the better one counts."""
+    ranks = {word: rank for rank, word in enumerate(words, 1)}
+    return ranks | {word: min(rank, ranks.get(word, rank)) for rank, word in enumerate(COMMON_WORDS, 1)}
+
+
+def frequent_words(documents: DataFrame) -> list[str]:
+    """The :data:`VOCABULARY_SIZE` words of a to z that stand in most places of ``text``, most frequent first."""
+    word = F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("word")
+    counts = documents.select(word).where(F.length("word").between(SHORTEST_WORD, LONGEST_WORD)).groupBy("word").count()
+    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).collect()]
+
+
+def guesses_log10(value: str, ranks: dict[str, int] | None = None) -> float:
     """Log10 of the guesses that the cheapest segmentation of ``value`` needs.  Linear in its length."""
+    ranks = word_ranks() if ranks is None else ranks
     lower = value.lower()
     plain = lower.translate(_LEET) if len(lower) == len(value) else value
     arcs: dict[int, list[tuple[int, float]]] = {}
@@ -78,15 +95,15 @@ def guesses_log10(value: str) -> float:
         best[i + 1] = min(best[i + 1], here + 1.0)
         for end, cost in arcs.get(i, ()):
             best[end] = min(best[end], here + cost)
-        for end in range(i + 3, min(i + _LONGEST_WORD, len(value)) + 1):
-            rank = _RANKS.get(plain[i:end])
+        for end in range(i + SHORTEST_WORD, min(i + LONGEST_WORD, len(value)) + 1):
+            rank = ranks.get(plain[i:end])
             if rank:
                 changed = value[i:end] != plain[i:end]
                 best[end] = min(best[end], here + math.log10(rank + 1) + 0.5 * changed)
     return best[-1]
 
 
-def secret_spans(text: str) -> list[tuple[int, int, int]]:
+def secret_spans(text: str, ranks: dict[str, int] | None = None) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of every secret in ``text``, sorted; ``kind`` indexes :data:`KINDS`."""
     lower = text.lower()
     spans = []
@@ -99,7 +116,7 @@ def secret_spans(text: str) -> list[tuple[int, int, int]]:
         known = sorted(spans)
         for m in _CONTEXT.finditer(text):
             start, end = m.span(1)
-            if not any(s < end and start < e for s, _, e in known) and guesses_log10(m[1]) >= MIN_GUESSES_LOG10:
+            if not any(s < end and start < e for s, _, e in known) and guesses_log10(m[1], ranks) >= MIN_GUESSES_LOG10:
                 spans.append((start, 3, end))
     return sorted(spans)
 
@@ -108,18 +125,21 @@ def _listed(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows: dict[str, list] = {name: [] for name in ("n_assign", "n_access", "n_hex", "n_guess", "base_sha256", "spans")}
-        for value in batch.column("text"):
-            spans = secret_spans(value.as_py() or "")
-            for kind, name in enumerate(("n_assign", "n_access", "n_hex", "n_guess")):
-                rows[name].append(sum(k == kind for _, k, _ in spans))
-            rows["base_sha256"].append(hashlib.sha256(_listed([s for s in spans if s[1] < 3]).encode()).hexdigest())
-            rows["spans"].append(_listed(spans))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), *(pa.array(v, pa.int64() if name[:2] == "n_" else pa.string())
-                                       for name, v in rows.items())], ["doc_id", *rows])
+def _scan(words):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks = word_ranks(words.value)
+        for batch in batches:
+            rows: dict[str, list] = {name: [] for name in ("n_assign", "n_access", "n_hex", "n_guess", "base_sha256", "spans")}
+            for value in batch.column("text"):
+                spans = secret_spans(value.as_py() or "", ranks)
+                for kind, name in enumerate(("n_assign", "n_access", "n_hex", "n_guess")):
+                    rows[name].append(sum(k == kind for _, k, _ in spans))
+                rows["base_sha256"].append(hashlib.sha256(_listed([s for s in spans if s[1] < 3]).encode()).hexdigest())
+                rows["spans"].append(_listed(spans))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *(pa.array(v, pa.int64() if name[:2] == "n_" else pa.string())
+                                           for name, v in rows.items())], ["doc_id", *rows])
+    return run
 
 
 def scan_secrets(documents: DataFrame) -> DataFrame:
@@ -130,5 +150,6 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
     exclusive, ordered by start and kind, and ``base_sha256``, the digest of
     that list without guessed values.  A null or empty text has no spans.
     """
+    words = documents.sparkSession.sparkContext.broadcast(frequent_words(documents))
     return documents.select("doc_id", "text").mapInArrow(
-        _scan, "doc_id long, n_assign long, n_access long, n_hex long, n_guess long, base_sha256 string, spans string")
+        _scan(words), "doc_id long, n_assign long, n_access long, n_hex long, n_guess long, base_sha256 string, spans string")

@@ -313,5 +313,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, seed: int = 7) -> Dat
 
 
 def clean_documents(documents: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The rows of ``documents`` without a leak, with their columns."""
-    return documents.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*documents.columns)
+    """The rows of ``documents`` without a leak, with their columns.
+
+    Documents without an id can't be told apart, so a leak in one drops them all.
+    """
+    leaking = leaks.select("doc_id").distinct()
+    return documents.join(leaking, documents["doc_id"].eqNullSafe(leaking["doc_id"]), "left_anti")

@@ -73,9 +73,8 @@ class DigestIndex:
 
 def kept_documents(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of ``documents`` that ``decisions`` keeps, with their columns, one for each distinct text."""
-    kept = decisions.where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
-    digested = documents.withColumn("_key", text_digest(F.col("text")))
-    return (
-        digested.join(kept, (F.col("_key") == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-        .dropDuplicates(["_key"]).select(*documents.columns)
-    )
+    # As one column, the documents' own columns can't clash with those added.
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", text_digest(F.col("text")).alias("text_sha256"))
+    kept = decisions.where("kept").select("doc_id", "text_sha256")
+    same = (rows["text_sha256"] == kept["text_sha256"]) & rows["doc_id"].eqNullSafe(kept["doc_id"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["text_sha256"]).select("row.*")

@@ -4,9 +4,10 @@ Every pair of neighbouring words of a document is hashed and joined to the
 places where a license template holds the same pair.  A hit votes for the
 diagonal ``word position - template position``: a copy of the template puts its
 votes on one diagonal, and a copy with a few words added or left out puts them
-on neighbouring ones.  Short phrases must match in full; longer notices are
-found by merging neighbouring diagonals and checking how much of the template
-they cover.  Only DataFrame operations are used, and the templates are the one
+on neighbouring ones.  Short phrases must match in full.  For longer notices,
+neighbouring diagonals are merged, and the span is verified: different word
+pairs of the template must stand there, in its order, the last one among them.
+Only DataFrame operations are used, and the templates are the one
 broadcast table, a few hundred rows however large the corpus.
 """
 
@@ -33,10 +34,10 @@ NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit-text",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
 }
-#: Neighbouring diagonals up to this far apart belong to one copy of a notice.
+#: Words that a copy of a notice may have on top of it, or lack: diagonals this far apart are merged.
 DIAGONAL_GAP = 2
-#: Share of a notice's word pairs that a copy must hold.
-MIN_COVERAGE = 0.9
+#: Word pairs that a copy of a notice may lack, as far as it keeps the share after it.  A word left out breaks two.
+MAX_BROKEN_PAIRS, MIN_COVERAGE = 2, 0.7
 
 _NON_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _END_OF_TEXT = "\n"
@@ -80,20 +81,20 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
         .select("row", "doc_id", "template", "label", "phrase", "pairs", "at",
                 (F.col("position") - F.col("at")).alias("diagonal"))
     )
+    # Which pairs of a template stand on a diagonal is a set of bits.
     diagonals = (
         hits.repartition("row").groupBy("row", "doc_id", "template", "label", "phrase", "pairs", "diagonal")
-        .agg(F.count("*").alias("votes"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("at"))).alias("own"))
     )
-    along = Window.partitionBy("row", "template").orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(along)
-    merged = (
-        diagonals.withColumn("starts", F.when(apart <= F.when(F.col("phrase"), 0).otherwise(DIAGONAL_GAP), 0).otherwise(1))
-        .withColumn("copy", F.sum("starts").over(along))
-        .groupBy("row", "doc_id", "template", "label", "phrase", "pairs", "copy")
-        .agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("start"))
-    )
-    coverage = F.least(F.lit(1.0), F.col("votes") / F.greatest("pairs", F.lit(1)))
-    found = (F.col("template") >= 0) & (coverage >= F.when(F.col("phrase"), 1.0).otherwise(MIN_COVERAGE))
+    near = Window.partitionBy("row", "template").orderBy("diagonal").rangeBetween(0, DIAGONAL_GAP)
+    merged = diagonals.withColumn("near", F.bit_or("own").over(near)).select(
+        "row", "doc_id", "template", "label", "phrase", "pairs", F.col("diagonal").alias("start"),
+        F.when(F.col("phrase"), F.col("own")).otherwise(F.col("near")).alias("held"))
+    held = F.bit_count("held")
+    coverage = held / F.greatest("pairs", F.lit(1))
+    complete = F.when(F.col("phrase"), held == F.col("pairs")).otherwise(
+        (held >= F.col("pairs") - MAX_BROKEN_PAIRS) & (coverage >= MIN_COVERAGE) & (F.getbit("held", F.col("pairs") - 1) == 1))
+    found = (F.col("template") >= 0) & complete
     base = found & F.col("phrase")
     joined = lambda condition: F.array_join(F.sort_array(F.collect_set(F.when(condition, F.col("label")))), ",")
     return merged.groupBy("row", "doc_id").agg(

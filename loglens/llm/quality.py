@@ -232,7 +232,8 @@ def classify_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def accepted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``documents`` that the model accepts, with their columns."""
-    rejected = classify_quality(documents, labels).where("NOT accepted").select(
-        F.col("digest").alias("_digest"), F.col("lang").alias("_lang")).distinct()
-    same = (_digest() == F.col("_digest")) & documents["lang"].eqNullSafe(F.col("_lang"))
-    return documents.join(rejected, same, "left_anti")
+    # As one column, the documents' own columns can't clash with those added.
+    rows = documents.select(F.struct("*").alias("row"), "lang", _digest().alias("digest"))
+    rejected = classify_quality(documents, labels).where("NOT accepted").select("digest", "lang").distinct()
+    same = (rows["digest"] == rejected["digest"]) & rows["lang"].eqNullSafe(rejected["lang"])
+    return rows.join(rejected, same, "left_anti").select("row.*")

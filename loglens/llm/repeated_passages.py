@@ -75,7 +75,7 @@ def find_anchors(block: TextBlock) -> Anchors:
     place = starts + ((least[inside] - starts.astype(np.uint64)) & _PLACE).astype(np.int64)
     first = np.flatnonzero(np.diff(place, prepend=-1) | np.diff(row, prepend=-1))
     low, high = starts[first], starts[np.append(first[1:], len(starts)) - 1]
-    reach = mix(span_hashes(prefix, low, high + PASSAGE_BYTES) + (place[first] - low).astype(np.uint64)) & np.uint64(0xFFFFFFFF)
+    reach = mix(span_hashes(prefix, low, high + PASSAGE_BYTES) + (place[first] - low).astype(np.uint64))
     return Anchors(prefix, row[first], low, high, keys[place[first]], reach)
 
 
@@ -121,14 +121,14 @@ def _packed(doc: np.ndarray, key: np.ndarray, reach: np.ndarray, shards: int) ->
     cuts = np.flatnonzero(np.diff(shard, prepend=shard[:1] - 1)) if len(shard) else np.zeros(0, np.int64)
     ends = np.append(cuts[1:], len(shard))
     parts = lambda a: pa.array([a[i:j].tobytes() for i, j in zip(cuts, ends)], pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(shard[cuts]), parts(doc), parts(key), parts(reach.astype("<u4"))],
+    return pa.RecordBatch.from_arrays([pa.array(shard[cuts]), parts(doc), parts(key), parts(reach)],
                                       ["shard", "doc", "key", "reach"])
 
 
 def _compare(key: tuple, table: pa.Table) -> pa.Table:
     """What a shard finds out about each entry; entries that no other document has are left out."""
     read = lambda name, kind: np.concatenate([np.frombuffer(x.as_py(), kind) for x in table.column(name)])
-    doc, value, reach = read("doc", "<i8"), read("key", "<u8"), read("reach", "<u4").astype(np.uint64)
+    doc, value, reach = read("doc", "<i8"), read("key", "<u8"), read("reach", "<u8")
     shard = key[0].as_py()
     state = np.full(len(doc), REMOVED if shard % 2 else COMPARED, np.int32)
     if shard >= 0:

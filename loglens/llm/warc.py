@@ -175,6 +175,9 @@ def captured_pages(captures: DataFrame) -> DataFrame:
     full = pages.where("record_type = 'response'").select(
         F.col("capture_id").alias("original"), F.col("page_id").alias("refers_to"), F.col("bytes").alias("full_bytes"),
         F.col("digest").alias("full_digest"))
-    return pages.join(full, "original", "left").select(
+    # Responses refer to nothing, and only what refers to something is joined.
+    traced = pages.where("original IS NOT NULL").join(full, "original", "left")
+    whole = pages.where("original IS NULL").withColumns({c: F.lit(None).cast(full.schema[c].dataType) for c in full.columns[1:]})
+    return traced.unionByName(whole).select(
         "page_id", F.coalesce("full_bytes", "bytes").cast("long").alias("payload_bytes"),
         F.coalesce("full_digest", "digest").alias("payload_digest"), "record_type", "refers_to")

@@ -3,7 +3,9 @@
 import hashlib
 import re
 
-from loglens.llm import exact_dedup, ngram_join, repeated_passages
+from pyspark.sql import functions as F
+
+from loglens.llm import decontamination, exact_dedup, ngram_join, quality, repeated_passages
 from loglens.llm.components import connected_components
 from loglens.session import new_work_dir
 
@@ -68,6 +70,40 @@ def test_near_duplicates_in_several_blocks(spark, monkeypatch):
     assert got == brute_force_classes(rows)
 
 
+def test_only_neighbours_in_a_chain_are_compared(spark, monkeypatch):
+    """In a long chain each text shares a third of its words with the next, but no two are near duplicates."""
+    passage = lambda k: " ".join(f"p{k}w{i}" for i in range(40))
+    rows = [(k, " ".join(passage(j) for j in (k, k + 1, k + 2))) for k in range(300)]
+    compared, multiply = [], ngram_join.candidate_blocks
+
+    def recorded(rare):
+        blocks, pairs = multiply(rare)
+        ends = pairs.join(blocks.toDF("a", "first"), "first").join(blocks.toDF("b", "second"), "second").where("a < b OR first <> second")
+        grams = {r.node for r in rare.collect()}
+        compared.append((len(grams), ends.count()))
+        return blocks, pairs
+
+    monkeypatch.setattr(ngram_join, "candidate_blocks", recorded)
+    df = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    assert all(r.doc_id == r.component_id for r in ngram_join.near_duplicate_classes(df).collect())
+    n, pairs = compared[0]
+    assert n > 250 and 0 < pairs < 20 * n  # of some 45,000
+
+
+def test_columns_named_like_those_that_are_added(spark, documents):
+    clashing = documents.withColumns({c: F.lit(1) for c in ("_id", "_key", "_digest", "_lang", "digest", "node", "row", "kept", "text_sha256")})
+    kept = exact_dedup.kept_documents(clashing, index(spark, "clash_test").add(clashing))
+    assert kept.columns == clashing.columns and 0 < kept.count() < clashing.count()
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id BIGINT, quality INT, toxic INT")
+    accepted = quality.accepted_documents(clashing, labels)
+    assert accepted.columns == clashing.columns and accepted.count() == clashing.count()
+    classes = ngram_join.near_duplicate_classes(clashing)
+    assert ngram_join.one_of_each_class(clashing, classes).columns == clashing.columns
+    leaks = spark.createDataFrame([(1,), (None,)], "doc_id BIGINT")
+    clean = decontamination.clean_documents(clashing, leaks)
+    assert clean.columns == clashing.columns and {r.doc_id for r in clean.collect()} == {*range(2, 15)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a BIGINT, b BIGINT")
     got = {r.node: r.component for r in connected_components(links).collect()}
