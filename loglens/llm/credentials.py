@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.session import new_work_dir
+
 KINDS = ("assign", "access", "hex", "guess")
 #: A context value is a secret from 10 to this power guesses on.
 MIN_GUESSES_LOG10 = 8.0
@@ -64,10 +66,25 @@ def word_ranks(words: list[str] = ()) -> dict[str, int]:
 
 
 def frequent_words(documents: DataFrame) -> list[str]:
-    """The :data:`VOCABULARY_SIZE` words of a to z that stand in most places of ``text``, most frequent first."""
+    """The words of a to z that stand in most places of ``text``, most frequent first: :data:`VOCABULARY_SIZE` at most.
+
+    Counts are grouped in steps of some 5%, and whole steps are taken, so no
+    more than the result comes to the driver.
+    """
+    spark = documents.sparkSession
+    path = f"{new_work_dir(spark, 'secrets')}/words"
     word = F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("word")
-    counts = documents.select(word).where(F.length("word").between(SHORTEST_WORD, LONGEST_WORD)).groupBy("word").count()
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).collect()]
+    (documents.select(word).where(F.length("word").between(SHORTEST_WORD, LONGEST_WORD)).groupBy("word").agg(F.count("*").alias("n"))
+     .withColumn("step", F.floor(14 * F.log2("n"))).write.parquet(path))
+    counts = spark.read.schema("word STRING, n LONG, step LONG").parquet(path)
+    taken, lowest = 0, math.inf
+    for step, words in counts.groupBy("step").count().orderBy(F.desc("step")).collect():
+        taken += words
+        if taken > VOCABULARY_SIZE:
+            break
+        lowest = step
+    found = counts.where(F.col("step") >= lowest).collect() if lowest < math.inf else []
+    return [row.word for row in sorted(found, key=lambda row: (-row.n, row.word))]
 
 
 def guesses_log10(value: str, ranks: dict[str, int] | None = None) -> float:
