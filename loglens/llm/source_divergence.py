@@ -39,31 +39,36 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents by language, source and term; the empty term stands for the source itself."""
     counts: dict[tuple[str, str], tuple[Counter, Counter]] = {}
 
-    def sums() -> pa.RecordBatch:
-        rows = [(*key, term, n, documents[term]) for key, (found, documents) in counts.items() for term, n in found.items()]
+    def sums() -> Iterator[pa.RecordBatch]:
+        for (lang, source), (found, documents) in counts.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(lang, len(found)), pa.repeat(source, len(found)), pa.array(list(found), pa.binary()).cast(pa.string()),
+                 pa.array(list(found.values()), pa.int64()), pa.array(list(map(documents.__getitem__, found)), pa.int64())],
+                ["lang", "source", "term", "n", "documents"])
         counts.clear()
-        columns = list(zip(*rows)) or [[]] * 5
-        return pa.RecordBatch.from_arrays(
-            [*(pa.array(c, pa.binary()).cast(pa.string()) for c in columns[:3]), *(pa.array(c, pa.int64()) for c in columns[3:])],
-            ["lang", "source", "term", "n", "documents"])
 
     held = 0
     for batch in batches:
         lang, text, copies = (batch.column(name) for name in ("lang", "text", "copies"))
         for i in range(len(batch)):
-            terms = Counter(text[i].as_py().encode().translate(_TERM_BYTES).split())
-            for copy in copies[i].as_py():
-                key = lang[i].as_py().encode(), copy["source"].encode()
+            terms, sources = text[i].as_py().encode().translate(_TERM_BYTES).split(), copies[i].as_py()
+            several = Counter(terms) if len(sources) > 1 or sources[0]["n"] > 1 else None
+            for copy in sources:
+                key = lang[i].as_py(), copy["source"]
                 found, documents = counts.setdefault(key, (Counter({b"": 0}), Counter()))
                 held -= len(found)
-                for term, n in terms.items():
-                    found[term] += n * copy["n"]
-                    documents[term] += copy["n"]
+                if several is None:
+                    found.update(terms)
+                    documents.update(set(terms))
+                else:
+                    for term, n in several.items():
+                        found[term] += n * copy["n"]
+                        documents[term] += copy["n"]
                 held += len(found)
             if held > HELD_TERMS:
-                yield sums()
+                yield from sums()
                 held = 0
-    yield sums()
+    yield from sums()
 
 
 def term_counts(documents: DataFrame) -> DataFrame:
