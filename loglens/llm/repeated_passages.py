@@ -33,6 +33,8 @@ from loglens.session import new_work_dir
 #: Length of a repeated string, in bytes.
 PASSAGE_BYTES = 50
 ANCHOR_BYTES = 20
+#: Text that is looked at together; a dozen numbers are held for each of its bytes.
+BLOCK_BYTES = 1 << 20
 #: What is known of an anchor or window of a document: it is removed, or its windows must be compared.
 REMOVED, COMPARED = 1, 2
 
@@ -156,7 +158,7 @@ def _send_anchors(shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = _doc_ids(batch)
-            for block in text_blocks(batch.column("text")):
+            for block in text_blocks(batch.column("text"), BLOCK_BYTES):
                 a = find_anchors(block)
                 yield _packed(ids[block.first + a.row], a.key, a.reach, shards)
     return run
@@ -166,7 +168,7 @@ def _send_windows(shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = _doc_ids(batch)
-            for block in text_blocks(batch.column("text")):
+            for block in text_blocks(batch.column("text"), BLOCK_BYTES):
                 a = find_anchors(block)
                 anchor, start = _windows(a, np.flatnonzero(_listed(batch, "compared", block, a.row, _name(a.key, a.reach))))
                 hashes = span_hashes(a.prefix, start, start + PASSAGE_BYTES)
@@ -176,8 +178,7 @@ def _send_windows(shards: int):
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out = []
-        for block in text_blocks(batch.column("text")):
+        for block in text_blocks(batch.column("text"), BLOCK_BYTES):
             a = find_anchors(block)
             names = _name(a.key, a.reach)
             whole = _listed(batch, "removed", block, a.row, names)
@@ -188,14 +189,15 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.add.at(change, np.concatenate([a.low[whole], start]), 1)
             np.add.at(change, np.concatenate([a.high[whole], start]) + PASSAGE_BYTES, -1)
             covered = np.cumsum(change[:-1]) > 0
+            out = []
             for low, high in zip(block.offsets[:-1], block.offsets[1:]):
                 cut = covered[low:high]
                 kept = block.data[low:high][~cut]
                 spans = int(np.count_nonzero(cut[1:] & ~cut[:-1])) + int(cut[:1].any())
                 out.append((int(high - low), int(high - low) - len(kept), spans, kept.tobytes()))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), *(pa.array([x[i] for x in out], pa.int64()) for i in range(3)),
-             pa.array([x[3] for x in out], pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").slice(block.first, block.rows), *(pa.array([x[i] for x in out], pa.int64()) for i in range(3)),
+                 pa.array([x[3] for x in out], pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
