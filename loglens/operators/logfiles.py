@@ -23,10 +23,19 @@ def dedup_shipped_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy("log_file", "line_no", "value").agg(F.count(F.lit(1)).alias("copies"))
 
 
-def _file_name(log_file: str = "log_file"):
+def file_name(log_file: str = "log_file"):
     return F.regexp_extract(F.col(log_file), r"([^/]*)$", 1)
 
 
+def server_host(log_root: str = DEFAULT_LOG_ROOT):
+    """Host that wrote ``log_file``: the folder below ``log_root``; NULL for files elsewhere."""
+    root = log_root.rstrip("/") + "/"
+    return F.when(
+        F.startswith(F.col("log_file"), F.lit(root)),
+        F.regexp_extract(F.substr(F.col("log_file"), F.lit(len(root) + 1)), r"^([^/]*)", 1),
+    )
+
+
 def log_file_inventory(lines: DataFrame, log_root: str = DEFAULT_LOG_ROOT) -> DataFrame:
     """Host, kind, line count, byte volume and request-time span of each log file.
 
@@ -47,15 +56,10 @@ def log_file_inventory(lines: DataFrame, log_root: str = DEFAULT_LOG_ROOT) -> Da
         F.min("_ts").alias("min_ts"),
         F.max("_ts").alias("max_ts"),
     )
-    root = log_root.rstrip("/") + "/"
-    host = F.when(
-        F.startswith(F.col("log_file"), F.lit(root)),
-        F.regexp_extract(F.substr(F.col("log_file"), F.lit(len(root) + 1)), r"^([^/]*)", 1),
-    )
-    name = _file_name()
+    name = file_name()
     kind = F.when(name.startswith("access"), F.lit("access")).when(name.startswith("error"), F.lit("error"))
     return per_file.select(
-        "log_file", host.alias("host"), kind.alias("kind"), "lines", "max_line_no", "text_bytes", "min_ts", "max_ts"
+        "log_file", server_host(log_root).alias("host"), kind.alias("kind"), "lines", "max_line_no", "text_bytes", "min_ts", "max_ts"
     )
 
 
@@ -94,5 +98,5 @@ def grep_logs(lines: DataFrame, file_match: str, pattern: str = r".*\[error\].*"
     """
     trimmed = F.regexp_replace(F.col("value"), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
     anchored = f"\\A(?:{pattern})\\z"
-    chosen = lines.where(F.contains(_file_name(), F.lit(file_match)))
+    chosen = lines.where(F.contains(file_name(), F.lit(file_match)))
     return chosen.where(trimmed.rlike(anchored)).select(*[c for c in ("log_file", "line_no", "value") if c in lines.columns])
