@@ -1,4 +1,4 @@
-"""Physical layout of request rows by URL host."""
+"""Physical layout of rows: log lines by their place in a file, requests by URL host."""
 
 from __future__ import annotations
 
@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 from loglens.functions.urls import url_host
 
 
+def by_file_line(lines: DataFrame) -> DataFrame:
+    """``lines`` dealt by file and line number into the session's number of shuffle partitions.
+
+    Copies of a line meet in one partition, so removing or counting them needs
+    no further shuffle.  It also needs no table of whole lines in the tasks that read the log,
+    whose size follows the files and not the number of partitions.
+    The explicit number keeps adaptive execution from merging partitions.
+    """
+    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lines.repartition(n, "log_file", "line_no")
+
+
 def partition_by_host(parsed: DataFrame, n: int = 8) -> DataFrame:
     """Hash-partition rows into ``n`` partitions so that each URL host sits in exactly one.
 

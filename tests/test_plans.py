@@ -35,6 +35,14 @@ def _count(plan, node):
     return plan.count(node)
 
 
+def test_copies_are_counted_after_lines_are_dealt_out(spark):
+    from loglens.operators.logfiles import dedup_shipped_lines
+    from tests.conftest import lines_df
+
+    reading = _plan(dedup_shipped_lines(lines_df(spark, ["a", "b"]))).split("Exchange ")
+    assert len(reading) == 2 and "Aggregate" in reading[0] and "Aggregate" not in reading[1]
+
+
 def test_percentiles_aggregate_before_the_window(spark, small_tables):
     from loglens.plans import access_jobs as A
 
