@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from loglens.plans import report_jobs
 from loglens.plans.registry import analysis_names, register_analysis, run_analysis
 from loglens.plans.report_jobs import ReportEntry, entry_status, run_failed_request_report, source_filter
 from loglens.operators import parse
@@ -77,6 +78,14 @@ def test_ingest_partitions_by_day_and_prunes(spark, scratch):
     assert [r.line_no for r in spark.read.parquet(quarantine).collect()] == [9]
 
 
+def test_ingest_drops_copies_after_lines_are_dealt_out(spark, scratch, monkeypatch):
+    written = []
+    monkeypatch.setattr(report_jobs, "write_day_partitioned", lambda df, *args, **kwargs: written.append(df))
+    report_jobs.ingest_access_log(lines_df(spark, GOLDEN), f"{scratch}/t", f"{scratch}/q")
+    reading = written[0]._jdf.queryExecution().executedPlan().toString().split("Exchange ")
+    assert len(reading) == 2 and "Aggregate" in reading[0] and "Aggregate" not in reading[1]
+
+
 def test_configured_run_writes_ordered_report_folders(spark, scratch):
     from loglens.plans.report_jobs import run_configured_reports
 
