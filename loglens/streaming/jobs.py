@@ -73,14 +73,20 @@ def _seen_ranges(spark: SparkSession, folder: str, before_batch: int, series: li
     return newest_version(spark, folder, schema, before_batch)
 
 
-def new_records_step(marks: str, use, series: list[str] = RECORD_SERIES, number: str = "offset"):
+def new_records_step(marks: str, use, series: list[str] = RECORD_SERIES, number: str = "offset", deal: bool = False):
     """foreachBatch step that hands ``use`` the records not seen in earlier batches, once each, with the batch id.
 
     ``marks`` is the folder that keeps the ranges of numbers seen.  Everything
     comes from the batch and from what earlier ones published, so a batch that
     runs again does the same.
+
+    With ``deal``, for large batches, records are dealt out by number once
+    before they are kept.  The parts then follow the number of shuffle
+    partitions and not the files that arrived, and no later step moves whole records again.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
+        if deal:
+            batch = batch.repartition(int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")), *series, number)
         batch = batch.persist()
         try:
             seen = _seen_ranges(batch.sparkSession, marks, batch_id, series)
@@ -356,7 +362,7 @@ def run_incremental_ingest(lines: DataFrame, table_dir: str, quarantine_dir: str
         publish_batch(new.where(~long_enough).select("log_file", "line_no", "value"), quarantine_dir, batch_id)
 
     run_to_end(lines, f"{checkpoint_dir}/lines", "append",
-               foreach_batch=new_records_step(f"{checkpoint_dir}/seen", append, LINE_SERIES, "line_no"))
+               foreach_batch=new_records_step(f"{checkpoint_dir}/seen", append, LINE_SERIES, "line_no", deal=True))
 
 
 def access_log_incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -110,6 +110,17 @@ def test_incremental_ingest_restart(spark, scratch):
     assert [r.line_no for r in spark.read.parquet(quarantine).collect()] == [2]
 
 
+def test_incremental_ingest_deals_out_a_large_file(spark, scratch, monkeypatch):
+    parts = []
+    seen_with = jobs.seen_with
+    monkeypatch.setattr(jobs, "seen_with", lambda seen, batch, *a: parts.append(batch.rdd.getNumPartitions()) or seen_with(seen, batch, *a))
+    _land(spark, f"{scratch}/landing", "f0", [("f", i, "short") for i in range(20)], LINE_SCHEMA)
+    lines = landed_files(spark, f"{scratch}/landing/*", LINE_SCHEMA)
+    jobs.run_incremental_ingest(lines, f"{scratch}/table", f"{scratch}/quarantine", f"{scratch}/ckpt")
+    assert parts == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == 20
+
+
 def test_versions_hold_changes_and_are_merged(spark, scratch, monkeypatch):
     """Every batch writes its own words only, every second one merges, and few versions give the totals."""
     monkeypatch.setattr(snapshots, "MERGE_EVERY", 2)
