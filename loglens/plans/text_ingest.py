@@ -20,18 +20,19 @@ def number_lines(files: DataFrame) -> DataFrame:
     from the folder names.  Spark reads a large file in blocks, in parallel.
     Lines are written once with their block and their order in it; then the
     lines of the blocks before, one number per block, give each block its
-    first line number.  No file passes through one task.
+    first line number.  These few numbers go to every task, so lines don't
+    move for them, and no file passes through one task.
     """
     path = f"{new_work_dir(files.sparkSession, 'text-lines')}/lines"
     files.select(
         F.coalesce("source", F.lit("")).alias("source"), F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"), "value",
-    ).write.parquet(path)
+    ).write.option("compression", "zstd").parquet(path)
     lines = files.sparkSession.read.parquet(path)
     blocks = lines.groupBy("file", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     shifts = blocks.select("file", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
-    return lines.join(shifts, ["file", "block"]).select("source", (F.col("place") + F.col("shift")).alias("line_no"), "value")
+    return lines.join(F.broadcast(shifts), ["file", "block"]).select("source", (F.col("place") + F.col("shift")).alias("line_no"), "value")
 
 
 def ingest_text_logs(spark: SparkSession, folder: str, table_dir: str, quarantine_dir: str) -> DataFrame:

@@ -57,6 +57,22 @@ def test_line_numbers_do_not_depend_on_the_splits(spark, scratch, split):
     assert spark.read.parquet(f"{scratch}/short").count() == 60
 
 
+def test_lines_are_numbered_without_moving_them(spark, scratch):
+    os.makedirs(f"{scratch}/text/source=h1")
+    with open(f"{scratch}/text/source=h1/a.log", "w") as file:
+        file.write("a\nb\n")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "-1")
+        numbered = text_ingest.number_lines(spark.read.schema("value STRING, source STRING").text(f"{scratch}/text"))
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(tuple(r) for r in numbered.collect()) == [("h1", 1, "a"), ("h1", 2, "b")]
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_update_replaces_only_touched_days(spark, scratch):
     old = lines_df(spark, [access_line("01/May/2017:10:00:00"), access_line("02/May/2017:10:00:00")], "/h/access.log.2017-05-02-10")
     new = lines_df(spark, [access_line("02/May/2017:11:00:00"), access_line("bad", status="500")], "/h/access.log.2017-05-03-00")
