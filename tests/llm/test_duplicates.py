@@ -1,7 +1,9 @@
 """Exact and near duplicates and repeated passages against brute force."""
 
+import glob
 import hashlib
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -110,6 +112,21 @@ def test_components_of_a_long_chain(spark):
     assert got == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
 
 
+def shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {f for folder in disk.localDirs() for f in glob.glob(f"{folder.getPath()}/*/shuffle_*")}
+
+
+def test_repeated_passages_leave_no_shuffle_files_between_steps(spark, documents):
+    before = shuffle_files(spark)
+    cut = repeated_passages.remove_repeated_passages(documents)
+    until = time.time() + 10
+    while shuffle_files(spark) - before and time.time() < until:
+        time.sleep(0.1)
+    assert not shuffle_files(spark) - before
+    assert cut.count() == documents.count()
+
+
 def test_repeated_passages(documents, no_documents):
     rows = [(r.doc_id, (r.text or "").encode()) for r in documents.collect()]
     expected = []
