@@ -8,15 +8,27 @@ from pyspark.sql import functions as F
 from loglens.functions.urls import url_host
 
 
-def by_file_line(lines: DataFrame) -> DataFrame:
-    """``lines`` dealt by file and line number into the session's number of shuffle partitions.
+# Lines that one task holds in memory, on average at most, while it looks for copies.
+LINES_PER_PARTITION = 500_000
+
+
+def line_partitions(lines: DataFrame) -> int:
+    """Partitions to deal ``lines`` into: the session's number, or more for a log too long for that many tasks.
+
+    Counts the lines, which reads no column of a Parquet log.
+    """
+    configured = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, -(-lines.count() // LINES_PER_PARTITION))
+
+
+def by_file_line(lines: DataFrame, n: int) -> DataFrame:
+    """``lines`` dealt by file and line number into ``n`` partitions, as :func:`line_partitions` gives for the log.
 
     Copies of a line meet in one partition, so removing or counting them needs
     no further shuffle.  It also needs no table of whole lines in the tasks that read the log,
     whose size follows the files and not the number of partitions.
     The explicit number keeps adaptive execution from merging partitions.
     """
-    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return lines.repartition(n, "log_file", "line_no")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.times import request_instant
 from loglens.functions.tokens import token_array, token_at, token_count
-from loglens.operators.layout import by_file_line
+from loglens.operators.layout import by_file_line, line_partitions
 from loglens.operators.parse import ACCESS_FIELDS_READ, MIN_ACCESS_TOKENS, access_fields
 
 # Root folder of the edge servers' logs: <root><host>/<kind>.log.<yyyy-MM-dd-HH>.
@@ -21,7 +21,7 @@ def dedup_shipped_lines(lines: DataFrame) -> DataFrame:
     columns does.  Lines are dealt out first: few are copies, so a partial
     aggregate in the tasks that read them would hold nearly every line in memory.
     """
-    return by_file_line(lines).groupBy("log_file", "line_no", "value").agg(F.count(F.lit(1)).alias("copies"))
+    return by_file_line(lines, line_partitions(lines)).groupBy("log_file", "line_no", "value").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def file_name(log_file: str = "log_file"):

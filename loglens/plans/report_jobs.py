@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from loglens.functions.tokens import token_count
 from loglens.operators import formatting, parse, reports
-from loglens.operators.layout import by_file_line
+from loglens.operators.layout import by_file_line, line_partitions
 from loglens.operators.ordering import report_order, with_sequence
 from loglens.plans.registry import run_analysis
 from loglens.session import new_work_dir
@@ -221,10 +221,11 @@ def ingest_access_log(lines: DataFrame, table_dir: str, quarantine_dir: str, rep
     its own shuffle keyed by the file line, and the short lines, a small
     fraction, never travel with the long ones.
     """
+    n = line_partitions(lines)
     long_enough = token_count("value") >= F.lit(parse.MIN_ACCESS_TOKENS)
-    short = by_file_line(lines.where(~long_enough).select("log_file", "line_no", "value")).distinct()
+    short = by_file_line(lines.where(~long_enough).select("log_file", "line_no", "value"), n).distinct()
     short.write.mode("overwrite").parquet(quarantine_dir)
-    kept = by_file_line(lines.where(long_enough).select("log_file", "line_no", "value")).distinct()
+    kept = by_file_line(lines.where(long_enough).select("log_file", "line_no", "value"), n).distinct()
     typed = parse.parse_access_log(kept, report_tz).select(*parse.PARSED_COLUMNS)
     write_day_partitioned(typed, table_dir, mode="overwrite")
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators import parse, reports
-from loglens.operators.layout import by_file_line
+from loglens.operators.layout import by_file_line, line_partitions
 from loglens.plans.report_jobs import ingest_access_log, read_request_table
 from loglens.session import new_work_dir
 from loglens.sinks.files import write_day_partitioned
@@ -35,8 +35,8 @@ def _summary(lines: DataFrame, wanted: Column | None = None) -> DataFrame:
     """The daily URL summary with each file line counted once; days are chosen before anything is shuffled."""
     parsed = parse.parse_access_log(lines)
     chosen = parsed if wanted is None else parsed.where(wanted)
-    return reports.daily_url_summary(
-        by_file_line(chosen.select("log_file", "line_no", "day", "url", "status", "bytes", "process_ms")).distinct())
+    fields = chosen.select("log_file", "line_no", "day", "url", "status", "bytes", "process_ms")
+    return reports.daily_url_summary(by_file_line(fields, line_partitions(lines)).distinct())
 
 
 def write_daily_summary(lines: DataFrame, folder: str) -> None:

@@ -7,7 +7,7 @@ import pytest
 from loglens.plans import report_jobs
 from loglens.plans.registry import analysis_names, register_analysis, run_analysis
 from loglens.plans.report_jobs import ReportEntry, entry_status, run_failed_request_report, source_filter
-from loglens.operators import parse
+from loglens.operators import layout, parse
 from tests.conftest import lines_df
 from tests.test_golden_log import GOLDEN
 
@@ -86,6 +86,15 @@ def test_ingest_drops_copies_after_lines_are_dealt_out(spark, scratch, monkeypat
     assert len(reading) == 2 and "Aggregate" in reading[0] and "Aggregate" not in reading[1]
 
 
+def test_long_logs_are_dealt_into_more_partitions(spark, scratch, monkeypatch):
+    written = []
+    monkeypatch.setattr(layout, "LINES_PER_PARTITION", 5, raising=False)
+    monkeypatch.setattr(report_jobs, "write_day_partitioned", lambda df, *args, **kwargs: written.append(df))
+    lines = lines_df(spark, [GOLDEN[0]] * 96)
+    report_jobs.ingest_access_log(lines.unionAll(lines.where("line_no = 1")), f"{scratch}/t", f"{scratch}/q")
+    assert written[0].rdd.getNumPartitions() == 20 and written[0].count() == 96
+
+
 def test_configured_run_writes_ordered_report_folders(spark, scratch):
     from loglens.plans.report_jobs import run_configured_reports
 
